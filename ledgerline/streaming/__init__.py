@@ -1,7 +1,7 @@
 """Incrementally maintained reports over arriving order files."""
 
 from .open_orders_stream import (open_order_totals_stream, open_orders_by_segment_stream,
-                                 start_open_order_stream)
+                                 read_stream_result, start_open_order_stream)
 
 __all__ = ["open_order_totals_stream", "open_orders_by_segment_stream",
-           "start_open_order_stream"]
+           "read_stream_result", "start_open_order_stream"]

@@ -13,6 +13,7 @@ resumes after the last committed batch and replays nothing twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,5 +87,14 @@ def open_orders_by_segment_stream(spark: SparkSession, tables_dir: str) -> DataF
     query = start_open_order_stream(spark, table_path(tables_dir, "raw_orders"), customers,
                                     f"{run}/result", f"{run}/progress")
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/result")
+    return read_stream_result(spark, f"{run}/result")
+
+
+def read_stream_result(spark: SparkSession, result_path: str) -> DataFrame:
+    """The latest totals the stream wrote; empty before its first batch."""
+    schema = "segment string, n_orders bigint, total_cents bigint"
+    try:
+        return spark.read.schema(schema).parquet(result_path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 

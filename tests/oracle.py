@@ -1,0 +1,50 @@
+"""Compare a Spark result with DuckDB SQL run over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime
+import math
+import os
+
+import duckdb
+
+TABLES = ("raw_orders", "raw_customers", "raw_nations", "orders", "customer")
+
+
+def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    try:
+        for name in TABLES:
+            path = os.path.join(tables_dir, f"{name}.parquet")
+            if os.path.exists(path):
+                con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        result = con.execute(sql)
+        return [d[0] for d in result.description], result.fetchall()
+    finally:
+        con.close()
+
+
+def _norm(value):
+    if isinstance(value, float):
+        return None if math.isnan(value) else round(value, 9)
+    if isinstance(value, datetime.datetime):
+        return value.replace(tzinfo=None)
+    return value
+
+
+def _sort_key(row):
+    return tuple((v is None, type(v).__name__, v if v is not None else 0) for v in row)
+
+
+def normalized(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in row) for row in rows), key=_sort_key)
+
+
+def assert_matches_sql(df, sql: str, tables_dir: str) -> None:
+    """Same columns, same rows (as a multiset) as the SQL over the tables."""
+    columns, expected = duckdb_rows(sql, tables_dir)
+    assert df.columns == columns
+    got = normalized(tuple(r) for r in df.collect())
+    want = normalized(expected)
+    assert len(got) == len(want)
+    assert got == want
