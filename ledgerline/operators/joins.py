@@ -11,26 +11,37 @@ from pyspark.sql import functions as F
 HOT_KEY_LIMIT = 1000
 
 
-def hot_keys(fact: DataFrame, key: str, limit: int = HOT_KEY_LIMIT) -> DataFrame:
-    """Keys of ``fact`` holding at least 1/``limit`` of its rows (<= limit keys)."""
-    total = fact.select(F.count(F.lit(1))).scalar()
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+def hot_keys(rows: DataFrame, key: str, limit: int = HOT_KEY_LIMIT) -> DataFrame:
+    """Non-null keys holding at least 1/``limit`` of the rows (<= limit keys).
+
+    Only the key column is read and counted with a partial aggregate, so the
+    cost is one narrow scan.  ``rows`` may be the raw input of a derived
+    table (say, before copies are removed): a key that is hot in the
+    derived table is hot in its input too, unless copies of other keys
+    swamp the input.
+    """
+    keys = rows.select(key)
+    total = keys.select(F.count(F.lit(1))).scalar()
+    counts = keys.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     return counts.where(F.col("_n") * F.lit(limit) >= total).select(key)
 
 
 def join_splitting_hot_keys(fact: DataFrame, dim: DataFrame, key: str,
-                            how: str = "inner", limit: int = HOT_KEY_LIMIT) -> DataFrame:
+                            how: str = "inner", limit: int = HOT_KEY_LIMIT,
+                            hot: DataFrame | None = None) -> DataFrame:
     """``fact`` joined to ``dim`` on ``key`` (unique in ``dim``), inner or left.
 
-    Rows of hot keys (see ``hot_keys``) meet their dimension rows through a
-    broadcast of at most ``limit`` dimension rows, so they never pass through
-    the shuffle; the remaining rows take an ordinary shuffled join in which no
-    key holds more than 1/``limit`` of the rows.  Counting the keys is a
-    partial aggregate and reuses the fact table's upstream exchange.
+    Rows of hot keys meet their dimension rows through a broadcast of at
+    most ``limit`` dimension rows, so they never pass through the shuffle;
+    the remaining rows take an ordinary shuffled join in which no key holds
+    more than about 1/``limit`` of the rows.  ``hot`` is a result of
+    ``hot_keys`` (computed from ``fact`` when not given); its size bound is
+    what makes the broadcasts safe.  The result is the plain join's,
+    whichever keys are called hot.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot = F.broadcast(hot_keys(fact, key, limit))
+    hot = F.broadcast(hot if hot is not None else hot_keys(fact, key, limit))
     hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
     hot_rows = fact.join(hot, key, "left_semi").join(hot_dim, key, how)
     cold_rows = fact.join(hot, key, "left_anti").join(dim, key, how)

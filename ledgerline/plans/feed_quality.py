@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import ORDER_STATUSES, cent_total, conform_segment, whole_days_between
-from ..operators import (join_splitting_hot_keys, key_repeats, max_over_smaller_keys,
-                         profile_tables)
+from ..operators import (hot_keys, join_splitting_hot_keys, key_repeats,
+                         max_over_smaller_keys, profile_tables)
 from ..session import scratch_path
 from ..sources import (RAW_CUSTOMERS, RAW_NATIONS, RAW_ORDERS, read_table,
                        write_and_reload, write_table)
@@ -61,13 +61,15 @@ def check_order_rules(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFr
     one breaks (empty when it breaks none).
 
     Whether a customer key is known needs the customer table per order; the
-    join sends the few keys holding a large share of the orders through a
-    bounded broadcast and shuffles only the rest.
+    join sends the few keys holding a large share of the orders (counted on
+    the raw key column) through a bounded broadcast and shuffles only the
+    rest.
     """
     orders = distinct_orders(raw_orders)
     known = raw_customers.select(F.col("c_custkey").alias("o_custkey"),
                                  F.lit(True).alias("_known"))
-    flagged = join_splitting_hot_keys(orders, known, "o_custkey", how="left")
+    flagged = join_splitting_hot_keys(orders, known, "o_custkey", how="left",
+                                      hot=hot_keys(raw_orders, "o_custkey"))
     custkey, status, price = F.col("o_custkey"), F.col("o_orderstatus"), F.col("o_totalprice")
     checks = {
         "missing_customer": custkey.isNull(),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx_quantiles, join_splitting_hot_keys
+from ..operators import approx_quantiles, hot_keys, join_splitting_hot_keys
 from ..sources import read_table
 from .common import customer_segments, distinct_orders
 
@@ -25,7 +25,8 @@ def estimate_order_value_quantiles(raw_orders: DataFrame, raw_customers: DataFra
               .where(F.col("o_custkey").isNotNull() & F.col("o_totalprice").isNotNull())
               .select("o_custkey", "o_totalprice"))
     joined = join_splitting_hot_keys(priced, customer_segments(raw_customers, conformed=True),
-                                     "o_custkey", how="inner")
+                                     "o_custkey", how="inner",
+                                     hot=hot_keys(raw_orders, "o_custkey"))
     summary = joined.groupBy("segment").agg(
         F.count("o_totalprice").alias("n_values"),
         approx_quantiles(F.col("o_totalprice"), list(QUANTILES)).alias("_q"))
