@@ -134,23 +134,27 @@ def rollup_open_orders_by_segment_priority(raw_orders: DataFrame,
     and one grand total, told apart by ``level``.
 
     Orders fold per (customer, priority) before the customer join, so the
-    rollup runs over a few rows per customer.  The grand total comes from a
-    global aggregate, which yields its row even when no order is open.
+    rollup runs over a few rows per customer.  The grand total is a global
+    aggregate over the rollup's own segment rows (a handful), which yields
+    its row even when no order is open.
     """
     per_customer = order_totals(distinct_open_orders(raw_orders), ["o_custkey", "o_orderpriority"])
     joined = per_customer.join(customer_segments(raw_customers, conformed=True), "o_custkey")
-    totals = [F.sum("n_orders").cast("bigint").alias("n_orders"),
-              F.sum("total_cents").cast("bigint").alias("total_cents")]
     rolled = (joined.rollup("segment", "o_orderpriority")
-              .agg(*totals, F.grouping_id().alias("_level"))
+              .agg(F.sum("n_orders").cast("bigint").alias("n_orders"),
+                   F.sum("total_cents").cast("bigint").alias("total_cents"),
+                   F.grouping_id().alias("_level"))
               .where(F.col("_level") < 3))
     level = F.when(F.col("_level") == 0, "detail").otherwise("segment")
     parts = rolled.select(level.alias("level"), "segment", "o_orderpriority",
                           "n_orders", "total_cents")
-    grand = joined.agg(*totals).select(
+    grand = parts.where(F.col("level") == "segment").agg(
+        F.sum("n_orders").alias("n_orders"), F.sum("total_cents").alias("total_cents"))
+    grand = grand.select(
         F.lit("total").alias("level"), F.lit(None).cast("string").alias("segment"),
         F.lit(None).cast("string").alias("o_orderpriority"),
-        F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"), "total_cents")
+        F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
+        F.col("total_cents").cast("bigint").alias("total_cents"))
     return parts.unionByName(grand)
 
 
