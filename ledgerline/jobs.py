@@ -8,8 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (clerk_open_backlog, column_null_profile, conform_customers,
-                    customer_order_share, customer_order_summary, customer_running_totals,
-                    customers_without_orders, dedupe_raw_orders, late_order_rows,
+                    customer_nation_integrity, customer_order_share, customer_order_summary,
+                    customer_phone_formats, customer_running_totals, customers_without_orders,
+                    daily_feed_volume, dedupe_raw_orders, late_order_rows, open_order_aging,
+                    order_version_diff,
                     monthly_active_customers_approx, monthly_orders_by_status,
                     open_order_feed_by_segment, open_orders_by_nation, open_orders_by_segment,
                     order_value_quantiles, orphan_order_counts, quarantine_raw_orders,
@@ -28,5 +30,6 @@ JOBS: dict[str, Job] = {
         quarantine_raw_orders, repeated_order_keys, late_order_rows, orphan_order_counts,
         column_null_profile, segment_value_profile, monthly_orders_by_status,
         monthly_active_customers_approx, order_value_quantiles,
-        open_orders_by_segment_stream)
+        open_orders_by_segment_stream, open_order_aging, customer_phone_formats,
+        customer_nation_integrity, daily_feed_volume, order_version_diff)
 }

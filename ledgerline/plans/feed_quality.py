@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import ORDER_STATUSES, cent_total, conform_segment, whole_days_between
-from ..operators import (hot_keys, join_splitting_hot_keys, key_repeats,
+from ..operators import (copies_per_row, hot_keys, join_splitting_hot_keys, key_repeats,
                          max_over_smaller_keys, profile_tables)
 from ..session import scratch_path
 from ..sources import (RAW_CUSTOMERS, RAW_NATIONS, RAW_ORDERS, read_table,
@@ -252,3 +252,69 @@ def profile_segment_values(raw_customers: DataFrame) -> DataFrame:
 def segment_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored market segment spellings with conformed form and customer counts."""
     return profile_segment_values(read_table(spark, tables_dir, "raw_customers"))
+
+
+DAILY_FEED_VOLUME_SQL = """
+WITH v AS (SELECT *, count(*) AS copies FROM raw_orders GROUP BY ALL)
+SELECT CAST(o_orderdate AS DATE) AS order_date,
+       CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_orders,
+       CAST(sum(copies) - count(*) AS BIGINT) AS n_copies
+FROM v GROUP BY 1
+"""
+
+
+def measure_daily_volume(raw_orders: DataFrame) -> DataFrame:
+    """Per order date: rows delivered, distinct orders among them and the
+    extra exact copies, to watch the feed's volume and copy rate."""
+    versions = copies_per_row(raw_orders, "_copies")
+    return versions.groupBy(F.to_date("o_orderdate").alias("order_date")).agg(
+        F.sum("_copies").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_orders"),
+        (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("n_copies"))
+
+
+def daily_feed_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct orders and copies per order date."""
+    return measure_daily_volume(read_table(spark, tables_dir, "raw_orders"))
+
+
+def _differs_sql(col: str) -> str:
+    return (f"CASE WHEN count(DISTINCT {col}) > 1 OR (count({col}) > 0 AND count({col}) < count(*)) "
+            f"THEN '{col}' END")
+
+
+_VERSIONED_COLUMNS = [c for c in RAW_ORDERS.fieldNames() if c != "o_orderkey"]
+
+ORDER_VERSION_DIFF_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM raw_orders)
+SELECT o_orderkey, count(*) AS n_versions,
+       list_filter([{", ".join(_differs_sql(c) for c in _VERSIONED_COLUMNS)}], lambda x: x IS NOT NULL)
+         AS differing_columns
+FROM d GROUP BY o_orderkey HAVING count(*) >= 2
+"""
+
+
+def diff_order_versions(raw_orders: DataFrame) -> DataFrame:
+    """For order keys delivered in two or more distinct versions: how many,
+    and which columns differ between them (in table order).
+
+    A column differs when its versions hold two different values or a value
+    and a null.  Only min, max and counts per key are kept (partial
+    aggregates), so a key with very many versions never gathers them.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_versions")]
+    for c in _VERSIONED_COLUMNS:
+        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"),
+                 F.count(c).alias(f"_n_{c}")]
+    per_key = distinct_orders(raw_orders).groupBy("o_orderkey").agg(*aggs)
+    differs = [F.when((F.col(f"_min_{c}") != F.col(f"_max_{c}"))
+                      | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("n_versions"))),
+                      F.lit(c)) for c in _VERSIONED_COLUMNS]
+    return (per_key.where(F.col("n_versions") >= 2)
+            .select("o_orderkey", "n_versions",
+                    F.filter(F.array(*differs), lambda x: x.isNotNull()).alias("differing_columns")))
+
+
+def order_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns differ between the versions of each repeated order key."""
+    return diff_order_versions(read_table(spark, tables_dir, "raw_orders"))

@@ -228,3 +228,59 @@ def top_customers_per_segment(spark: SparkSession, tables_dir: str) -> DataFrame
     """Top ten customers by open order value in each conformed segment."""
     return rank_top_customers_per_segment(read_table(spark, tables_dir, "raw_orders"),
                                           read_table(spark, tables_dir, "raw_customers"))
+
+
+# Age bands of open orders, in whole days before the feed's latest order date:
+# (label, first day, last day); the last band has no upper end.
+AGE_BANDS = (("0-30", 0, 30), ("31-90", 31, 90), ("91-365", 91, 365), ("over 365", 366, None))
+
+OPEN_ORDER_AGING_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM raw_orders),
+latest AS (SELECT max(o_orderdate) AS latest FROM raw_orders),
+j AS (
+  SELECT {SQL_SEGMENT} AS segment,
+         date_diff('day', o.o_orderdate, latest.latest) AS age,
+         o.o_orderdate, o.o_totalprice
+  FROM d o JOIN raw_customers c ON c.c_custkey = o.o_custkey CROSS JOIN latest
+  WHERE o.o_orderstatus = 'O')
+SELECT segment,
+       CASE WHEN age <= 30 THEN '0-30' WHEN age <= 90 THEN '31-90'
+            WHEN age <= 365 THEN '91-365' ELSE 'over 365' END AS age_band,
+       count(*) AS n_orders, {SQL_CENT_TOTAL} AS total_cents,
+       min(o_orderdate) AS oldest_order
+FROM j GROUP BY 1, 2
+"""
+
+
+def age_open_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Distinct open orders per conformed segment and age band, counted in
+    whole days before the latest order date anywhere in the feed, with their
+    cents and the oldest order date: stale open orders stand out in a feed
+    where old orders are mostly finished.
+
+    The latest date is a scalar subquery (one global partial aggregate over
+    the date column); orders fold per (customer, band) before meeting the
+    customer table.
+    """
+    latest = raw_orders.select(F.max("o_orderdate")).scalar()
+    age = F.timestamp_diff("DAY", F.col("o_orderdate"), latest)
+    band = F.when(age <= AGE_BANDS[0][2], AGE_BANDS[0][0])
+    for label, _, last in AGE_BANDS[1:-1]:
+        band = band.when(age <= last, label)
+    band = band.otherwise(AGE_BANDS[-1][0])
+    per_customer = (distinct_open_orders(raw_orders)
+                    .groupBy("o_custkey", band.alias("age_band"))
+                    .agg(F.count(F.lit(1)).alias("n_orders"),
+                         cent_total(F.col("o_totalprice")).alias("total_cents"),
+                         F.min("o_orderdate").alias("oldest_order")))
+    joined = per_customer.join(customer_segments(raw_customers, conformed=True), "o_custkey")
+    return joined.groupBy("segment", "age_band").agg(
+        F.sum("n_orders").cast("bigint").alias("n_orders"),
+        F.sum("total_cents").cast("bigint").alias("total_cents"),
+        F.min("oldest_order").alias("oldest_order"))
+
+
+def open_order_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open orders per conformed segment and age band before the feed's latest date."""
+    return age_open_orders(read_table(spark, tables_dir, "raw_orders"),
+                           read_table(spark, tables_dir, "raw_customers"))

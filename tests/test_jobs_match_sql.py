@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import customers, feed_quality, monthly, open_orders
+from ledgerline.plans import customers, dimensions, feed_quality, monthly, open_orders
 from ledgerline.streaming import open_orders_stream
 
 from .conftest import table_set
@@ -47,6 +47,13 @@ JOBS = {
                                  monthly.MONTHLY_ORDERS_BY_STATUS_SQL),
     "open_orders_by_segment_stream": (open_orders_stream.open_orders_by_segment_stream,
                                       open_orders_stream.OPEN_ORDERS_BY_SEGMENT_STREAM_SQL),
+    "open_order_aging": (open_orders.open_order_aging, open_orders.OPEN_ORDER_AGING_SQL),
+    "customer_phone_formats": (dimensions.customer_phone_formats,
+                               dimensions.CUSTOMER_PHONE_FORMATS_SQL),
+    "customer_nation_integrity": (dimensions.customer_nation_integrity,
+                                  dimensions.CUSTOMER_NATION_INTEGRITY_SQL),
+    "daily_feed_volume": (feed_quality.daily_feed_volume, feed_quality.DAILY_FEED_VOLUME_SQL),
+    "order_version_diff": (feed_quality.order_version_diff, feed_quality.ORDER_VERSION_DIFF_SQL),
 }
 
 
