@@ -8,7 +8,7 @@ import pytest
 from ledgerline.plans import customers, feed_quality, monthly, open_orders
 
 from .handmade import write_tables
-from .oracle import assert_matches_sql
+from .duckdb_check import assert_matches_sql
 from .test_jobs_match_sql import JOBS
 
 RAW_JOBS = sorted(name for name in JOBS if name != "open_orders_by_segment")

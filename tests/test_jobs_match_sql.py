@@ -9,7 +9,7 @@ from ledgerline.plans import customers, dimensions, feed_quality, monthly, open_
 from ledgerline.streaming import open_orders_stream
 
 from .conftest import table_set
-from .oracle import assert_matches_sql
+from .duckdb_check import assert_matches_sql
 
 JOBS = {
     "open_orders_by_segment": (open_orders.open_orders_by_segment,

@@ -10,7 +10,7 @@ from ledgerline.sources import RAW_ORDERS, read_table
 from ledgerline.streaming import open_orders_stream as stream
 
 from .conftest import table_set
-from .oracle import assert_matches_sql
+from .duckdb_check import assert_matches_sql
 
 
 def _land(spark, df, folder, name):
