@@ -2,12 +2,16 @@
 
 A window partitioned by a hot key, or not partitioned at all, runs on one
 task.  These operators instead cut the ordered rows into contiguous key
-ranges of similar size with ``repartitionByRange``, number the ranges with
-``spark_partition_id()`` and pin that cut with a reliable ``checkpoint``
-(in ``spark.checkpoint.dir``) so every later stage and every retry sees the
-same ranges.  Each range is scanned on its own; what a range needs from the
-ranges before it is a small per-range summary (one row per range, or per
-range and group), combined with a second, tiny window.
+ranges of similar size.  Each range is scanned on its own; what a range
+needs from the ranges before it is a small per-range summary (one row per
+range, or per range and group), combined with a second, tiny window.
+
+Over one numeric key the ranges come from quantile boundaries, so a row's
+range is a function of its key.  Over a composite order (group, then sort
+columns) ``repartitionByRange`` cuts the rows, ``spark_partition_id()``
+numbers the ranges and a reliable ``checkpoint`` (in
+``spark.checkpoint.dir``) pins that cut, so every later stage and every retry
+sees the same ranges.
 """
 
 from __future__ import annotations
@@ -40,25 +44,57 @@ def split_into_ranges(df: DataFrame, order_cols: list[str],
     return ranged.checkpoint(eager=True)
 
 
+def key_range_splits(keys: DataFrame, key: str, ranges: int | None = None) -> list[float]:
+    """Boundaries cutting the values of the numeric column ``key`` into about
+    ``ranges`` slices of similar row counts, from approximate quantiles (one
+    scan of the column; the summary is a partial aggregate).  The list starts
+    at minus and ends at plus infinity, ready for ``Bucketizer``."""
+    ranges = ranges or default_ranges(keys.sparkSession)
+    cuts: list[float] = []
+    if ranges > 1:
+        probabilities = [i / ranges for i in range(1, ranges)]
+        column = keys.select(F.col(key).cast("double").alias(key)).where(F.col(key).isNotNull())
+        cuts = sorted(set(column.approxQuantile(key, probabilities, 1.0 / (4 * ranges))))
+    return [float("-inf"), *cuts, float("inf")]
+
+
+def bucket_by_splits(df: DataFrame, key: str, splits: list[float], out_col: str) -> DataFrame:
+    """Add ``out_col``: the slice of ``key`` between consecutive ``splits``
+    (binary search on the JVM).  The slice never decreases as the key grows
+    and equal keys share a slice, so slices are contiguous key ranges."""
+    from pyspark.ml.feature import Bucketizer
+
+    if len(splits) < 3:
+        return df.withColumn(out_col, F.lit(0))
+    with_double = df.withColumn("_key_double", F.col(key).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_key_double", outputCol=out_col).transform(with_double)
+    return bucketed.withColumn(out_col, F.col(out_col).cast("int")).drop("_key_double")
+
+
 def max_over_smaller_keys(df: DataFrame, key: str, value: str, out_col: str,
-                          ranges: int | None = None) -> DataFrame:
+                          ranges: int | None = None, key_sample: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the greatest ``value`` among rows whose ``key`` is
     strictly smaller (null when there is none).  ``key`` must be a non-null
     integral column.
 
-    Within a range a window with a RANGE frame ending one key below the
-    current one gives the local maximum; the maximum of all earlier ranges
-    comes from one row per range, which is broadcast (its size is the
-    number of ranges, fixed by the caller, not by the data).
+    Rows are cut into contiguous key ranges by quantile boundaries of the
+    key (read from ``key_sample``, e.g. the raw column the rows derive from,
+    or from ``df``).  Within a range a window with a RANGE frame ending one
+    key below the current one gives the local maximum; the maximum of all
+    earlier ranges comes from one row per range, which is broadcast (its
+    size is the number of ranges, not the data).  The range of a row is a
+    pure function of its key, so recomputing any part of the plan after a
+    lost executor gives the same ranges.
     """
-    pinned = split_into_ranges(df, [key], ranges)
-    per_range = pinned.groupBy(_PART).agg(F.max(value).alias("_range_max"))
+    splits = key_range_splits(key_sample if key_sample is not None else df, key, ranges)
+    sliced = bucket_by_splits(df, key, splits, _PART)
+    per_range = sliced.groupBy(_PART).agg(F.max(value).alias("_range_max"))
     earlier_ranges = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_range.select(
         _PART, F.max("_range_max").over(earlier_ranges).alias("_carry"))
     earlier_keys = (Window.partitionBy(_PART).orderBy(key)
                     .rangeBetween(Window.unboundedPreceding, -1))
-    local = pinned.withColumn("_local", F.max(value).over(earlier_keys))
+    local = sliced.withColumn("_local", F.max(value).over(earlier_keys))
     return (local.join(F.broadcast(carry), _PART)
             .withColumn(out_col, F.greatest("_local", "_carry"))
             .drop(_PART, "_local", "_carry"))

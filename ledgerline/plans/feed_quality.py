@@ -148,14 +148,14 @@ def find_late_orders(raw_orders: DataFrame, lag_days: int = LATE_AFTER_DAYS,
     among orders with a smaller key (keys grow with the feed).
 
     Distinct orders fold to (key, date, how many); the running maximum over
-    smaller keys runs range by range over the key order (see
-    ``max_over_smaller_keys``); late (key, date) pairs expand back to one
-    row per distinct order.
+    smaller keys runs range by range over the key order, with ranges cut at
+    quantiles of the raw key column (see ``max_over_smaller_keys``); late
+    (key, date) pairs expand back to one row per distinct order.
     """
     per_key_date = distinct_orders(raw_orders).groupBy("o_orderkey", "o_orderdate").agg(
         F.count(F.lit(1)).alias("_orders"))
     with_prior = max_over_smaller_keys(per_key_date, "o_orderkey", "o_orderdate",
-                                       "prior_max", ranges)
+                                       "prior_max", ranges, key_sample=raw_orders)
     late = with_prior.where(
         F.col("o_orderdate") < F.col("prior_max") - F.make_interval(days=F.lit(lag_days)))
     return late.select(

@@ -59,3 +59,17 @@ def test_write_jobs_store_tables(spark, data_root, tmp_path):
     checked = spark.read.parquet(str(tmp_path / "quarantine" / "checked"))
     assert checked.where(F.size("broken_rules") > 0).count() + accepted.count() == \
         distinct_rows(read_table(spark, folder, "raw_orders")).count()
+
+
+def test_late_rows_do_not_depend_on_the_range_cut(spark, data_root):
+    raw = read_table(spark, table_set(data_root, "odd"), "raw_orders")
+    one = feed_quality.find_late_orders(raw, ranges=1)
+    many = feed_quality.find_late_orders(raw, ranges=13)
+    assert _rows(one) == _rows(many)
+    assert one.count() > 0
+
+
+def test_running_totals_do_not_depend_on_the_range_cut(spark, data_root):
+    raw = read_table(spark, table_set(data_root, "odd"), "raw_orders")
+    assert _rows(customers.running_customer_totals(raw, ranges=1)) == \
+        _rows(customers.running_customer_totals(raw, ranges=11))
