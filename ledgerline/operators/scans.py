@@ -136,3 +136,28 @@ def running_count_and_sum(df: DataFrame, group_cols: list[str],
             .withColumn(count_col, (F.col("_local_n") + F.coalesce("_carry_n", F.lit(0))).cast("bigint"))
             .withColumn(sum_col, running_sum)
             .drop(_PART, "_range_n", "_range_s", "_carry_n", "_carry_s", "_local_n", "_local_s"))
+
+
+def previous_in_group(df: DataFrame, group_cols: list[str], order_col: str, out_col: str,
+                      ranges: int | None = None) -> DataFrame:
+    """Add ``out_col``: the ``order_col`` value of the row just before each
+    row within its group, in ascending order (a LAG over the group; null for
+    the group's first row).  Group columns and ``order_col`` must be non-null.
+
+    The group-then-order rows are cut into checkpointed ranges as in
+    ``running_count_and_sum``.  Within a range the previous value is a plain
+    LAG; a range's first row of a group takes the greatest value the group
+    reached in the ranges before it, read from one summary row per (range,
+    group), so a group spread over many ranges is never gathered.
+    """
+    pinned = split_into_ranges(df, list(group_cols) + [order_col], ranges)
+    per_range = pinned.groupBy(_PART, *group_cols).agg(F.max(order_col).alias("_range_last"))
+    earlier = (Window.partitionBy(*group_cols).orderBy(_PART)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = per_range.select(_PART, *group_cols,
+                             F.max("_range_last").over(earlier).alias("_carry"))
+    within = Window.partitionBy(_PART, *group_cols).orderBy(order_col)
+    local = pinned.withColumn("_local", F.lag(order_col).over(within))
+    return (local.join(carry, [_PART, *group_cols])
+            .withColumn(out_col, F.coalesce("_local", "_carry"))
+            .drop(_PART, "_local", "_carry"))

@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import cent_total, cents, conform_segment, is_open, trim_edges
-from ..operators import running_count_and_sum, top_n
+from ..functions import (cent_total, cents, conform_segment, is_open, trim_edges,
+                         whole_days_between)
+from ..operators import previous_in_group, running_count_and_sum, top_n
 from ..session import scratch_path
 from ..sources import read_table, write_and_reload, write_table
 from .common import (SQL_CENT_TOTAL, SQL_CENTS, SQL_SEGMENT, SQL_TRIMMED_NAME,
@@ -172,3 +173,44 @@ def rank_customer_order_shares(raw_orders: DataFrame, k: int = TOP_SHARES) -> Da
 def customer_order_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty customers holding the largest shares of distinct orders."""
     return rank_customer_order_shares(read_table(spark, tables_dir, "raw_orders"))
+
+
+CUSTOMER_ORDER_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM raw_orders WHERE o_custkey IS NOT NULL),
+g AS (SELECT o_custkey,
+             date_diff('day', lag(o_orderdate) OVER (PARTITION BY o_custkey ORDER BY o_orderdate),
+                       o_orderdate) AS gap
+      FROM d)
+SELECT o_custkey, count(*) AS n_orders, CAST(max(gap) AS INTEGER) AS longest_gap_days
+FROM g GROUP BY o_custkey HAVING count(*) >= 2
+"""
+
+
+def find_customer_order_gaps(raw_orders: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Per customer key with two or more distinct orders: how many, and the
+    longest gap in whole days between consecutive orders by date (0 when
+    all fall on one day), to flag dormant accounts.
+
+    Orders fold to distinct (customer, date) pairs with their counts; the
+    previous date per customer comes from a range-split scan, so the hot
+    customer's dates are spread over many tasks.
+    """
+    per_day = (distinct_orders(raw_orders)
+               .where(F.col("o_custkey").isNotNull())
+               .groupBy("o_custkey", "o_orderdate")
+               .agg(F.count(F.lit(1)).alias("_orders")))
+    with_previous = previous_in_group(per_day, ["o_custkey"], "o_orderdate", "_previous", ranges)
+    gap = whole_days_between(F.col("_previous"), F.col("o_orderdate"))
+    # Orders sharing a day are consecutive with no gap between them.
+    day_gap = F.when(F.col("_orders") > 1, F.greatest(gap, F.lit(0))).otherwise(gap)
+    per_customer = with_previous.groupBy("o_custkey").agg(
+        F.sum("_orders").cast("bigint").alias("n_orders"),
+        F.max(day_gap).alias("longest_gap_days"))
+    return (per_customer.where(F.col("n_orders") >= 2)
+            .select("o_custkey", "n_orders",
+                    F.coalesce("longest_gap_days", F.lit(0)).cast("int").alias("longest_gap_days")))
+
+
+def customer_order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest gap between consecutive orders of each customer with several orders."""
+    return find_customer_order_gaps(read_table(spark, tables_dir, "raw_orders"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import cent_total, month_start
+from ..functions import cent_total, cents, month_start
 from ..operators import approx_distinct
 from ..sources import read_table
-from .common import SQL_CENT_TOTAL, distinct_orders
+from .common import SQL_CENT_TOTAL, SQL_CENTS, SQL_SEGMENT, customer_segments, distinct_orders
 
 MONTHLY_ORDERS_BY_STATUS_SQL = f"""
 SELECT CAST(date_trunc('month', o_orderdate) AS DATE) AS month, o_orderstatus,
@@ -48,3 +48,53 @@ def estimate_monthly_active_customers(raw_orders: DataFrame) -> DataFrame:
 def monthly_active_customers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct customers placing orders in each calendar month."""
     return estimate_monthly_active_customers(read_table(spark, tables_dir, "raw_orders"))
+
+
+SEGMENT_MONTH_VALUE_TREND_SQL = f"""
+WITH m AS (
+  SELECT {SQL_SEGMENT} AS segment,
+         CAST(date_trunc('month', o.o_orderdate) AS DATE) AS month,
+         CAST(sum({SQL_CENTS}) FILTER (WHERE o.o_orderstatus = 'O') AS BIGINT) AS open_cents,
+         CAST(sum({SQL_CENTS}) FILTER (WHERE o.o_orderstatus = 'F') AS BIGINT) AS finished_cents
+  FROM (SELECT DISTINCT * FROM raw_orders) o
+  JOIN raw_customers c ON c.c_custkey = o.o_custkey
+  WHERE o.o_orderstatus IN ('O', 'F')
+  GROUP BY 1, 2)
+SELECT segment, month, open_cents, finished_cents,
+       open_cents - lag(open_cents) OVER w AS open_change,
+       finished_cents - lag(finished_cents) OVER w AS finished_change
+FROM m
+WINDOW w AS (PARTITION BY segment ORDER BY month)
+"""
+
+
+def trend_segment_month_value(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Per conformed segment and order month: cents of open and of finished
+    distinct orders, and their change from the segment's previous month with
+    such orders (null for its first month or when either side is null).
+
+    Orders fold per (customer, month) before the customer join; the lag runs
+    over the small (segment, month) table.
+    """
+    orders = distinct_orders(raw_orders.where(
+        F.col("o_orderstatus").isin("O", "F") & F.col("o_custkey").isNotNull()))
+    price_cents = cents(F.col("o_totalprice"))
+    per_customer = orders.groupBy("o_custkey", month_start(F.col("o_orderdate")).alias("month")).agg(
+        F.sum(F.when(F.col("o_orderstatus") == "O", price_cents)).alias("open_cents"),
+        F.sum(F.when(F.col("o_orderstatus") == "F", price_cents)).alias("finished_cents"))
+    joined = per_customer.join(customer_segments(raw_customers, conformed=True), "o_custkey")
+    per_month = joined.groupBy("segment", "month").agg(
+        F.sum("open_cents").cast("bigint").alias("open_cents"),
+        F.sum("finished_cents").cast("bigint").alias("finished_cents"))
+    previous = Window.partitionBy("segment").orderBy("month")
+    return per_month.select(
+        "segment", "month", "open_cents", "finished_cents",
+        (F.col("open_cents") - F.lag("open_cents").over(previous)).alias("open_change"),
+        (F.col("finished_cents") - F.lag("finished_cents").over(previous)).alias("finished_change"))
+
+
+def segment_month_value_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open and finished order value per conformed segment and month, with
+    the change from the previous month."""
+    return trend_segment_month_value(read_table(spark, tables_dir, "raw_orders"),
+                                     read_table(spark, tables_dir, "raw_customers"))

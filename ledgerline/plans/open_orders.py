@@ -1,7 +1,7 @@
 """Open-order value reports: per market segment, nation, priority, clerk
-and customer.
+and customer, plus each clerk's mix of order statuses.
 
-All of them count open orders (status exactly 'O') and total their value in
+The reports count open orders (status exactly 'O') and total their value in
 whole cents.  The order side is first folded per customer (a partial,
 map-side aggregate), so the join to the customer table is one row per
 customer on each side: a customer holding a large share of all orders adds
@@ -17,7 +17,7 @@ from ..functions import cent_total
 from ..operators import top_n_per_group
 from ..sources import read_table
 from .common import (SQL_CENT_TOTAL, SQL_SEGMENT, customer_segments,
-                     distinct_open_orders, fold_totals, order_totals)
+                     distinct_open_orders, distinct_orders, fold_totals, order_totals)
 
 OPEN_ORDERS_BY_SEGMENT_SQL = f"""
 SELECT c.c_mktsegment AS segment,
@@ -284,3 +284,45 @@ def open_order_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open orders per conformed segment and age band before the feed's latest date."""
     return age_open_orders(read_table(spark, tables_dir, "raw_orders"),
                            read_table(spark, tables_dir, "raw_customers"))
+
+
+CLERK_STATUS_MIX_SQL = """
+SELECT o_clerk, count(*) AS n_orders,
+       count(*) FILTER (WHERE o_orderstatus = 'F') AS n_finished,
+       count(*) FILTER (WHERE o_orderstatus = 'O') AS n_open,
+       count(*) FILTER (WHERE o_orderstatus = 'P') AS n_partly,
+       count(*) FILTER (WHERE o_orderstatus IS NULL OR o_orderstatus NOT IN ('F', 'O', 'P'))
+         AS n_other,
+       count(*) FILTER (WHERE o_orderstatus = 'O') / count(*) AS open_share
+FROM (SELECT DISTINCT * FROM raw_orders)
+GROUP BY o_clerk
+"""
+
+# Status codes reported as their own columns, with their column names.
+STATUS_COLUMNS = (("F", "n_finished"), ("O", "n_open"), ("P", "n_partly"))
+
+
+def mix_clerk_statuses(raw_orders: DataFrame) -> DataFrame:
+    """Per stored clerk (null included): distinct orders by status (finished,
+    open, partly shipped, anything else) and the share still open, to
+    compare clerks' backlogs on an equal footing.
+
+    A pivot over a fixed list of status values: no extra pass to discover
+    them, and one partial aggregate per (clerk, status).
+    """
+    status = F.col("o_orderstatus")
+    known = [code for code, _ in STATUS_COLUMNS]
+    labelled = distinct_orders(raw_orders).select(
+        "o_clerk", F.when(status.isin(*known), status).otherwise(F.lit("other")).alias("_status"))
+    pivoted = labelled.groupBy("o_clerk").pivot("_status", [*known, "other"]).count()
+    counts = [F.coalesce(F.col(code), F.lit(0)).cast("bigint").alias(name)
+              for code, name in (*STATUS_COLUMNS, ("other", "n_other"))]
+    mixed = pivoted.select("o_clerk", *counts)
+    total = F.col("n_finished") + F.col("n_open") + F.col("n_partly") + F.col("n_other")
+    return mixed.select("o_clerk", total.alias("n_orders"), "n_finished", "n_open", "n_partly",
+                        "n_other", (F.col("n_open") / total).cast("double").alias("open_share"))
+
+
+def clerk_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clerk, distinct orders by status and the share still open."""
+    return mix_clerk_statuses(read_table(spark, tables_dir, "raw_orders"))

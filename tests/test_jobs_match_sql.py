@@ -54,6 +54,10 @@ JOBS = {
                                   dimensions.CUSTOMER_NATION_INTEGRITY_SQL),
     "daily_feed_volume": (feed_quality.daily_feed_volume, feed_quality.DAILY_FEED_VOLUME_SQL),
     "order_version_diff": (feed_quality.order_version_diff, feed_quality.ORDER_VERSION_DIFF_SQL),
+    "customer_order_gaps": (customers.customer_order_gaps, customers.CUSTOMER_ORDER_GAPS_SQL),
+    "segment_month_value_trend": (monthly.segment_month_value_trend,
+                                  monthly.SEGMENT_MONTH_VALUE_TREND_SQL),
+    "clerk_status_mix": (open_orders.clerk_status_mix, open_orders.CLERK_STATUS_MIX_SQL),
 }
 
 
