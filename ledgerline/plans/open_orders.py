@@ -298,7 +298,7 @@ FROM (SELECT DISTINCT * FROM raw_orders)
 GROUP BY o_clerk
 """
 
-# Status codes reported as their own columns, with their column names.
+# Status codes counted in their own columns, with the column names.
 STATUS_COLUMNS = (("F", "n_finished"), ("O", "n_open"), ("P", "n_partly"))
 
 
@@ -307,20 +307,16 @@ def mix_clerk_statuses(raw_orders: DataFrame) -> DataFrame:
     open, partly shipped, anything else) and the share still open, to
     compare clerks' backlogs on an equal footing.
 
-    A pivot over a fixed list of status values: no extra pass to discover
-    them, and one partial aggregate per (clerk, status).
+    One aggregate of conditional counts over a fixed list of statuses: no
+    pass to discover the statuses, and partial counts per task.
     """
     status = F.col("o_orderstatus")
     known = [code for code, _ in STATUS_COLUMNS]
-    labelled = distinct_orders(raw_orders).select(
-        "o_clerk", F.when(status.isin(*known), status).otherwise(F.lit("other")).alias("_status"))
-    pivoted = labelled.groupBy("o_clerk").pivot("_status", [*known, "other"]).count()
-    counts = [F.coalesce(F.col(code), F.lit(0)).cast("bigint").alias(name)
-              for code, name in (*STATUS_COLUMNS, ("other", "n_other"))]
-    mixed = pivoted.select("o_clerk", *counts)
-    total = F.col("n_finished") + F.col("n_open") + F.col("n_partly") + F.col("n_other")
-    return mixed.select("o_clerk", total.alias("n_orders"), "n_finished", "n_open", "n_partly",
-                        "n_other", (F.col("n_open") / total).cast("double").alias("open_share"))
+    counts = [F.count(F.when(status == code, F.lit(1))).alias(name) for code, name in STATUS_COLUMNS]
+    other = F.count(F.when(status.isNull() | ~status.isin(*known), F.lit(1))).alias("n_other")
+    mixed = distinct_orders(raw_orders).groupBy("o_clerk").agg(
+        F.count(F.lit(1)).alias("n_orders"), *counts, other)
+    return mixed.withColumn("open_share", (F.col("n_open") / F.col("n_orders")).cast("double"))
 
 
 def clerk_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
