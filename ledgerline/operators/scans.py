@@ -16,6 +16,7 @@ sees the same ranges.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,8 +63,6 @@ def bucket_by_splits(df: DataFrame, key: str, splits: list[float], out_col: str)
     """Add ``out_col``: the slice of ``key`` between consecutive ``splits``
     (binary search on the JVM).  The slice never decreases as the key grows
     and equal keys share a slice, so slices are contiguous key ranges."""
-    from pyspark.ml.feature import Bucketizer
-
     if len(splits) < 3:
         return df.withColumn(out_col, F.lit(0))
     with_double = df.withColumn("_key_double", F.col(key).cast("double"))
@@ -72,21 +71,21 @@ def bucket_by_splits(df: DataFrame, key: str, splits: list[float], out_col: str)
 
 
 def max_over_smaller_keys(df: DataFrame, key: str, value: str, out_col: str,
-                          ranges: int | None = None, key_sample: DataFrame | None = None) -> DataFrame:
+                          ranges: int | None = None, key_source: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the greatest ``value`` among rows whose ``key`` is
     strictly smaller (null when there is none).  ``key`` must be a non-null
     integral column.
 
     Rows are cut into contiguous key ranges by quantile boundaries of the
-    key (read from ``key_sample``, e.g. the raw column the rows derive from,
-    or from ``df``).  Within a range a window with a RANGE frame ending one
+    key, read from ``key_source`` (any table holding the key column, such as
+    the raw table the rows derive from: one cheap scan) or else from ``df``.  Within a range a window with a RANGE frame ending one
     key below the current one gives the local maximum; the maximum of all
     earlier ranges comes from one row per range, which is broadcast (its
     size is the number of ranges, not the data).  The range of a row is a
     pure function of its key, so recomputing any part of the plan after a
     lost executor gives the same ranges.
     """
-    splits = key_range_splits(key_sample if key_sample is not None else df, key, ranges)
+    splits = key_range_splits(key_source if key_source is not None else df, key, ranges)
     sliced = bucket_by_splits(df, key, splits, _PART)
     per_range = sliced.groupBy(_PART).agg(F.max(value).alias("_range_max"))
     earlier_ranges = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

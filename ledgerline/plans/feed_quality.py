@@ -155,7 +155,7 @@ def find_late_orders(raw_orders: DataFrame, lag_days: int = LATE_AFTER_DAYS,
     per_key_date = distinct_orders(raw_orders).groupBy("o_orderkey", "o_orderdate").agg(
         F.count(F.lit(1)).alias("_orders"))
     with_prior = max_over_smaller_keys(per_key_date, "o_orderkey", "o_orderdate",
-                                       "prior_max", ranges, key_sample=raw_orders)
+                                       "prior_max", ranges, key_source=raw_orders)
     late = with_prior.where(
         F.col("o_orderdate") < F.col("prior_max") - F.make_interval(days=F.lit(lag_days)))
     return late.select(
