@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (clerk_open_backlog, clerk_status_mix, column_null_profile,
-                    conform_customers, customer_order_gaps, segment_month_value_trend,
+                    conform_customers, customer_first_order_cohorts, customer_order_gaps,
+                    late_row_share_by_month, segment_month_value_trend,
                     customer_nation_integrity, customer_order_share, customer_order_summary,
                     customer_phone_formats, customer_running_totals, customers_without_orders,
                     daily_feed_volume, dedupe_raw_orders, late_order_rows, open_order_aging,
@@ -33,5 +34,6 @@ JOBS: dict[str, Job] = {
         monthly_active_customers_approx, order_value_quantiles,
         open_orders_by_segment_stream, open_order_aging, customer_phone_formats,
         customer_nation_integrity, daily_feed_volume, order_version_diff,
-        customer_order_gaps, segment_month_value_trend, clerk_status_mix)
+        customer_order_gaps, segment_month_value_trend, clerk_status_mix,
+        late_row_share_by_month, customer_first_order_cohorts)
 }

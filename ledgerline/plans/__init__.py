@@ -5,11 +5,13 @@ tables, e.g. a cleaned order table) and as a ``(spark, tables_dir)``
 function that reads the tables from a folder and returns the result.
 """
 
-from .customers import (conform_customers, customer_order_gaps, customer_order_share,
-                        customer_order_summary, customer_running_totals, customers_without_orders)
+from .customers import (conform_customers, customer_first_order_cohorts, customer_order_gaps,
+                        customer_order_share, customer_order_summary, customer_running_totals,
+                        customers_without_orders)
 from .dimensions import customer_nation_integrity, customer_phone_formats
 from .feed_quality import (column_null_profile, daily_feed_volume, dedupe_raw_orders,
-                           late_order_rows, order_version_diff, orphan_order_counts,
+                           late_order_rows, late_row_share_by_month, order_version_diff,
+                           orphan_order_counts,
                            quarantine_raw_orders, repeated_order_keys, segment_value_profile)
 from .monthly import (monthly_active_customers_approx, monthly_orders_by_status,
                       segment_month_value_trend)
@@ -21,7 +23,8 @@ from .value_distribution import order_value_quantiles
 
 __all__ = [
     "clerk_open_backlog", "clerk_status_mix", "column_null_profile", "conform_customers",
-    "customer_order_gaps", "segment_month_value_trend",
+    "customer_first_order_cohorts", "customer_order_gaps", "late_row_share_by_month",
+    "segment_month_value_trend",
     "customer_order_share", "customer_order_summary", "customer_running_totals",
     "customer_nation_integrity", "customer_phone_formats", "customers_without_orders",
     "daily_feed_volume", "dedupe_raw_orders", "late_order_rows", "open_order_aging",

@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import (cent_total, cents, conform_segment, is_open, trim_edges,
-                         whole_days_between)
+from ..functions import (cent_total, cents, conform_segment, is_open, month_start,
+                         trim_edges, whole_days_between)
 from ..operators import previous_in_group, running_count_and_sum, top_n
 from ..session import scratch_path
 from ..sources import read_table, write_and_reload, write_table
@@ -214,3 +214,39 @@ def find_customer_order_gaps(raw_orders: DataFrame, ranges: int | None = None) -
 def customer_order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longest gap between consecutive orders of each customer with several orders."""
     return find_customer_order_gaps(read_table(spark, tables_dir, "raw_orders"))
+
+
+CUSTOMER_FIRST_ORDER_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT o_custkey, CAST(date_trunc('month', o_orderdate) AS DATE) AS month
+           FROM raw_orders WHERE o_custkey IS NOT NULL),
+f AS (SELECT o_custkey, min(month) AS cohort FROM a GROUP BY o_custkey)
+SELECT f.cohort, a.month, CAST(date_diff('month', f.cohort, a.month) AS INTEGER) AS months_after,
+       count(*) AS n_customers
+FROM a JOIN f USING (o_custkey)
+GROUP BY 1, 2, 3
+"""
+
+
+def cohort_customers_by_first_order(raw_orders: DataFrame) -> DataFrame:
+    """Customer keys grouped by the month of their first order (the cohort):
+    for each cohort and each month, how many of its customers ordered that
+    month (``months_after`` 0 is the cohort's own month), as a retention
+    view of the feed.
+
+    Orders shrink to distinct (customer, month) pairs first (copies and
+    several orders in a month count once), so the hot customer is at most
+    one row per month; the first month per customer joins back one to one.
+    """
+    active = (raw_orders.where(F.col("o_custkey").isNotNull())
+              .select("o_custkey", month_start(F.col("o_orderdate")).alias("month"))
+              .distinct())
+    first = active.groupBy("o_custkey").agg(F.min("month").alias("cohort"))
+    joined = active.join(first, "o_custkey")
+    months_after = F.months_between(F.col("month"), F.col("cohort")).cast("int")
+    return joined.groupBy("cohort", "month", months_after.alias("months_after")).agg(
+        F.count(F.lit(1)).alias("n_customers"))
+
+
+def customer_first_order_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per first-order month and how many order again in each later month."""
+    return cohort_customers_by_first_order(read_table(spark, tables_dir, "raw_orders"))

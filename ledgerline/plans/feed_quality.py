@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import ORDER_STATUSES, cent_total, conform_segment, whole_days_between
+from ..functions import (ORDER_STATUSES, cent_total, conform_segment, month_start,
+                         whole_days_between)
 from ..operators import (copies_per_row, hot_keys, join_splitting_hot_keys, key_repeats,
                          max_over_smaller_keys, profile_tables)
 from ..session import scratch_path
@@ -318,3 +319,46 @@ def diff_order_versions(raw_orders: DataFrame) -> DataFrame:
 def order_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which columns differ between the versions of each repeated order key."""
     return diff_order_versions(read_table(spark, tables_dir, "raw_orders"))
+
+
+LATE_ROW_SHARE_BY_MONTH_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM raw_orders),
+k AS (SELECT o_orderkey, max(o_orderdate) AS kmax FROM raw_orders GROUP BY o_orderkey),
+p AS (SELECT o_orderkey,
+             max(kmax) OVER (ORDER BY o_orderkey
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM k)
+SELECT CAST(date_trunc('month', d.o_orderdate) AS DATE) AS month,
+       count(*) AS n_orders,
+       count(*) FILTER (WHERE d.o_orderdate < p.prior_max - INTERVAL {LATE_AFTER_DAYS} DAY) AS n_late,
+       count(*) FILTER (WHERE d.o_orderdate < p.prior_max - INTERVAL {LATE_AFTER_DAYS} DAY)
+         / count(*) AS late_share
+FROM d JOIN p USING (o_orderkey)
+GROUP BY 1
+"""
+
+
+def share_late_orders_by_month(raw_orders: DataFrame, lag_days: int = LATE_AFTER_DAYS,
+                               ranges: int | None = None) -> DataFrame:
+    """Per order-date month: distinct orders, how many of them arrived late
+    (as in ``find_late_orders``) and that share, to see which periods the
+    late deliveries belong to.
+
+    The same range-split running maximum marks each (key, date) pair; the
+    pairs carry their order counts, so the month totals need no second
+    pass over the orders.
+    """
+    per_key_date = distinct_orders(raw_orders).groupBy("o_orderkey", "o_orderdate").agg(
+        F.count(F.lit(1)).alias("_orders"))
+    with_prior = max_over_smaller_keys(per_key_date, "o_orderkey", "o_orderdate",
+                                       "_prior_max", ranges, key_source=raw_orders)
+    late = F.col("o_orderdate") < F.col("_prior_max") - F.make_interval(days=F.lit(lag_days))
+    per_month = with_prior.groupBy(month_start(F.col("o_orderdate")).alias("month")).agg(
+        F.sum("_orders").cast("bigint").alias("n_orders"),
+        F.coalesce(F.sum(F.when(late, F.col("_orders"))), F.lit(0)).cast("bigint").alias("n_late"))
+    return per_month.withColumn("late_share", (F.col("n_late") / F.col("n_orders")).cast("double"))
+
+
+def late_row_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct orders and late-arriving ones per order month."""
+    return share_late_orders_by_month(read_table(spark, tables_dir, "raw_orders"))

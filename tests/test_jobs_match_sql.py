@@ -58,6 +58,10 @@ JOBS = {
     "segment_month_value_trend": (monthly.segment_month_value_trend,
                                   monthly.SEGMENT_MONTH_VALUE_TREND_SQL),
     "clerk_status_mix": (open_orders.clerk_status_mix, open_orders.CLERK_STATUS_MIX_SQL),
+    "late_row_share_by_month": (feed_quality.late_row_share_by_month,
+                                feed_quality.LATE_ROW_SHARE_BY_MONTH_SQL),
+    "customer_first_order_cohorts": (customers.customer_first_order_cohorts,
+                                     customers.CUSTOMER_FIRST_ORDER_COHORTS_SQL),
 }
 
 
