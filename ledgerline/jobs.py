@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans import (clerk_open_backlog, clerk_status_mix, column_null_profile,
                     conform_customers, customer_first_order_cohorts, customer_order_gaps,
                     late_row_share_by_month, segment_month_value_trend,
+                    clerk_month_open_backlog, customer_value_deciles,
                     customer_nation_integrity, customer_order_share, customer_order_summary,
                     customer_phone_formats, customer_running_totals, customers_without_orders,
                     daily_feed_volume, dedupe_raw_orders, late_order_rows, open_order_aging,
@@ -35,5 +36,6 @@ JOBS: dict[str, Job] = {
         open_orders_by_segment_stream, open_order_aging, customer_phone_formats,
         customer_nation_integrity, daily_feed_volume, order_version_diff,
         customer_order_gaps, segment_month_value_trend, clerk_status_mix,
-        late_row_share_by_month, customer_first_order_cohorts)
+        late_row_share_by_month, customer_first_order_cohorts,
+        clerk_month_open_backlog, customer_value_deciles)
 }

@@ -250,3 +250,57 @@ def cohort_customers_by_first_order(raw_orders: DataFrame) -> DataFrame:
 def customer_first_order_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers per first-order month and how many order again in each later month."""
     return cohort_customers_by_first_order(read_table(spark, tables_dir, "raw_orders"))
+
+
+DECILES = 10
+
+CUSTOMER_VALUE_DECILES_SQL = f"""
+WITH v AS (
+  SELECT o_custkey, sum({SQL_CENTS}) AS cents
+  FROM (SELECT DISTINCT * FROM raw_orders)
+  WHERE o_custkey IS NOT NULL
+  GROUP BY o_custkey
+  HAVING sum({SQL_CENTS}) IS NOT NULL),
+r AS (SELECT *, ntile({DECILES}) OVER (ORDER BY cents, o_custkey) AS decile FROM v)
+SELECT CAST(decile AS INTEGER) AS decile, count(*) AS n_customers,
+       CAST(min(cents) AS BIGINT) AS min_cents, CAST(max(cents) AS BIGINT) AS max_cents,
+       CAST(sum(cents) AS BIGINT) AS total_cents
+FROM r GROUP BY decile
+"""
+
+
+def split_customers_into_value_deciles(raw_orders: DataFrame, tiles: int = DECILES,
+                                       ranges: int | None = None) -> DataFrame:
+    """Customer keys with a non-null cent total over their distinct orders,
+    split into ``tiles`` groups of equal count (SQL NTILE: the first
+    ``count % tiles`` groups hold one more) by ascending cents, ties by key;
+    per group its customers, cent range and total.
+
+    The position of each customer in the global order is a running count
+    over one group that spans all customers, cut into checkpointed key
+    ranges, so no task ranks the whole customer list.
+    """
+    per_customer = (distinct_orders(raw_orders)
+                    .where(F.col("o_custkey").isNotNull())
+                    .groupBy("o_custkey")
+                    .agg(cent_total(F.col("o_totalprice")).alias("cents"))
+                    .where(F.col("cents").isNotNull())
+                    .withColumn("_all", F.lit(0)))
+    ranked = running_count_and_sum(per_customer, ["_all"], ["cents", "o_custkey"], "cents",
+                                   "_position", "_running", ranges)
+    n = per_customer.select(F.count(F.lit(1))).scalar()
+    size = F.floor(n / tiles)
+    extra = n - size * tiles
+    big = extra * (size + 1)
+    position = F.col("_position")
+    tile = (F.when(position <= big, F.floor((position - 1) / (size + 1)) + 1)
+            .otherwise(extra + F.floor((position - 1 - big) / size) + 1))
+    return ranked.groupBy(tile.cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.min("cents").alias("min_cents"), F.max("cents").alias("max_cents"),
+        F.sum("cents").cast("bigint").alias("total_cents"))
+
+
+def customer_value_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers in ten equal-count groups by order value, with each group's range."""
+    return split_customers_into_value_deciles(read_table(spark, tables_dir, "raw_orders"))

@@ -10,10 +10,10 @@ one row, not a hot shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import cent_total
+from ..functions import cent_total, month_start
 from ..operators import top_n_per_group
 from ..sources import read_table
 from .common import (SQL_CENT_TOTAL, SQL_SEGMENT, customer_segments,
@@ -322,3 +322,42 @@ def mix_clerk_statuses(raw_orders: DataFrame) -> DataFrame:
 def clerk_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per clerk, distinct orders by status and the share still open."""
     return mix_clerk_statuses(read_table(spark, tables_dir, "raw_orders"))
+
+
+CLERK_MONTH_OPEN_BACKLOG_SQL = f"""
+WITH m AS (
+  SELECT o_clerk, CAST(date_trunc('month', o_orderdate) AS DATE) AS month,
+         count(*) AS n_open, {SQL_CENT_TOTAL} AS open_cents
+  FROM (SELECT DISTINCT * FROM raw_orders)
+  WHERE o_orderstatus = 'O'
+  GROUP BY 1, 2)
+SELECT o_clerk, month, n_open, open_cents,
+       CAST(sum(n_open) OVER w AS BIGINT) AS backlog_orders,
+       CAST(sum(open_cents) OVER w AS BIGINT) AS backlog_cents
+FROM m
+WINDOW w AS (PARTITION BY o_clerk ORDER BY month
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def clerk_backlog_by_month(raw_orders: DataFrame) -> DataFrame:
+    """Per stored clerk (null included) and order month with open orders:
+    the month's open distinct orders and cents, and the clerk's backlog of
+    open orders dated up to that month, as the history behind the clerk
+    report.  The running sums go over a (clerk, month) table, at most one row
+    per month for any clerk."""
+    per_month = distinct_open_orders(raw_orders, with_customer=False).groupBy(
+        "o_clerk", month_start(F.col("o_orderdate")).alias("month")).agg(
+        F.count(F.lit(1)).alias("n_open"),
+        cent_total(F.col("o_totalprice")).alias("open_cents"))
+    upto = (Window.partitionBy("o_clerk").orderBy("month")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_month.select(
+        "o_clerk", "month", "n_open", "open_cents",
+        F.sum("n_open").over(upto).cast("bigint").alias("backlog_orders"),
+        F.sum("open_cents").over(upto).cast("bigint").alias("backlog_cents"))
+
+
+def clerk_month_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clerk and month, open orders and the running backlog of open orders."""
+    return clerk_backlog_by_month(read_table(spark, tables_dir, "raw_orders"))

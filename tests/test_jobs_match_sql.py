@@ -62,6 +62,10 @@ JOBS = {
                                 feed_quality.LATE_ROW_SHARE_BY_MONTH_SQL),
     "customer_first_order_cohorts": (customers.customer_first_order_cohorts,
                                      customers.CUSTOMER_FIRST_ORDER_COHORTS_SQL),
+    "clerk_month_open_backlog": (open_orders.clerk_month_open_backlog,
+                                 open_orders.CLERK_MONTH_OPEN_BACKLOG_SQL),
+    "customer_value_deciles": (customers.customer_value_deciles,
+                               customers.CUSTOMER_VALUE_DECILES_SQL),
 }
 
 
