@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = sub.add_parser("stream", help="keep open-order totals per segment up to date")
     stream.add_argument("--orders", required=True, help="order file or folder files land in")
     stream.add_argument("--tables", required=True, help="folder holding raw_customers.parquet")
-    stream.add_argument("--result", required=True)
+    stream.add_argument("--result", required=True, help="folder of the totals, versioned by batch")
     stream.add_argument("--progress", required=True, help="checkpoint folder of the stream")
     stream.add_argument("--every", help="keep running with this trigger interval")
     stream.add_argument("--max-files", type=int)

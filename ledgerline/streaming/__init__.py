@@ -1,7 +1,8 @@
 """Incrementally maintained reports over arriving order files."""
 
-from .open_orders_stream import (open_order_totals_stream, open_orders_by_segment_stream,
-                                 read_stream_result, start_open_order_stream)
+from .open_orders_stream import (fold_batch_into_totals, new_open_orders,
+                                 open_orders_by_segment_stream, read_stream_result,
+                                 segment_totals_of, start_open_order_stream)
 
-__all__ = ["open_order_totals_stream", "open_orders_by_segment_stream",
-           "read_stream_result", "start_open_order_stream"]
+__all__ = ["fold_batch_into_totals", "new_open_orders", "open_orders_by_segment_stream",
+           "read_stream_result", "segment_totals_of", "start_open_order_stream"]

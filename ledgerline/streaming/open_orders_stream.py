@@ -2,13 +2,21 @@
 raw order files keep arriving.
 
 The stream reads the order folder with the declared schema, keeps only open
-orders that name a customer, drops exact copies (the dedupe state holds each
-distinct open order once and is spread over the state-store partitions by a
-hash of the whole row), looks up each order's segment in the static
-customer table and keeps a running count and cent total per segment.  Every
-micro-batch writes the complete, small result table; offsets, the dedupe
-state and the running totals live in the checkpoint folder, so a restart
-resumes after the last committed batch and replays nothing twice.
+orders that name a customer and drops exact copies: the dedupe state holds
+each distinct open order once, spread over the state-store partitions by a
+hash of the whole row, and each micro-batch emits only orders never seen
+before.  ``foreachBatch`` then folds those new orders per customer, looks up
+the customers' conformed segments and adds the per-segment counts and cents
+to the previous totals.  Inside ``foreachBatch`` the batch is an ordinary
+DataFrame, so adaptive execution sees its real size: a small batch of
+per-customer rows is broadcast against the customer table (scanned, never
+shuffled), a large one falls back to a shuffled join.
+
+The totals are a small table versioned by batch id
+(``<totals>/batch_id=N``).  A batch that is replayed after a failure reads
+the same previous version and rewrites the same folder, so together with the
+stream's checkpoint (offsets and dedupe state) a restart neither loses nor
+double counts orders.  Readers take the newest version.
 """
 
 from __future__ import annotations
@@ -18,12 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions import cent_total, is_open
-from ..plans.common import SQL_CENT_TOTAL, SQL_SEGMENT, customer_segments
+from ..functions import is_open
+from ..plans.common import (SQL_CENT_TOTAL, SQL_SEGMENT, customer_segments, fold_totals,
+                            order_totals)
 from ..session import scratch_path
 from ..sources import RAW_ORDERS, read_parquet_stream, read_table, table_path
 
-RESULT_COLUMNS = ("segment", "n_orders", "total_cents")
+RESULT_SCHEMA = "segment string, n_orders bigint, total_cents bigint"
+_VERSIONED_SCHEMA = RESULT_SCHEMA + ", batch_id bigint"
 
 OPEN_ORDERS_BY_SEGMENT_STREAM_SQL = f"""
 SELECT {SQL_SEGMENT} AS segment,
@@ -36,41 +46,73 @@ GROUP BY 1
 """
 
 
-def open_order_totals_stream(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Streaming (or batch) plan: distinct open orders joined to the
-    conformed segment, counted and summed per segment."""
-    open_orders = (orders
-                   .where(is_open(F.col("o_orderstatus")) & F.col("o_custkey").isNotNull())
-                   .dropDuplicates())
-    joined = open_orders.join(customer_segments(customers, conformed=True), "o_custkey")
-    return joined.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        cent_total(F.col("o_totalprice")).alias("total_cents"))
+def new_open_orders(orders: DataFrame) -> DataFrame:
+    """Open orders naming a customer, each distinct row once.  On a stream
+    this is the stateful dedupe; each micro-batch holds only new orders."""
+    return (orders
+            .where(is_open(F.col("o_orderstatus")) & F.col("o_custkey").isNotNull())
+            .dropDuplicates())
+
+
+def segment_totals_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Counts and cents per conformed segment of distinct open ``orders``;
+    orders fold per customer before meeting the customer table."""
+    per_customer = order_totals(orders, ["o_custkey"])
+    joined = per_customer.join(customer_segments(customers, conformed=True), "o_custkey")
+    return fold_totals(joined, ["segment"])
+
+
+def _versions(spark: SparkSession, totals_path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_VERSIONED_SCHEMA).parquet(totals_path)
+    except AnalysisException:
+        return None
+
+
+def read_stream_result(spark: SparkSession, totals_path: str,
+                       before_batch: int | None = None) -> DataFrame:
+    """The newest totals version (older than ``before_batch`` when given);
+    empty before the stream's first batch."""
+    versions = _versions(spark, totals_path)
+    if versions is None:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    if before_batch is not None:
+        versions = versions.where(F.col("batch_id") < before_batch)
+    newest = versions.select(F.max("batch_id")).scalar()
+    return versions.where(F.col("batch_id") == newest).drop("batch_id")
+
+
+def fold_batch_into_totals(spark: SparkSession, batch: DataFrame, batch_id: int,
+                           customers: DataFrame, totals_path: str) -> None:
+    """Add one micro-batch of new distinct open orders to the totals and
+    store the sums as version ``batch_id`` (rewritten whole on a replay)."""
+    previous = read_stream_result(spark, totals_path, before_batch=batch_id)
+    combined = fold_totals(previous.unionByName(segment_totals_of(batch, customers)), ["segment"])
+    combined.coalesce(1).write.mode("overwrite").parquet(f"{totals_path}/batch_id={batch_id}")
 
 
 def start_open_order_stream(spark: SparkSession, orders_source: str, customers: DataFrame,
-                            result_path: str, checkpoint_path: str,
+                            totals_path: str, checkpoint_path: str,
                             available_now: bool = True,
                             max_files_per_trigger: int | None = None,
                             processing_time: str | None = None) -> StreamingQuery:
     """Start the stream over ``orders_source`` (a Parquet file or a folder
-    that new files land in) and write the running totals to
-    ``result_path``.  Restarting with the same ``checkpoint_path`` carries
-    on where the previous run stopped.
+    that new files land in), keeping versioned totals at ``totals_path``.
+    Restarting with the same ``checkpoint_path`` carries on where the
+    previous run stopped.
 
     ``available_now`` processes what has arrived and stops; otherwise the
     query keeps running, triggering every ``processing_time``.
     """
     orders = read_parquet_stream(spark, orders_source, RAW_ORDERS, max_files_per_trigger)
-    totals = open_order_totals_stream(orders, customers)
 
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*RESULT_COLUMNS).coalesce(1).write.mode("overwrite").parquet(result_path)
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        fold_batch_into_totals(spark, batch, batch_id, customers, totals_path)
 
-    writer = (totals.writeStream
-              .outputMode("complete")
+    writer = (new_open_orders(orders).writeStream
+              .outputMode("append")
               .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(write_snapshot))
+              .foreachBatch(fold))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -80,21 +122,11 @@ def start_open_order_stream(spark: SparkSession, orders_source: str, customers:
 
 def open_orders_by_segment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the stream once over the order feed in ``tables_dir`` (fresh
-    progress and result folders below the checkpoint root), then return the
-    result table it wrote."""
+    progress and totals folders below the checkpoint root), then return the
+    totals it wrote."""
     run = scratch_path(spark, "open_orders_by_segment_stream")
     customers = read_table(spark, tables_dir, "raw_customers")
     query = start_open_order_stream(spark, table_path(tables_dir, "raw_orders"), customers,
-                                    f"{run}/result", f"{run}/progress")
+                                    f"{run}/totals", f"{run}/progress")
     query.awaitTermination()
-    return read_stream_result(spark, f"{run}/result")
-
-
-def read_stream_result(spark: SparkSession, result_path: str) -> DataFrame:
-    """The latest totals the stream wrote; empty before its first batch."""
-    schema = "segment string, n_orders bigint, total_cents bigint"
-    try:
-        return spark.read.schema(schema).parquet(result_path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
+    return read_stream_result(spark, f"{run}/totals")
