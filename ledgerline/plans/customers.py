@@ -1,6 +1,7 @@
 """Customer-level jobs: the conformed customer dimension, per-customer order
-summaries and running totals, customers without orders and the customers
-holding the largest shares of the order feed."""
+summaries, running totals and order gaps, customers without orders, the
+customers holding the largest shares of the order feed, first-order cohorts
+and value deciles."""
 
 from __future__ import annotations
 

@@ -1,5 +1,7 @@
-"""Feed cleaning and quality jobs: copy removal, rule checks (quarantine),
-repeated keys, late rows, orphan orders and column profiles."""
+"""Feed cleaning and quality jobs over the raw order feed: copy removal,
+rule checks (quarantine and accepted orders), repeated keys and the columns
+their versions differ in, late rows and their share per month, orphan
+orders, daily volume and copy rate, and column profiles of the raw tables."""
 
 from __future__ import annotations
 

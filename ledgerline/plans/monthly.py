@@ -1,4 +1,5 @@
-"""Calendar-month reports over the order feed."""
+"""Calendar-month reports over the order feed: orders by status, active
+customers (estimated) and the open and finished value trend per segment."""
 
 from __future__ import annotations
 
