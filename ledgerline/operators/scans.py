@@ -99,21 +99,25 @@ def max_over_smaller_keys(df: DataFrame, key: str, value: str, out_col: str,
             .drop(_PART, "_local", "_carry"))
 
 
-def running_count_and_sum(df: DataFrame, group_cols: list[str],
-                          order_cols: list[str], value: str,
-                          count_col: str, sum_col: str,
-                          ranges: int | None = None) -> DataFrame:
-    """Per group, in ``order_cols`` order, the running row count and the
-    running sum of ``value``; rows tied on every order column form one step
-    and share the totals (SQL RANGE-frame semantics).  ``sum_col`` is null
-    until the first non-null value.  Group columns must be non-null.
+def _split_hot_groups(df: DataFrame, group_cols: list[str],
+                      hot_groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of the hot groups and all other rows.  ``hot_groups`` comes from
+    ``hot_keys`` and so has a size bound; it is broadcast."""
+    hot = F.broadcast(hot_groups.select(*group_cols))
+    return (df.join(hot, group_cols, "left_semi").select(*df.columns),
+            df.join(hot, group_cols, "left_anti").select(*df.columns))
+
+
+def _plain_running(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str,
+                   count_col: str, sum_col: str) -> DataFrame:
+    within = (Window.partitionBy(*group_cols)
+              .orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]))
+    return df.select(*df.columns, F.count(F.lit(1)).over(within).alias(count_col),
+                     F.sum(value).over(within).alias(sum_col))
 
-    ``order_cols`` are names sorted ascending with nulls first.  A group that
-    holds a large share of all rows is spread over several ranges; each range
-    adds the totals of the same group in all earlier ranges, read from a
-    per-(range, group) summary whose window holds at most one row per range
-    for any group.
-    """
+
+def _ranged_running(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str,
+                    count_col: str, sum_col: str, ranges: int | None) -> DataFrame:
     pinned = split_into_ranges(df, list(group_cols) + list(order_cols), ranges)
     per_range = pinned.groupBy(_PART, *group_cols).agg(
         F.count(F.lit(1)).alias("_range_n"), F.sum(value).alias("_range_s"))
@@ -131,24 +135,45 @@ def running_count_and_sum(df: DataFrame, group_cols: list[str],
     running_sum = (F.when(F.col("_carry_s").isNull(), F.col("_local_s"))
                    .when(F.col("_local_s").isNull(), F.col("_carry_s"))
                    .otherwise(F.col("_carry_s") + F.col("_local_s")))
-    return (joined
-            .withColumn(count_col, (F.col("_local_n") + F.coalesce("_carry_n", F.lit(0))).cast("bigint"))
-            .withColumn(sum_col, running_sum)
-            .drop(_PART, "_range_n", "_range_s", "_carry_n", "_carry_s", "_local_n", "_local_s"))
+    return joined.select(
+        *df.columns,
+        (F.col("_local_n") + F.coalesce("_carry_n", F.lit(0))).cast("bigint").alias(count_col),
+        running_sum.alias(sum_col))
 
 
-def previous_in_group(df: DataFrame, group_cols: list[str], order_col: str, out_col: str,
-                      ranges: int | None = None) -> DataFrame:
-    """Add ``out_col``: the ``order_col`` value of the row just before each
-    row within its group, in ascending order (a LAG over the group; null for
-    the group's first row).  Group columns and ``order_col`` must be non-null.
+def running_count_and_sum(df: DataFrame, group_cols: list[str],
+                          order_cols: list[str], value: str,
+                          count_col: str, sum_col: str,
+                          ranges: int | None = None,
+                          hot_groups: DataFrame | None = None) -> DataFrame:
+    """Per group, in ``order_cols`` order, the running row count and the
+    running sum of ``value``; rows tied on every order column form one step
+    and share the totals (SQL RANGE-frame semantics).  ``sum_col`` is null
+    until the first non-null value.  Group columns must be non-null.
 
-    The group-then-order rows are cut into checkpointed ranges as in
-    ``running_count_and_sum``.  Within a range the previous value is a plain
-    LAG; a range's first row of a group takes the greatest value the group
-    reached in the ranges before it, read from one summary row per (range,
-    group), so a group spread over many ranges is never gathered.
+    ``order_cols`` are names sorted ascending with nulls first.  A group that
+    holds a large share of all rows is spread over several ranges; each range
+    adds the totals of the same group in all earlier ranges, read from a
+    per-(range, group) summary whose window holds at most one row per range
+    for any group.
+
+    With ``hot_groups`` (a ``hot_keys`` result with the group columns) only
+    the rows of those groups take the range split; every other group holds
+    too few rows to matter and takes a plain window partitioned by group.
+    Without hot groups nothing is split or checkpointed.
     """
+    if hot_groups is None:
+        return _ranged_running(df, group_cols, order_cols, value, count_col, sum_col, ranges)
+    if hot_groups.isEmpty():
+        return _plain_running(df, group_cols, order_cols, value, count_col, sum_col)
+    hot_rows, cold_rows = _split_hot_groups(df, group_cols, hot_groups)
+    return (_ranged_running(hot_rows, group_cols, order_cols, value, count_col, sum_col, ranges)
+            .unionByName(_plain_running(cold_rows, group_cols, order_cols, value,
+                                        count_col, sum_col)))
+
+
+def _ranged_previous(df: DataFrame, group_cols: list[str], order_col: str, out_col: str,
+                     ranges: int | None) -> DataFrame:
     pinned = split_into_ranges(df, list(group_cols) + [order_col], ranges)
     per_range = pinned.groupBy(_PART, *group_cols).agg(F.max(order_col).alias("_range_last"))
     earlier = (Window.partitionBy(*group_cols).orderBy(_PART)
@@ -158,5 +183,28 @@ def previous_in_group(df: DataFrame, group_cols: list[str], order_col: str, out_
     within = Window.partitionBy(_PART, *group_cols).orderBy(order_col)
     local = pinned.withColumn("_local", F.lag(order_col).over(within))
     return (local.join(carry, [_PART, *group_cols])
-            .withColumn(out_col, F.coalesce("_local", "_carry"))
-            .drop(_PART, "_local", "_carry"))
+            .select(*df.columns, F.coalesce("_local", "_carry").alias(out_col)))
+
+
+def previous_in_group(df: DataFrame, group_cols: list[str], order_col: str, out_col: str,
+                      ranges: int | None = None,
+                      hot_groups: DataFrame | None = None) -> DataFrame:
+    """Add ``out_col``: the ``order_col`` value of the row just before each
+    row within its group, in ascending order (a LAG over the group; null for
+    the group's first row).  Group columns and ``order_col`` must be non-null.
+
+    The group-then-order rows are cut into checkpointed ranges as in
+    ``running_count_and_sum``.  Within a range the previous value is a plain
+    LAG; a range's first row of a group takes the greatest value the group
+    reached in the ranges before it, read from one summary row per (range,
+    group), so a group spread over many ranges is never gathered.  With
+    ``hot_groups`` only those groups are split, the rest take a plain LAG.
+    """
+    if hot_groups is None:
+        return _ranged_previous(df, group_cols, order_col, out_col, ranges)
+    plain = Window.partitionBy(*group_cols).orderBy(order_col)
+    if hot_groups.isEmpty():
+        return df.withColumn(out_col, F.lag(order_col).over(plain))
+    hot_rows, cold_rows = _split_hot_groups(df, group_cols, hot_groups)
+    return (_ranged_previous(hot_rows, group_cols, order_col, out_col, ranges)
+            .unionByName(cold_rows.withColumn(out_col, F.lag(order_col).over(plain))))

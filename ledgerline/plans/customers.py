@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import (cent_total, cents, conform_segment, is_open, month_start,
                          trim_edges, whole_days_between)
-from ..operators import previous_in_group, running_count_and_sum, top_n
+from ..operators import default_ranges, hot_keys, previous_in_group, running_count_and_sum, top_n
 from ..session import scratch_path
 from ..sources import read_table, write_and_reload, write_table
 from .common import (SQL_CENT_TOTAL, SQL_CENTS, SQL_SEGMENT, SQL_TRIMMED_NAME,
@@ -107,14 +107,17 @@ WINDOW w AS (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey, c NULLS FI
 def running_customer_totals(raw_orders: DataFrame, ranges: int | None = None) -> DataFrame:
     """For each customer's distinct orders by date, then key, then cents
     (nulls first): the running order count and cent total, ties sharing a
-    step.  Runs on contiguous ranges of the ordered orders, so a customer
-    holding a large share of the feed is scanned by many tasks."""
+    step.  Customers holding at least 1/``ranges`` of the feed (counted on
+    the raw key column) are scanned over contiguous ranges of their ordered
+    orders, by many tasks; the others take a plain window per customer."""
+    ranges = ranges or default_ranges(raw_orders.sparkSession)
     orders = (distinct_orders(raw_orders)
               .where(F.col("o_custkey").isNotNull())
               .select("o_custkey", "o_orderkey", "o_orderdate",
                       cents(F.col("o_totalprice")).alias("_cents")))
     scanned = running_count_and_sum(orders, ["o_custkey"], ["o_orderdate", "o_orderkey", "_cents"],
-                                     "_cents", "seq", "running_cents", ranges)
+                                    "_cents", "seq", "running_cents", ranges,
+                                    hot_groups=hot_keys(raw_orders, "o_custkey", limit=ranges))
     return scanned.select("o_custkey", "o_orderkey", "o_orderdate", "seq", "running_cents")
 
 
@@ -193,14 +196,17 @@ def find_customer_order_gaps(raw_orders: DataFrame, ranges: int | None = None) -
     all fall on one day), to flag dormant accounts.
 
     Orders fold to distinct (customer, date) pairs with their counts; the
-    previous date per customer comes from a range-split scan, so the hot
-    customer's dates are spread over many tasks.
+    previous date per customer comes from a range-split scan for customers
+    holding at least 1/``ranges`` of the feed, so their dates are spread over
+    many tasks, and from a plain LAG for all others.
     """
+    ranges = ranges or default_ranges(raw_orders.sparkSession)
     per_day = (distinct_orders(raw_orders)
                .where(F.col("o_custkey").isNotNull())
                .groupBy("o_custkey", "o_orderdate")
                .agg(F.count(F.lit(1)).alias("_orders")))
-    with_previous = previous_in_group(per_day, ["o_custkey"], "o_orderdate", "_previous", ranges)
+    with_previous = previous_in_group(per_day, ["o_custkey"], "o_orderdate", "_previous", ranges,
+                                      hot_groups=hot_keys(raw_orders, "o_custkey", limit=ranges))
     gap = whole_days_between(F.col("_previous"), F.col("o_orderdate"))
     # Orders sharing a day are consecutive with no gap between them.
     day_gap = F.when(F.col("_orders") > 1, F.greatest(gap, F.lit(0))).otherwise(gap)
