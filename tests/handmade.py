@@ -85,3 +85,33 @@ def write_tables(spark, folder: str, empty: bool = False) -> str:
         df = spark.createDataFrame([] if empty else rows, schema)
         df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder
+
+
+def write_clean_tables(spark, folder: str, empty: bool = False) -> str:
+    """Small ``orders`` and ``customer`` tables in the clean tables' layout,
+    with a null price, orders without a (known) customer, status variants
+    and a null segment.  Made up for the tests."""
+    from ledgerline.sources import CUSTOMER, ORDERS
+
+    orders = [
+        (1, 1, "O", 10.0, day(2020, 1, 1), "1-URGENT"),
+        (2, 1, "O", None, day(2020, 1, 2), "1-URGENT"),
+        (3, 2, "O", 0.125, day(2020, 1, 3), "2-HIGH"),
+        (4, None, "O", 4.0, day(2020, 1, 4), "2-HIGH"),
+        (5, 99, "O", 5.0, day(2020, 1, 5), "2-HIGH"),
+        (6, 2, "o", 6.0, day(2020, 1, 6), "3-MEDIUM"),
+        (7, 2, "O ", 7.0, day(2020, 1, 7), "3-MEDIUM"),
+        (8, 3, None, 8.0, day(2020, 1, 8), "3-MEDIUM"),
+        (9, 3, "O", None, day(2020, 1, 9), "5-LOW"),
+        (10, 4, "F", 10.0, day(2020, 1, 10), "5-LOW"),
+    ]
+    customers = [
+        (1, "One", 1, 1.0, "BUILDING"),
+        (2, "Two", 2, 2.0, "building"),
+        (3, "Three", 3, 3.0, None),
+        (4, "Four", 4, 4.0, "MACHINERY"),
+    ]
+    for name, schema, rows in (("orders", ORDERS, orders), ("customer", CUSTOMER, customers)):
+        spark.createDataFrame([] if empty else rows, schema).coalesce(1).write.parquet(
+            f"{folder}/{name}.parquet")
+    return folder

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerline.plans import customers, feed_quality, monthly, open_orders
 
-from .handmade import write_tables
+from .handmade import write_clean_tables, write_tables
 from .duckdb_check import assert_matches_sql
 from .test_jobs_match_sql import JOBS
 
@@ -75,3 +75,15 @@ def test_month_rows_keep_copies(spark, handmade):
     rows = {r.month.isoformat(): (r.n_rows, r.customers)
             for r in monthly.monthly_active_customers_approx(spark, handmade).collect()}
     assert rows["2020-01-01"] == (5 + 1, 2)
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_open_orders_by_segment_handmade(spark, tmp_path, empty):
+    folder = write_clean_tables(spark, str(tmp_path / "clean"), empty=empty)
+    run, sql = JOBS["open_orders_by_segment"]
+    result = run(spark, folder)
+    assert_matches_sql(result, sql, folder)
+    if not empty:
+        rows = {r.segment: (r.n_orders, r.total_cents) for r in result.collect()}
+        # Null prices count as orders and add nothing; an all-null segment totals null.
+        assert rows == {"BUILDING": (2, 1000), "building": (1, 13), None: (1, None)}
