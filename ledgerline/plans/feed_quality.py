@@ -15,15 +15,17 @@ from ..operators import (copies_per_row, hot_keys, join_splitting_hot_keys, key_
 from ..session import scratch_path
 from ..sources import (RAW_CUSTOMERS, RAW_NATIONS, RAW_ORDERS, read_table,
                        write_and_reload, write_table)
-from .common import SQL_CENT_TOTAL, SQL_SEGMENT, distinct_orders
+from .common import SQL_CENT_TOTAL, SQL_SEGMENT, distinct_orders, mark_distinct
 
 DEDUPE_RAW_ORDERS_SQL = "SELECT DISTINCT * FROM raw_orders"
 
 
 def write_clean_orders(spark: SparkSession, tables_dir: str, out_path: str) -> str:
     """Job: read the raw order feed with its declared schema and write its
-    distinct rows as the cleaned order table."""
-    return write_table(distinct_orders(read_table(spark, tables_dir, "raw_orders")), out_path)
+    distinct rows as the cleaned order table, flagged as distinct so that
+    reports fed from it (see ``read_clean_orders``) skip their dedupe."""
+    clean = mark_distinct(distinct_orders(read_table(spark, tables_dir, "raw_orders")))
+    return write_table(clean, out_path)
 
 
 def dedupe_raw_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
