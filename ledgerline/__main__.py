@@ -23,7 +23,7 @@ from .plans.customers import write_conformed_customers
 from .plans.feed_quality import write_clean_orders, write_quarantine
 from .session import build_session
 from .sources import read_table, write_table
-from .streaming import start_open_order_stream
+from .streaming import segment_lookup, start_open_order_stream
 
 ROCKSDB_STATE_STORE = ("org.apache.spark.sql.execution.streaming.state."
                        "RocksDBStateStoreProvider")
@@ -80,11 +80,15 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "quarantine":
         write_quarantine(spark, args.tables, args.out)
     elif args.command == "stream":
-        query = start_open_order_stream(
-            spark, args.orders, read_table(spark, args.tables, "raw_customers"),
-            args.result, args.progress, available_now=not args.every,
-            max_files_per_trigger=args.max_files, processing_time=args.every)
-        query.awaitTermination()
+        segments = segment_lookup(read_table(spark, args.tables, "raw_customers"))
+        try:
+            query = start_open_order_stream(
+                spark, args.orders, segments, args.result, args.progress,
+                available_now=not args.every, max_files_per_trigger=args.max_files,
+                processing_time=args.every)
+            query.awaitTermination()
+        finally:
+            segments.unpersist()
     return 0
 
 

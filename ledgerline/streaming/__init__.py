@@ -2,7 +2,8 @@
 
 from .open_orders_stream import (fold_batch_into_totals, new_open_orders,
                                  open_orders_by_segment_stream, read_stream_result,
-                                 segment_totals_of, start_open_order_stream)
+                                 segment_lookup, segment_totals_of, start_open_order_stream)
 
 __all__ = ["fold_batch_into_totals", "new_open_orders", "open_orders_by_segment_stream",
-           "read_stream_result", "segment_totals_of", "start_open_order_stream"]
+           "read_stream_result", "segment_lookup", "segment_totals_of",
+           "start_open_order_stream"]

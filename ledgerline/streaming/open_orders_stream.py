@@ -9,8 +9,12 @@ before.  ``foreachBatch`` then folds those new orders per customer, looks up
 the customers' conformed segments and adds the per-segment counts and cents
 to the previous totals.  Inside ``foreachBatch`` the batch is an ordinary
 DataFrame, so adaptive execution sees its real size: a small batch of
-per-customer rows is broadcast against the customer table (scanned, never
-shuffled), a large one falls back to a shuffled join.
+per-customer rows is broadcast against the customer lookup (scanned, never
+shuffled), a large one falls back to a shuffled join.  The lookup (customer
+key and conformed segment) is built once when the stream starts and kept
+persisted in memory and on disk (recomputed from the customer table if an
+executor is lost), so batches neither re-read the customer files nor redo
+the conforming; restart the stream to pick up changed customers.
 
 The totals are a small table versioned by batch id
 (``<totals>/batch_id=N``).  A batch that is replayed after a failure reads
@@ -21,6 +25,7 @@ double counts orders.  Readers take the newest version.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,12 +59,17 @@ def new_open_orders(orders: DataFrame) -> DataFrame:
             .dropDuplicates())
 
 
-def segment_totals_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Counts and cents per conformed segment of distinct open ``orders``;
-    orders fold per customer before meeting the customer table."""
+def segment_lookup(customers: DataFrame) -> DataFrame:
+    """``o_custkey`` -> conformed ``segment``, persisted for reuse by every
+    micro-batch (memory first, spilling to disk)."""
+    return customer_segments(customers, conformed=True).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def segment_totals_of(orders: DataFrame, segments: DataFrame) -> DataFrame:
+    """Counts and cents per segment of distinct open ``orders``, given the
+    ``o_custkey`` -> ``segment`` lookup; orders fold per customer first."""
     per_customer = order_totals(orders, ["o_custkey"])
-    joined = per_customer.join(customer_segments(customers, conformed=True), "o_custkey")
-    return fold_totals(joined, ["segment"])
+    return fold_totals(per_customer.join(segments, "o_custkey"), ["segment"])
 
 
 def _versions(spark: SparkSession, totals_path: str) -> DataFrame | None:
@@ -83,23 +93,24 @@ def read_stream_result(spark: SparkSession, totals_path: str,
 
 
 def fold_batch_into_totals(spark: SparkSession, batch: DataFrame, batch_id: int,
-                           customers: DataFrame, totals_path: str) -> None:
+                           segments: DataFrame, totals_path: str) -> None:
     """Add one micro-batch of new distinct open orders to the totals and
     store the sums as version ``batch_id`` (rewritten whole on a replay)."""
     previous = read_stream_result(spark, totals_path, before_batch=batch_id)
-    combined = fold_totals(previous.unionByName(segment_totals_of(batch, customers)), ["segment"])
+    combined = fold_totals(previous.unionByName(segment_totals_of(batch, segments)), ["segment"])
     combined.coalesce(1).write.mode("overwrite").parquet(f"{totals_path}/batch_id={batch_id}")
 
 
-def start_open_order_stream(spark: SparkSession, orders_source: str, customers: DataFrame,
+def start_open_order_stream(spark: SparkSession, orders_source: str, segments: DataFrame,
                             totals_path: str, checkpoint_path: str,
                             available_now: bool = True,
                             max_files_per_trigger: int | None = None,
                             processing_time: str | None = None) -> StreamingQuery:
     """Start the stream over ``orders_source`` (a Parquet file or a folder
     that new files land in), keeping versioned totals at ``totals_path``.
-    Restarting with the same ``checkpoint_path`` carries on where the
-    previous run stopped.
+    ``segments`` is the customer lookup from ``segment_lookup``.  Restarting
+    with the same ``checkpoint_path`` carries on where the previous run
+    stopped.
 
     ``available_now`` processes what has arrived and stops; otherwise the
     query keeps running, triggering every ``processing_time``.
@@ -107,7 +118,7 @@ def start_open_order_stream(spark: SparkSession, orders_source: str, customers:
     orders = read_parquet_stream(spark, orders_source, RAW_ORDERS, max_files_per_trigger)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        fold_batch_into_totals(spark, batch, batch_id, customers, totals_path)
+        fold_batch_into_totals(spark, batch, batch_id, segments, totals_path)
 
     writer = (new_open_orders(orders).writeStream
               .outputMode("append")
@@ -125,8 +136,11 @@ def open_orders_by_segment_stream(spark: SparkSession, tables_dir: str) -> DataF
     progress and totals folders below the checkpoint root), then return the
     totals it wrote."""
     run = scratch_path(spark, "open_orders_by_segment_stream")
-    customers = read_table(spark, tables_dir, "raw_customers")
-    query = start_open_order_stream(spark, table_path(tables_dir, "raw_orders"), customers,
-                                    f"{run}/totals", f"{run}/progress")
-    query.awaitTermination()
+    segments = segment_lookup(read_table(spark, tables_dir, "raw_customers"))
+    try:
+        query = start_open_order_stream(spark, table_path(tables_dir, "raw_orders"), segments,
+                                        f"{run}/totals", f"{run}/progress")
+        query.awaitTermination()
+    finally:
+        segments.unpersist()
     return read_stream_result(spark, f"{run}/totals")

@@ -26,21 +26,22 @@ def test_restart_resumes_without_loss_or_double_count(spark, data_root, tmp_path
     raw = read_table(spark, tables, "raw_orders").withColumn("_slice", F.abs(F.xxhash64("o_orderkey")) % 3)
     feed = tmp_path / "feed"
     feed.mkdir()
-    customers = read_table(spark, tables, "raw_customers")
+    segments = stream.segment_lookup(read_table(spark, tables, "raw_customers"))
     result, progress = str(tmp_path / "result"), str(tmp_path / "progress")
 
     _land(spark, raw.where("_slice = 0").drop("_slice"), str(feed), "part-0")
-    stream.start_open_order_stream(spark, str(feed), customers, result, progress).awaitTermination()
+    stream.start_open_order_stream(spark, str(feed), segments, result, progress).awaitTermination()
     first = {r.segment: r.n_orders for r in stream.read_stream_result(spark, result).collect()}
 
     # Stopped; more files arrive, including copies of rows already counted.
     _land(spark, raw.where("_slice = 1").drop("_slice"), str(feed), "part-1")
     _land(spark, raw.where("_slice = 2").drop("_slice"), str(feed), "part-2")
     _land(spark, raw.where("_slice = 0").drop("_slice").limit(500), str(feed), "part-3-copies")
-    stream.start_open_order_stream(spark, str(feed), customers, result, progress).awaitTermination()
+    stream.start_open_order_stream(spark, str(feed), segments, result, progress).awaitTermination()
     # A restart with nothing new changes nothing.
-    stream.start_open_order_stream(spark, str(feed), customers, result, progress).awaitTermination()
+    stream.start_open_order_stream(spark, str(feed), segments, result, progress).awaitTermination()
 
+    segments.unpersist()
     final = stream.read_stream_result(spark, result)
     assert sum(first.values()) < sum(r.n_orders for r in final.collect())
     assert_matches_sql(final, stream.OPEN_ORDERS_BY_SEGMENT_STREAM_SQL, tables)
@@ -54,9 +55,11 @@ def test_stream_reads_one_file_per_trigger(spark, data_root, tmp_path):
     for i, part in enumerate(raw.randomSplit([1.0, 1.0, 1.0], seed=1)):
         _land(spark, part, str(feed), f"part-{i}")
     result, progress = str(tmp_path / "result"), str(tmp_path / "progress")
-    query = stream.start_open_order_stream(spark, str(feed), read_table(spark, tables, "raw_customers"),
+    segments = stream.segment_lookup(read_table(spark, tables, "raw_customers"))
+    query = stream.start_open_order_stream(spark, str(feed), segments,
                                            result, progress, max_files_per_trigger=1)
     query.awaitTermination()
+    segments.unpersist()
     assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 3
     assert_matches_sql(stream.read_stream_result(spark, result),
                        stream.OPEN_ORDERS_BY_SEGMENT_STREAM_SQL, tables)
