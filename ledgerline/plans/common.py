@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import cent_total, conform_segment, is_open
@@ -46,7 +46,7 @@ def distinct_orders(raw_orders: DataFrame) -> DataFrame:
     return distinct_rows(raw_orders)
 
 
-def read_clean_orders(spark, path: str) -> DataFrame:
+def read_clean_orders(spark: SparkSession, path: str) -> DataFrame:
     """Read a cleaned order table written by ``write_clean_orders``, with the
     declared order schema and the distinct-rows flag."""
     return mark_distinct(spark.read.schema(RAW_ORDERS).parquet(path))
