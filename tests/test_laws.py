@@ -93,3 +93,44 @@ def test_reports_on_the_cleaned_table_skip_the_dedupe(spark, data_root, tmp_path
     custs = read_table(spark, folder, "raw_customers")
     assert _rows(open_orders.count_open_feed_orders_by_segment(clean, custs)) == \
         _rows(open_orders.count_open_feed_orders_by_segment(raw, custs))
+
+
+def test_orphan_kinds_add_up_to_distinct_orders(spark, data_root):
+    folder = table_set(data_root, "odd")
+    kinds = feed_quality.orphan_order_counts(spark, folder).collect()
+    assert sum(r.n_orders for r in kinds) == distinct_rows(read_table(spark, folder, "raw_orders")).count()
+    assert {r.kind for r in kinds} <= {"null_customer", "unknown_customer", "known_customer"}
+    assert all(r.n_custkeys == 0 for r in kinds if r.kind == "null_customer")
+
+
+def test_segment_profile_adds_up_to_customers(spark, data_root):
+    folder = table_set(data_root, "odd")
+    rows = feed_quality.segment_value_profile(spark, folder).collect()
+    assert sum(r.n_customers for r in rows) == read_table(spark, folder, "raw_customers").count()
+    assert all((r.is_variant is None) == (r.raw_segment is None) for r in rows)
+
+
+def test_repeated_key_counts_are_consistent(spark, data_root):
+    rows = feed_quality.repeated_order_keys(spark, table_set(data_root, "odd")).collect()
+    assert rows
+    assert all(r.n_rows >= 2 and r.n_rows >= r.n_versions >= 1 for r in rows)
+
+
+def test_rollup_levels_add_up(spark, data_root):
+    rows = open_orders.segment_priority_rollup(spark, table_set(data_root, "odd")).collect()
+    total = [r for r in rows if r.level == "total"]
+    segments = [r for r in rows if r.level == "segment"]
+    details = [r for r in rows if r.level == "detail"]
+    assert len(total) == 1
+    assert total[0].n_orders == sum(r.n_orders for r in segments)
+    for seg in segments:
+        assert seg.n_orders == sum(r.n_orders for r in details if r.segment == seg.segment)
+        assert seg.total_cents == sum(r.total_cents or 0 for r in details if r.segment == seg.segment)
+
+
+def test_customers_without_orders_ignore_order_copies(spark, data_root):
+    folder = table_set(data_root, "odd")
+    raw = read_table(spark, folder, "raw_orders")
+    custs = read_table(spark, folder, "raw_customers")
+    assert _rows(customers.find_customers_without_orders(raw, custs)) == \
+        _rows(customers.find_customers_without_orders(raw.unionByName(raw.limit(700)), custs))
