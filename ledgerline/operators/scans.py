@@ -78,12 +78,13 @@ def max_over_smaller_keys(df: DataFrame, key: str, value: str, out_col: str,
 
     Rows are cut into contiguous key ranges by quantile boundaries of the
     key, read from ``key_source`` (any table holding the key column, such as
-    the raw table the rows derive from: one cheap scan) or else from ``df``.  Within a range a window with a RANGE frame ending one
-    key below the current one gives the local maximum; the maximum of all
-    earlier ranges comes from one row per range, which is broadcast (its
-    size is the number of ranges, not the data).  The range of a row is a
-    pure function of its key, so recomputing any part of the plan after a
-    lost executor gives the same ranges.
+    the raw table the rows derive from: one cheap scan) or else from
+    ``df``.  Within a range a window with a RANGE frame ending one key below
+    the current one gives the local maximum; the maximum of all earlier
+    ranges comes from one row per range, which is broadcast (its size is the
+    number of ranges, not the data).  The range of a row is a pure function
+    of its key, so recomputing any part of the plan after a lost executor
+    gives the same ranges.
     """
     splits = key_range_splits(key_source if key_source is not None else df, key, ranges)
     sliced = bucket_by_splits(df, key, splits, _PART)
