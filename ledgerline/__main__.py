@@ -5,6 +5,7 @@
     python -m ledgerline clean-orders --tables DIR --out PATH
     python -m ledgerline conform-customers --tables DIR --out PATH
     python -m ledgerline quarantine --tables DIR --out DIR
+    python -m ledgerline reports --tables DIR --out DIR [--only NAME ...]
     python -m ledgerline stream --orders PATH --tables DIR --result PATH --progress PATH
                                 [--every "30 seconds"] [--max-files N]
 
@@ -21,6 +22,7 @@ import sys
 from .jobs import JOBS
 from .plans.customers import write_conformed_customers
 from .plans.feed_quality import write_clean_orders, write_quarantine
+from .reports import REPORTS, write_all_reports
 from .session import build_session
 from .sources import read_table, write_table
 from .streaming import segment_lookup, start_open_order_stream
@@ -44,6 +46,10 @@ def _parser() -> argparse.ArgumentParser:
         job = sub.add_parser(name)
         job.add_argument("--tables", required=True)
         job.add_argument("--out", required=True)
+    reports = sub.add_parser("reports", help="dedupe once, then write every report")
+    reports.add_argument("--tables", required=True)
+    reports.add_argument("--out", required=True)
+    reports.add_argument("--only", nargs="+", choices=sorted(REPORTS))
     stream = sub.add_parser("stream", help="keep open-order totals per segment up to date")
     stream.add_argument("--orders", required=True, help="order file or folder files land in")
     stream.add_argument("--tables", required=True, help="folder holding raw_customers.parquet")
@@ -79,6 +85,9 @@ def main(argv: list[str] | None = None) -> int:
         write_conformed_customers(spark, args.tables, args.out)
     elif args.command == "quarantine":
         write_quarantine(spark, args.tables, args.out)
+    elif args.command == "reports":
+        for name, path in write_all_reports(spark, args.tables, args.out, args.only).items():
+            print(f"{name}: {path}")
     elif args.command == "stream":
         segments = segment_lookup(read_table(spark, args.tables, "raw_customers"))
         try:

@@ -27,3 +27,11 @@ def test_cleaning_commands_store_tables(spark, data_root, tmp_path):
     assert main(["quarantine", "--tables", tables, "--out", str(tmp_path / "q")]) == 0
     assert spark.read.parquet(str(tmp_path / "orders")).count() > 0
     assert spark.read.parquet(str(tmp_path / "q" / "accepted")).count() > 0
+
+
+def test_reports_command_writes_chosen_reports(spark, data_root, tmp_path):
+    out = tmp_path / "reports"
+    assert main(["reports", "--tables", table_set(data_root, "sf0.001"), "--out", str(out),
+                 "--only", "monthly_orders_by_status", "clerk_open_backlog"]) == 0
+    assert sorted(p.name for p in out.iterdir()) == ["clean_orders", "clerk_open_backlog",
+                                                     "monthly_orders_by_status"]
