@@ -66,12 +66,14 @@ def bucket_by_splits(df: DataFrame, key: str, splits: list[float], out_col: str)
     if len(splits) < 3:
         return df.withColumn(out_col, F.lit(0))
     with_double = df.withColumn("_key_double", F.col(key).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_key_double", outputCol=out_col).transform(with_double)
+    bucketizer = Bucketizer(splits=splits, inputCol="_key_double", outputCol=out_col)
+    bucketed = bucketizer.transform(with_double)
     return bucketed.withColumn(out_col, F.col(out_col).cast("int")).drop("_key_double")
 
 
 def max_over_smaller_keys(df: DataFrame, key: str, value: str, out_col: str,
-                          ranges: int | None = None, key_source: DataFrame | None = None) -> DataFrame:
+                          ranges: int | None = None,
+                          key_source: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the greatest ``value`` among rows whose ``key`` is
     strictly smaller (null when there is none).  ``key`` must be a non-null
     integral column.

@@ -76,7 +76,8 @@ def summarize_customer_orders(raw_orders: DataFrame, raw_customers: DataFrame) -
                          F.min("o_orderdate").alias("first_order"),
                          F.max("o_orderdate").alias("last_order")))
     customers = raw_customers.select("c_custkey")
-    joined = customers.join(per_customer, customers["c_custkey"] == per_customer["o_custkey"], "left")
+    joined = customers.join(per_customer,
+                            customers["c_custkey"] == per_customer["o_custkey"], "left")
     return joined.select(
         "c_custkey",
         F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
@@ -139,7 +140,8 @@ def find_customers_without_orders(raw_orders: DataFrame, raw_customers: DataFram
     The order side shrinks to its distinct customer keys (partial aggregate,
     so the hot customer is one row per task) before the anti join."""
     ordering = (raw_orders.select("o_custkey").where(F.col("o_custkey").isNotNull()).distinct())
-    lonely = raw_customers.join(ordering, raw_customers["c_custkey"] == ordering["o_custkey"], "left_anti")
+    lonely = raw_customers.join(ordering, raw_customers["c_custkey"] == ordering["o_custkey"],
+                                "left_anti")
     return lonely.select("c_custkey",
                          trim_edges(F.col("c_name")).alias("c_name"),
                          conform_segment(F.col("c_mktsegment")).alias("segment"))

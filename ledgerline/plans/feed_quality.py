@@ -284,8 +284,8 @@ def daily_feed_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _differs_sql(col: str) -> str:
-    return (f"CASE WHEN count(DISTINCT {col}) > 1 OR (count({col}) > 0 AND count({col}) < count(*)) "
-            f"THEN '{col}' END")
+    return (f"CASE WHEN count(DISTINCT {col}) > 1 "
+            f"OR (count({col}) > 0 AND count({col}) < count(*)) THEN '{col}' END")
 
 
 _VERSIONED_COLUMNS = [c for c in RAW_ORDERS.fieldNames() if c != "o_orderkey"]
@@ -293,7 +293,8 @@ _VERSIONED_COLUMNS = [c for c in RAW_ORDERS.fieldNames() if c != "o_orderkey"]
 ORDER_VERSION_DIFF_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM raw_orders)
 SELECT o_orderkey, count(*) AS n_versions,
-       list_filter([{", ".join(_differs_sql(c) for c in _VERSIONED_COLUMNS)}], lambda x: x IS NOT NULL)
+       list_filter([{", ".join(_differs_sql(c) for c in _VERSIONED_COLUMNS)}],
+                   lambda x: x IS NOT NULL)
          AS differing_columns
 FROM d GROUP BY o_orderkey HAVING count(*) >= 2
 """
@@ -317,7 +318,8 @@ def diff_order_versions(raw_orders: DataFrame) -> DataFrame:
                       F.lit(c)) for c in _VERSIONED_COLUMNS]
     return (per_key.where(F.col("n_versions") >= 2)
             .select("o_orderkey", "n_versions",
-                    F.filter(F.array(*differs), lambda x: x.isNotNull()).alias("differing_columns")))
+                    F.filter(F.array(*differs), lambda x: x.isNotNull())
+                    .alias("differing_columns")))
 
 
 def order_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,6 +327,8 @@ def order_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diff_order_versions(read_table(spark, tables_dir, "raw_orders"))
 
 
+_IS_LATE_SQL = f"d.o_orderdate < p.prior_max - INTERVAL {LATE_AFTER_DAYS} DAY"
+
 LATE_ROW_SHARE_BY_MONTH_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM raw_orders),
 k AS (SELECT o_orderkey, max(o_orderdate) AS kmax FROM raw_orders GROUP BY o_orderkey),
@@ -334,9 +338,8 @@ p AS (SELECT o_orderkey,
       FROM k)
 SELECT CAST(date_trunc('month', d.o_orderdate) AS DATE) AS month,
        count(*) AS n_orders,
-       count(*) FILTER (WHERE d.o_orderdate < p.prior_max - INTERVAL {LATE_AFTER_DAYS} DAY) AS n_late,
-       count(*) FILTER (WHERE d.o_orderdate < p.prior_max - INTERVAL {LATE_AFTER_DAYS} DAY)
-         / count(*) AS late_share
+       count(*) FILTER (WHERE {_IS_LATE_SQL}) AS n_late,
+       count(*) FILTER (WHERE {_IS_LATE_SQL}) / count(*) AS late_share
 FROM d JOIN p USING (o_orderkey)
 GROUP BY 1
 """

@@ -80,7 +80,8 @@ def trend_segment_month_value(raw_orders: DataFrame, raw_customers: DataFrame) -
     orders = distinct_orders(raw_orders.where(
         F.col("o_orderstatus").isin("O", "F") & F.col("o_custkey").isNotNull()))
     price_cents = cents(F.col("o_totalprice"))
-    per_customer = orders.groupBy("o_custkey", month_start(F.col("o_orderdate")).alias("month")).agg(
+    month = month_start(F.col("o_orderdate")).alias("month")
+    per_customer = orders.groupBy("o_custkey", month).agg(
         F.sum(F.when(F.col("o_orderstatus") == "O", price_cents)).alias("open_cents"),
         F.sum(F.when(F.col("o_orderstatus") == "F", price_cents)).alias("finished_cents"))
     joined = per_customer.join(customer_segments(raw_customers, conformed=True), "o_custkey")

@@ -101,7 +101,8 @@ def count_open_orders_by_nation(raw_orders: DataFrame, raw_customers: DataFrame,
     nation_of = raw_customers.select(F.col("c_custkey").alias("o_custkey"), "c_nationkey")
     per_nationkey = fold_totals(per_customer.join(nation_of, "o_custkey"), ["c_nationkey"])
     nations = raw_nations.select("n_nationkey", "n_name")
-    named = per_nationkey.join(nations, per_nationkey["c_nationkey"] == nations["n_nationkey"], "left")
+    named = per_nationkey.join(nations,
+                               per_nationkey["c_nationkey"] == nations["n_nationkey"], "left")
     return fold_totals(named, ["n_nationkey", "n_name"])
 
 
@@ -312,7 +313,8 @@ def mix_clerk_statuses(raw_orders: DataFrame) -> DataFrame:
     """
     status = F.col("o_orderstatus")
     known = [code for code, _ in STATUS_COLUMNS]
-    counts = [F.count(F.when(status == code, F.lit(1))).alias(name) for code, name in STATUS_COLUMNS]
+    counts = [F.count(F.when(status == code, F.lit(1))).alias(name)
+              for code, name in STATUS_COLUMNS]
     other = F.count(F.when(status.isNull() | ~status.isin(*known), F.lit(1))).alias("n_other")
     mixed = distinct_orders(raw_orders).groupBy("o_clerk").agg(
         F.count(F.lit(1)).alias("n_orders"), *counts, other)
