@@ -237,12 +237,11 @@ AGE_BANDS = (("0-30", 0, 30), ("31-90", 31, 90), ("91-365", 91, 365), ("over 365
 
 OPEN_ORDER_AGING_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM raw_orders),
-latest AS (SELECT max(o_orderdate) AS latest FROM raw_orders),
 j AS (
   SELECT {SQL_SEGMENT} AS segment,
-         date_diff('day', o.o_orderdate, latest.latest) AS age,
+         date_diff('day', o.o_orderdate, (SELECT max(o_orderdate) FROM raw_orders)) AS age,
          o.o_orderdate, o.o_totalprice
-  FROM d o JOIN raw_customers c ON c.c_custkey = o.o_custkey CROSS JOIN latest
+  FROM d o JOIN raw_customers c ON c.c_custkey = o.o_custkey
   WHERE o.o_orderstatus = 'O')
 SELECT segment,
        CASE WHEN age <= 30 THEN '0-30' WHEN age <= 90 THEN '31-90'
