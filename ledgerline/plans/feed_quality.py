@@ -293,8 +293,7 @@ _VERSIONED_COLUMNS = [c for c in RAW_ORDERS.fieldNames() if c != "o_orderkey"]
 ORDER_VERSION_DIFF_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM raw_orders)
 SELECT o_orderkey, count(*) AS n_versions,
-       list_filter([{", ".join(_differs_sql(c) for c in _VERSIONED_COLUMNS)}],
-                   lambda x: x IS NOT NULL)
+       concat_ws(',', {", ".join(_differs_sql(c) for c in _VERSIONED_COLUMNS)})
          AS differing_columns
 FROM d GROUP BY o_orderkey HAVING count(*) >= 2
 """
@@ -302,7 +301,7 @@ FROM d GROUP BY o_orderkey HAVING count(*) >= 2
 
 def diff_order_versions(raw_orders: DataFrame) -> DataFrame:
     """For order keys delivered in two or more distinct versions: how many,
-    and which columns differ between them (in table order).
+    and which columns differ between them (comma-separated, in table order).
 
     A column differs when its versions hold two different values or a value
     and a null.  Only min, max and counts per key are kept (partial
@@ -318,8 +317,7 @@ def diff_order_versions(raw_orders: DataFrame) -> DataFrame:
                       F.lit(c)) for c in _VERSIONED_COLUMNS]
     return (per_key.where(F.col("n_versions") >= 2)
             .select("o_orderkey", "n_versions",
-                    F.filter(F.array(*differs), lambda x: x.isNotNull())
-                    .alias("differing_columns")))
+                    F.concat_ws(",", *differs).alias("differing_columns")))
 
 
 def order_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
