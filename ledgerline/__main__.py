@@ -8,6 +8,8 @@
     python -m ledgerline reports --tables DIR --out DIR [--only NAME ...]
     python -m ledgerline stream --orders PATH --tables DIR --result PATH --progress PATH
                                 [--every "30 seconds"] [--max-files N]
+    python -m ledgerline quarantine-stream --orders PATH --tables DIR --out DIR
+                                           --progress PATH [--every ...] [--max-files N]
 
 Session settings come from spark-submit / spark-defaults as usual; add
 ``--conf key=value`` to set more.  Jobs that checkpoint or stream need
@@ -25,7 +27,7 @@ from .plans.feed_quality import write_clean_orders, write_quarantine
 from .reports import REPORTS, write_all_reports
 from .session import build_session
 from .sources import read_table, write_table
-from .streaming import segment_lookup, start_open_order_stream
+from .streaming import segment_lookup, start_open_order_stream, start_quarantine_stream
 
 ROCKSDB_STATE_STORE = ("org.apache.spark.sql.execution.streaming.state."
                        "RocksDBStateStoreProvider")
@@ -57,6 +59,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--progress", required=True, help="checkpoint folder of the stream")
     stream.add_argument("--every", help="keep running with this trigger interval")
     stream.add_argument("--max-files", type=int)
+    checking = sub.add_parser("quarantine-stream", help="check arriving orders against the rules")
+    checking.add_argument("--orders", required=True, help="order file or folder files land in")
+    checking.add_argument("--tables", required=True, help="folder holding raw_customers.parquet")
+    checking.add_argument("--out", required=True, help="folder of the quarantine and accepted tables")
+    checking.add_argument("--progress", required=True, help="checkpoint folder of the stream")
+    checking.add_argument("--every", help="keep running with this trigger interval")
+    checking.add_argument("--max-files", type=int)
     return parser
 
 
@@ -68,9 +77,9 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {summary}")
         return 0
     conf = dict(item.split("=", 1) for item in args.conf)
-    if args.command == "stream":
-        # The dedupe state holds every distinct open order seen; RocksDB keeps
-        # it on local disk instead of the executors' heap.
+    if args.command in ("stream", "quarantine-stream"):
+        # The dedupe state holds every distinct order the stream has seen;
+        # RocksDB keeps it on local disk instead of the executors' heap.
         conf.setdefault("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     spark = build_session(master=args.master, conf=conf)
     if args.command == "run":
@@ -98,6 +107,11 @@ def main(argv: list[str] | None = None) -> int:
             query.awaitTermination()
         finally:
             segments.unpersist()
+    elif args.command == "quarantine-stream":
+        start_quarantine_stream(
+            spark, args.orders, read_table(spark, args.tables, "raw_customers"), args.out,
+            args.progress, available_now=not args.every, max_files_per_trigger=args.max_files,
+            processing_time=args.every).awaitTermination()
     return 0
 
 

@@ -20,7 +20,7 @@ from .plans import (clerk_open_backlog, clerk_status_mix, column_null_profile,
                     order_value_quantiles, orphan_order_counts, quarantine_raw_orders,
                     repeated_order_keys, segment_priority_rollup, segment_value_profile,
                     top_customers_per_segment)
-from .streaming import open_orders_by_segment_stream
+from .streaming import open_orders_by_segment_stream, quarantine_raw_orders_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -37,5 +37,5 @@ JOBS: dict[str, Job] = {
         customer_nation_integrity, daily_feed_volume, order_version_diff,
         customer_order_gaps, segment_month_value_trend, clerk_status_mix,
         late_row_share_by_month, customer_first_order_cohorts,
-        clerk_month_open_backlog, customer_value_deciles)
+        clerk_month_open_backlog, customer_value_deciles, quarantine_raw_orders_stream)
 }

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline.plans import customers, dimensions, feed_quality, monthly, open_orders
-from ledgerline.streaming import open_orders_stream
+from ledgerline.streaming import open_orders_stream, quarantine_stream
 
 from .conftest import table_set
 from .duckdb_check import assert_matches_sql
@@ -66,6 +66,8 @@ JOBS = {
                                  open_orders.CLERK_MONTH_OPEN_BACKLOG_SQL),
     "customer_value_deciles": (customers.customer_value_deciles,
                                customers.CUSTOMER_VALUE_DECILES_SQL),
+    "quarantine_raw_orders_stream": (quarantine_stream.quarantine_raw_orders_stream,
+                                     quarantine_stream.QUARANTINE_RAW_ORDERS_STREAM_SQL),
 }
 
 

@@ -15,7 +15,7 @@ from ledgerline.jobs import JOBS
 from .conftest import table_set
 
 STORING_JOBS = {"dedupe_raw_orders", "conform_customers", "quarantine_raw_orders",
-                "open_orders_by_segment_stream"}
+                "open_orders_by_segment_stream", "quarantine_raw_orders_stream"}
 
 
 def formatted_plan(df) -> str:

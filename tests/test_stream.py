@@ -67,3 +67,24 @@ def test_stream_reads_one_file_per_trigger(spark, data_root, tmp_path):
 
 def test_schema_is_declared(spark, data_root, tmp_path):
     assert read_table(spark, table_set(data_root, "sf0.001"), "raw_orders").schema == RAW_ORDERS
+
+
+def test_quarantine_stream_restarts_without_loss_or_repeats(spark, data_root, tmp_path):
+    from ledgerline.streaming import quarantine_stream as checking
+
+    tables = table_set(data_root, "odd")
+    raw = read_table(spark, tables, "raw_orders").withColumn("_slice", F.abs(F.xxhash64("o_orderkey")) % 2)
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    customers = read_table(spark, tables, "raw_customers")
+    out, progress = str(tmp_path / "out"), str(tmp_path / "progress")
+    _land(spark, raw.where("_slice = 0").drop("_slice"), str(feed), "part-0")
+    checking.start_quarantine_stream(spark, str(feed), customers, out, progress).awaitTermination()
+    _land(spark, raw.where("_slice = 1").drop("_slice"), str(feed), "part-1")
+    _land(spark, raw.where("_slice = 0").drop("_slice").limit(800), str(feed), "part-2-copies")
+    checking.start_quarantine_stream(spark, str(feed), customers, out, progress).awaitTermination()
+    checking.start_quarantine_stream(spark, str(feed), customers, out, progress).awaitTermination()
+    assert_matches_sql(checking.read_checked_table(spark, out, "quarantine"),
+                       checking.QUARANTINE_RAW_ORDERS_STREAM_SQL, tables)
+    accepted = checking.read_checked_table(spark, out, "accepted")
+    assert accepted.count() == accepted.distinct().count()
