@@ -8,34 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _profile_one_column(df: DataFrame, table_name: str, column: str) -> DataFrame:
+    col = F.col(f"`{column}`")
+    return df.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        (F.count(F.lit(1)) - F.count(col)).alias("n_nulls"),
+        F.count_distinct(col).alias("n_distinct"),
+    ).select(F.lit(table_name.lower()).alias("table_name"),
+             F.lit(column.lower()).alias("column_name"),
+             F.col("n_rows").cast("bigint").alias("n_rows"),
+             F.col("n_nulls").cast("bigint").alias("n_nulls"),
+             F.col("n_distinct").cast("bigint").alias("n_distinct"))
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column of ``df``: table_name, column_name, n_rows,
     n_nulls and n_distinct (exact, over non-null values).
 
-    All columns are measured in a single scan and a single global aggregate;
-    Spark turns the several exact distinct counts into one expand-and-
-    aggregate plan whose first phase is partial, so no column's values are
-    gathered on one task.  A global aggregate yields one row even for an
-    empty table, giving zeros for every column.
+    Each column is profiled by its own small aggregate over that one column:
+    the Parquet scan reads only it, its distinct values are collapsed map-side
+    and counted after one shuffle keyed by the value, and the branches run
+    side by side in one job.  (Several exact distinct counts in one aggregate
+    would instead copy every row once per column.)  A global aggregate yields
+    its row even for an empty table, giving zeros.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, name in enumerate(df.columns):
-        col = F.col(f"`{name}`")
-        aggs.append(F.count(col).alias(f"_filled_{i}"))
-        aggs.append(F.count_distinct(col).alias(f"_distinct_{i}"))
-    totals = df.agg(*aggs)
-    per_column = F.array(*[
-        F.struct(F.lit(name.lower()).alias("column_name"),
-                 (F.col("_rows") - F.col(f"_filled_{i}")).alias("n_nulls"),
-                 F.col(f"_distinct_{i}").alias("n_distinct"))
-        for i, name in enumerate(df.columns)])
-    return (totals
-            .select(F.col("_rows").alias("n_rows"), F.explode(per_column).alias("c"))
-            .select(F.lit(table_name.lower()).alias("table_name"),
-                    F.col("c.column_name").alias("column_name"),
-                    F.col("n_rows").cast("bigint").alias("n_rows"),
-                    F.col("c.n_nulls").cast("bigint").alias("n_nulls"),
-                    F.col("c.n_distinct").cast("bigint").alias("n_distinct")))
+    return reduce(DataFrame.unionByName,
+                  [_profile_one_column(df, table_name, name) for name in df.columns])
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
