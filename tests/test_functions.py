@@ -19,11 +19,11 @@ def test_cents_round_halves_away_from_zero(spark):
 
 
 def test_trim_edges_keeps_inner_text(spark):
-    # Made-up names with spaces, tabs and a no-break space at the edges.
+    # Made-up names with spaces, tabs and (around Zoë) no-break spaces at the edges.
     names = ["  Ana Núñez ", "\tTab\t", " Zoë ", "inner  space", "", None]
     df = spark.createDataFrame([(n,) for n in names], "name string")
     got = [r.t for r in df.select(trim_edges(F.col("name")).alias("t")).collect()]
-    assert got == ["Ana Núñez", "Tab", "Zoë", "inner  space", "Wide", "", None]
+    assert got == ["Ana Núñez", "Tab", "Zoë", "inner  space", "", None]
 
 
 def test_conform_segment_spellings(spark):
