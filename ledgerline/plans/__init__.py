@@ -16,7 +16,7 @@ from .feed_quality import (column_null_profile, daily_feed_volume, dedupe_raw_or
 from .monthly import (monthly_active_customers_approx, monthly_orders_by_status,
                       segment_month_value_trend)
 from .open_orders import (clerk_month_open_backlog, clerk_open_backlog, clerk_status_mix,
-                          open_order_aging,
+                          nation_segment_matrix, open_order_aging,
                           open_order_feed_by_segment,
                           open_orders_by_nation, open_orders_by_segment,
                           segment_priority_rollup, top_customers_per_segment)
@@ -24,7 +24,7 @@ from .value_distribution import order_value_quantiles
 
 __all__ = [
     "clerk_open_backlog", "clerk_status_mix", "column_null_profile", "conform_customers",
-    "clerk_month_open_backlog", "customer_value_deciles",
+    "clerk_month_open_backlog", "customer_value_deciles", "nation_segment_matrix",
     "customer_first_order_cohorts", "customer_order_gaps", "late_row_share_by_month",
     "segment_month_value_trend",
     "customer_order_share", "customer_order_summary", "customer_running_totals",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import cent_total, month_start
+from ..functions import cent_total, conform_segment, month_start
 from ..operators import top_n_per_group
 from ..sources import read_table
 from .common import (SQL_CENT_TOTAL, SQL_SEGMENT, customer_segments,
@@ -362,3 +362,41 @@ def clerk_backlog_by_month(raw_orders: DataFrame) -> DataFrame:
 def clerk_month_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per clerk and month, open orders and the running backlog of open orders."""
     return clerk_backlog_by_month(read_table(spark, tables_dir, "raw_orders"))
+
+
+NATION_SEGMENT_MATRIX_SQL = f"""
+SELECT n.n_nationkey, n.n_name, {SQL_SEGMENT} AS segment,
+       count(*) AS n_orders, {SQL_CENT_TOTAL} AS total_cents
+FROM (SELECT DISTINCT * FROM raw_orders) o
+JOIN raw_customers c ON c.c_custkey = o.o_custkey
+LEFT JOIN raw_nations n ON n.n_nationkey = c.c_nationkey
+WHERE o.o_orderstatus = 'O'
+GROUP BY 1, 2, 3
+"""
+
+
+def cross_tabulate_nation_segment(raw_orders: DataFrame, raw_customers: DataFrame,
+                                  raw_nations: DataFrame) -> DataFrame:
+    """Distinct open orders and cents per customer nation and conformed
+    segment: the two-way view behind the nation and segment reports.
+    Unknown or null nation keys fall in the null nation row.
+
+    Orders fold per customer, then per (nation key, segment); only those
+    few rows meet the nation table.
+    """
+    per_customer = order_totals(distinct_open_orders(raw_orders), ["o_custkey"])
+    customer_cells = raw_customers.select(
+        F.col("c_custkey").alias("o_custkey"), "c_nationkey",
+        conform_segment(F.col("c_mktsegment")).alias("segment"))
+    per_cell = fold_totals(per_customer.join(customer_cells, "o_custkey"),
+                           ["c_nationkey", "segment"])
+    nations = raw_nations.select("n_nationkey", "n_name")
+    named = per_cell.join(nations, per_cell["c_nationkey"] == nations["n_nationkey"], "left")
+    return fold_totals(named, ["n_nationkey", "n_name", "segment"])
+
+
+def nation_segment_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open orders and cents per customer nation and conformed segment."""
+    return cross_tabulate_nation_segment(read_table(spark, tables_dir, "raw_orders"),
+                                         read_table(spark, tables_dir, "raw_customers"),
+                                         read_table(spark, tables_dir, "raw_nations"))

@@ -32,6 +32,8 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "top_customers_per_segment": (open_orders.rank_top_customers_per_segment,
                                   ("orders", "customers")),
     "open_order_aging": (open_orders.age_open_orders, ("orders", "customers")),
+    "nation_segment_matrix": (open_orders.cross_tabulate_nation_segment,
+                              ("orders", "customers", "nations")),
     "clerk_status_mix": (open_orders.mix_clerk_statuses, ("orders",)),
     "clerk_month_open_backlog": (open_orders.clerk_backlog_by_month, ("orders",)),
     "conform_customers": (customers.conform_customer_rows, ("customers",)),

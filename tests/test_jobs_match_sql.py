@@ -68,6 +68,8 @@ JOBS = {
                                customers.CUSTOMER_VALUE_DECILES_SQL),
     "quarantine_raw_orders_stream": (quarantine_stream.quarantine_raw_orders_stream,
                                      quarantine_stream.QUARANTINE_RAW_ORDERS_STREAM_SQL),
+    "nation_segment_matrix": (open_orders.nation_segment_matrix,
+                              open_orders.NATION_SEGMENT_MATRIX_SQL),
 }
 
 
