@@ -27,7 +27,8 @@ from .plans.feed_quality import write_clean_orders, write_quarantine
 from .reports import REPORTS, write_all_reports
 from .session import build_session
 from .sources import read_table, write_table
-from .streaming import segment_lookup, start_open_order_stream, start_quarantine_stream
+from .streaming import (customer_keys, segment_lookup, start_open_order_stream,
+                        start_quarantine_stream)
 
 ROCKSDB_STATE_STORE = ("org.apache.spark.sql.execution.streaming.state."
                        "RocksDBStateStoreProvider")
@@ -108,10 +109,14 @@ def main(argv: list[str] | None = None) -> int:
         finally:
             segments.unpersist()
     elif args.command == "quarantine-stream":
-        start_quarantine_stream(
-            spark, args.orders, read_table(spark, args.tables, "raw_customers"), args.out,
-            args.progress, available_now=not args.every, max_files_per_trigger=args.max_files,
-            processing_time=args.every).awaitTermination()
+        keys = customer_keys(read_table(spark, args.tables, "raw_customers"))
+        try:
+            start_quarantine_stream(
+                spark, args.orders, keys, args.out, args.progress,
+                available_now=not args.every, max_files_per_trigger=args.max_files,
+                processing_time=args.every).awaitTermination()
+        finally:
+            keys.unpersist()
     return 0
 
 

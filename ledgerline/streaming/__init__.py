@@ -3,10 +3,10 @@
 from .open_orders_stream import (fold_batch_into_totals, new_open_orders,
                                  open_orders_by_segment_stream, read_stream_result,
                                  segment_lookup, segment_totals_of, start_open_order_stream)
-from .quarantine_stream import (check_batch, quarantine_raw_orders_stream, read_checked_table,
-                                start_quarantine_stream)
+from .quarantine_stream import (check_batch, customer_keys, quarantine_raw_orders_stream,
+                                read_checked_table, start_quarantine_stream)
 
-__all__ = ["check_batch", "fold_batch_into_totals", "new_open_orders",
+__all__ = ["check_batch", "customer_keys", "fold_batch_into_totals", "new_open_orders",
            "open_orders_by_segment_stream", "quarantine_raw_orders_stream",
            "read_checked_table", "read_stream_result", "segment_lookup", "segment_totals_of",
            "start_open_order_stream", "start_quarantine_stream"]

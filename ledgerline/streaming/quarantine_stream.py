@@ -4,7 +4,8 @@ The stream drops exact copies (each distinct order passes once, whatever
 batch its copies arrive in) and hands every micro-batch of new orders to
 ``foreachBatch``.  There the batch is persisted, flagged as distinct and run
 through the same rule check as the batch job, hot customer keys included;
-the batch's quarantine rows and accepted orders are written under
+the customer keys are read once per stream run and kept persisted; the
+batch's quarantine rows and accepted orders are written under
 ``<out>/quarantine/batch_id=N`` and ``<out>/accepted/batch_id=N``.  A batch
 replayed after a failure rewrites its own folders, so with the stream's
 checkpoint a restart neither loses nor repeats rows.  Readers read each
@@ -30,6 +31,11 @@ QUARANTINE_COLUMNS = ("o_orderkey", "o_custkey", "o_orderstatus", "reason")
 QUARANTINE_RAW_ORDERS_STREAM_SQL = QUARANTINE_RAW_ORDERS_SQL
 
 
+def customer_keys(customers: DataFrame) -> DataFrame:
+    """The known customer keys, persisted for reuse by every micro-batch."""
+    return customers.select("c_custkey").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def check_batch(batch: DataFrame, batch_id: int, customers: DataFrame, out_dir: str) -> None:
     """Check one micro-batch of new distinct orders and store its quarantine
     rows and accepted orders as version ``batch_id`` of both tables."""
@@ -53,7 +59,8 @@ def start_quarantine_stream(spark: SparkSession, orders_source: str, customers:
                             max_files_per_trigger: int | None = None,
                             processing_time: str | None = None) -> StreamingQuery:
     """Start checking the orders arriving at ``orders_source`` against the
-    feed's rules, writing ``quarantine`` and ``accepted`` under ``out_dir``.
+    feed's rules, writing ``quarantine`` and ``accepted`` under ``out_dir``;
+    ``customers`` needs only ``c_custkey`` (see ``customer_keys``).
     Restarting with the same ``checkpoint_path`` carries on where the
     previous run stopped."""
     orders = read_parquet_stream(spark, orders_source, RAW_ORDERS, max_files_per_trigger)
@@ -85,8 +92,11 @@ def quarantine_raw_orders_stream(spark: SparkSession, tables_dir: str) -> DataFr
     """Run the quarantine stream once over the order feed in ``tables_dir``
     (fresh folders below the checkpoint root) and return its quarantine."""
     run = scratch_path(spark, "quarantine_raw_orders_stream")
-    customers = read_table(spark, tables_dir, "raw_customers")
-    query = start_quarantine_stream(spark, table_path(tables_dir, "raw_orders"), customers,
-                                    f"{run}/tables", f"{run}/progress")
-    query.awaitTermination()
+    keys = customer_keys(read_table(spark, tables_dir, "raw_customers"))
+    try:
+        query = start_quarantine_stream(spark, table_path(tables_dir, "raw_orders"), keys,
+                                        f"{run}/tables", f"{run}/progress")
+        query.awaitTermination()
+    finally:
+        keys.unpersist()
     return read_checked_table(spark, f"{run}/tables", "quarantine")
