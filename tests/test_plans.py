@@ -70,3 +70,11 @@ def test_only_hot_keys_are_broadcast(no_broadcast, data_root, job):
     assert "SortMergeJoin" in plan
     # Every broadcast carries the bounded hot-key set or the dimension rows of those keys.
     assert plan.count("BroadcastExchange (") >= 1
+
+
+def test_column_profile_scans_one_column_at_a_time(spark, data_root):
+    plan = formatted_plan(JOBS["column_null_profile"](spark, table_set(data_root, "sf0.001")))
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert len(schemas) == 9 + 8 + 3
+    assert all("," not in fields for fields in schemas)
+    assert "Expand" not in plan
