@@ -11,6 +11,7 @@ from .plans import (clerk_open_backlog, clerk_status_mix, column_null_profile,
                     conform_customers, customer_first_order_cohorts, customer_order_gaps,
                     late_row_share_by_month, segment_month_value_trend,
                     clerk_month_open_backlog, customer_value_deciles, nation_segment_matrix,
+                    clerk_customer_spread, customer_reactivations,
                     customer_nation_integrity, customer_order_share, customer_order_summary,
                     customer_phone_formats, customer_running_totals, customers_without_orders,
                     daily_feed_volume, dedupe_raw_orders, late_order_rows, open_order_aging,
@@ -38,5 +39,5 @@ JOBS: dict[str, Job] = {
         customer_order_gaps, segment_month_value_trend, clerk_status_mix,
         late_row_share_by_month, customer_first_order_cohorts,
         clerk_month_open_backlog, customer_value_deciles, quarantine_raw_orders_stream,
-        nation_segment_matrix)
+        nation_segment_matrix, clerk_customer_spread, customer_reactivations)
 }

@@ -7,7 +7,8 @@ function that reads the tables from a folder and returns the result.
 
 from .customers import (conform_customers, customer_first_order_cohorts, customer_order_gaps,
                         customer_order_share, customer_order_summary, customer_running_totals,
-                        customer_value_deciles, customers_without_orders)
+                        customer_reactivations, customer_value_deciles,
+                        customers_without_orders)
 from .dimensions import customer_nation_integrity, customer_phone_formats
 from .feed_quality import (column_null_profile, daily_feed_volume, dedupe_raw_orders,
                            late_order_rows, late_row_share_by_month, order_version_diff,
@@ -15,7 +16,8 @@ from .feed_quality import (column_null_profile, daily_feed_volume, dedupe_raw_or
                            quarantine_raw_orders, repeated_order_keys, segment_value_profile)
 from .monthly import (monthly_active_customers_approx, monthly_orders_by_status,
                       segment_month_value_trend)
-from .open_orders import (clerk_month_open_backlog, clerk_open_backlog, clerk_status_mix,
+from .open_orders import (clerk_customer_spread, clerk_month_open_backlog, clerk_open_backlog,
+                          clerk_status_mix,
                           nation_segment_matrix, open_order_aging,
                           open_order_feed_by_segment,
                           open_orders_by_nation, open_orders_by_segment,
@@ -24,7 +26,8 @@ from .value_distribution import order_value_quantiles
 
 __all__ = [
     "clerk_open_backlog", "clerk_status_mix", "column_null_profile", "conform_customers",
-    "clerk_month_open_backlog", "customer_value_deciles", "nation_segment_matrix",
+    "clerk_customer_spread", "clerk_month_open_backlog", "customer_reactivations",
+    "customer_value_deciles", "nation_segment_matrix",
     "customer_first_order_cohorts", "customer_order_gaps", "late_row_share_by_month",
     "segment_month_value_trend",
     "customer_order_share", "customer_order_summary", "customer_running_totals",

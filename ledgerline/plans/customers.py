@@ -313,3 +313,43 @@ def split_customers_into_value_deciles(raw_orders: DataFrame, tiles: int = DECIL
 def customer_value_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers in ten equal-count groups by order value, with each group's range."""
     return split_customers_into_value_deciles(read_table(spark, tables_dir, "raw_orders"))
+
+
+DORMANT_DAYS = 180
+
+CUSTOMER_REACTIVATIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT o_custkey, o_orderdate FROM raw_orders WHERE o_custkey IS NOT NULL),
+g AS (SELECT o_custkey, o_orderdate,
+             lag(o_orderdate) OVER (PARTITION BY o_custkey ORDER BY o_orderdate) AS previous_order
+      FROM d)
+SELECT o_custkey, o_orderdate AS returned_on, previous_order,
+       CAST(date_diff('day', previous_order, o_orderdate) AS INTEGER) AS gap_days
+FROM g WHERE date_diff('day', previous_order, o_orderdate) > {DORMANT_DAYS}
+"""
+
+
+def find_customer_reactivations(raw_orders: DataFrame, dormant_days: int = DORMANT_DAYS,
+                                ranges: int | None = None) -> DataFrame:
+    """Each time a customer key orders again after more than ``dormant_days``
+    whole days without orders: the day it returned, its previous order day
+    and the gap, to follow dormant accounts coming back.
+
+    Orders shrink to distinct (customer, day) pairs; the previous day per
+    customer comes from the same scan as the order gaps, range-split for
+    customers holding at least 1/``ranges`` of the feed.
+    """
+    ranges = ranges or default_ranges(raw_orders.sparkSession)
+    days = (raw_orders.where(F.col("o_custkey").isNotNull())
+            .select("o_custkey", "o_orderdate").distinct())
+    with_previous = previous_in_group(days, ["o_custkey"], "o_orderdate", "previous_order",
+                                      ranges,
+                                      hot_groups=hot_keys(raw_orders, "o_custkey", limit=ranges))
+    gap = whole_days_between(F.col("previous_order"), F.col("o_orderdate"))
+    return (with_previous.where(gap > dormant_days)
+            .select("o_custkey", F.col("o_orderdate").alias("returned_on"), "previous_order",
+                    gap.alias("gap_days")))
+
+
+def customer_reactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers ordering again after more than 180 days without orders."""
+    return find_customer_reactivations(read_table(spark, tables_dir, "raw_orders"))

@@ -400,3 +400,32 @@ def nation_segment_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cross_tabulate_nation_segment(read_table(spark, tables_dir, "raw_orders"),
                                          read_table(spark, tables_dir, "raw_customers"),
                                          read_table(spark, tables_dir, "raw_nations"))
+
+
+CLERK_CUSTOMER_SPREAD_SQL = """
+WITH pc AS (SELECT o_clerk, o_custkey, count(*) AS n
+            FROM (SELECT DISTINCT * FROM raw_orders) GROUP BY o_clerk, o_custkey)
+SELECT o_clerk, CAST(sum(n) AS BIGINT) AS n_orders, count(o_custkey) AS n_customers,
+       max(n) FILTER (WHERE o_custkey IS NOT NULL) / sum(n) AS top_customer_share
+FROM pc GROUP BY o_clerk
+"""
+
+
+def spread_clerk_customers(raw_orders: DataFrame) -> DataFrame:
+    """Per stored clerk (null included): distinct orders, distinct customer
+    keys served, and the largest share of the clerk's orders placed by one
+    customer key (null when no order names a customer), to spot clerks tied
+    to one account.  Two partial aggregates: per (clerk, customer), then
+    per clerk."""
+    per_pair = distinct_orders(raw_orders).groupBy("o_clerk", "o_custkey").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return per_pair.groupBy("o_clerk").agg(
+        F.sum("_n").cast("bigint").alias("n_orders"),
+        F.count("o_custkey").alias("n_customers"),
+        (F.max(F.when(F.col("o_custkey").isNotNull(), F.col("_n"))) / F.sum("_n"))
+        .cast("double").alias("top_customer_share"))
+
+
+def clerk_customer_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clerk, customers served and the largest single-customer share."""
+    return spread_clerk_customers(read_table(spark, tables_dir, "raw_orders"))

@@ -36,6 +36,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
                               ("orders", "customers", "nations")),
     "clerk_status_mix": (open_orders.mix_clerk_statuses, ("orders",)),
     "clerk_month_open_backlog": (open_orders.clerk_backlog_by_month, ("orders",)),
+    "clerk_customer_spread": (open_orders.spread_clerk_customers, ("orders",)),
     "conform_customers": (customers.conform_customer_rows, ("customers",)),
     "customer_order_summary": (customers.summarize_customer_orders, ("orders", "customers")),
     "customer_running_totals": (customers.running_customer_totals, ("orders",)),
@@ -43,6 +44,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
                                  ("orders", "customers")),
     "customer_order_share": (customers.rank_customer_order_shares, ("orders",)),
     "customer_order_gaps": (customers.find_customer_order_gaps, ("orders",)),
+    "customer_reactivations": (customers.find_customer_reactivations, ("orders",)),
     "customer_first_order_cohorts": (customers.cohort_customers_by_first_order, ("orders",)),
     "customer_value_deciles": (customers.split_customers_into_value_deciles, ("orders",)),
     "quarantine_raw_orders": (lambda orders, custs: feed_quality.quarantine_rows(

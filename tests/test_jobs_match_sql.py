@@ -70,6 +70,10 @@ JOBS = {
                                      quarantine_stream.QUARANTINE_RAW_ORDERS_STREAM_SQL),
     "nation_segment_matrix": (open_orders.nation_segment_matrix,
                               open_orders.NATION_SEGMENT_MATRIX_SQL),
+    "customer_reactivations": (customers.customer_reactivations,
+                               customers.CUSTOMER_REACTIVATIONS_SQL),
+    "clerk_customer_spread": (open_orders.clerk_customer_spread,
+                              open_orders.CLERK_CUSTOMER_SPREAD_SQL),
 }
 
 
