@@ -92,3 +92,12 @@ def test_planned_slice_values(spark, data_root):
     assert rows["AUTOMOBILE"] == (90, 2378472295)
     assert rows["MACHINERY"] == (99, 2533469159)
     assert len(rows) == 5
+
+
+def test_planned_slice_values_at_larger_scale(spark, data_root):
+    """Known values of the open-order report on the sf0.01 clean tables."""
+    rows = {r.segment: (r.n_orders, r.total_cents)
+            for r in open_orders.open_orders_by_segment(spark, table_set(data_root, "sf0.01")).collect()}
+    assert rows == {"AUTOMOBILE": (947, 23189394446), "BUILDING": (994, 24943729295),
+                    "FURNITURE": (999, 25178138933), "HOUSEHOLD": (1004, 25229512745),
+                    "MACHINERY": (1035, 26646155981)}
