@@ -71,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the command given by ``argv`` (default: the process arguments)."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, job in sorted(JOBS.items()):

@@ -23,6 +23,8 @@ def stream_source_pattern(path: str) -> str:
 
 def read_parquet_stream(spark: SparkSession, path: str, schema: StructType,
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream of Parquet files at ``path`` read with ``schema``,
+    optionally at most ``max_files_per_trigger`` new files per micro-batch."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

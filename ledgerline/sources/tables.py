@@ -15,6 +15,7 @@ from .schemas import TABLE_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where table ``name`` lives in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -29,12 +30,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
 
 
 def read_raw_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw order feed, copies included."""
     return read_table(spark, tables_dir, "raw_orders")
 
 
 def read_raw_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw customer feed (one row per customer key)."""
     return read_table(spark, tables_dir, "raw_customers")
 
 
 def read_raw_nations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nation dimension."""
     return read_table(spark, tables_dir, "raw_nations")
