@@ -11,7 +11,7 @@ from .plans import (clerk_open_backlog, clerk_status_mix, column_null_profile,
                     conform_customers, customer_first_order_cohorts, customer_order_gaps,
                     late_row_share_by_month, segment_month_value_trend,
                     clerk_month_open_backlog, customer_value_deciles, nation_segment_matrix,
-                    clerk_customer_spread, customer_reactivations,
+                    clerk_customer_spread, customer_reactivations, order_value_outliers,
                     customer_nation_integrity, customer_order_share, customer_order_summary,
                     customer_phone_formats, customer_running_totals, customers_without_orders,
                     daily_feed_volume, dedupe_raw_orders, late_order_rows, open_order_aging,
@@ -39,5 +39,6 @@ JOBS: dict[str, Job] = {
         customer_order_gaps, segment_month_value_trend, clerk_status_mix,
         late_row_share_by_month, customer_first_order_cohorts,
         clerk_month_open_backlog, customer_value_deciles, quarantine_raw_orders_stream,
-        nation_segment_matrix, clerk_customer_spread, customer_reactivations)
+        nation_segment_matrix, clerk_customer_spread, customer_reactivations,
+        order_value_outliers)
 }

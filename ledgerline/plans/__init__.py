@@ -22,7 +22,7 @@ from .open_orders import (clerk_customer_spread, clerk_month_open_backlog, clerk
                           open_order_feed_by_segment,
                           open_orders_by_nation, open_orders_by_segment,
                           segment_priority_rollup, top_customers_per_segment)
-from .value_distribution import order_value_quantiles
+from .value_distribution import order_value_outliers, order_value_quantiles
 
 __all__ = [
     "clerk_open_backlog", "clerk_status_mix", "column_null_profile", "conform_customers",
@@ -36,7 +36,7 @@ __all__ = [
     "order_version_diff",
     "monthly_active_customers_approx", "monthly_orders_by_status",
     "open_order_feed_by_segment", "open_orders_by_nation", "open_orders_by_segment",
-    "order_value_quantiles", "orphan_order_counts", "quarantine_raw_orders",
+    "order_value_outliers", "order_value_quantiles", "orphan_order_counts", "quarantine_raw_orders",
     "repeated_order_keys", "segment_priority_rollup", "segment_value_profile",
     "top_customers_per_segment",
 ]

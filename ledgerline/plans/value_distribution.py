@@ -21,12 +21,7 @@ def estimate_order_value_quantiles(raw_orders: DataFrame, raw_customers: DataFra
     the rest is shuffled.  The percentiles come from mergeable quantile
     summaries (rank error at most n/10,000), built per task and merged.
     """
-    priced = (distinct_orders(raw_orders)
-              .where(F.col("o_custkey").isNotNull() & F.col("o_totalprice").isNotNull())
-              .select("o_custkey", "o_totalprice"))
-    joined = join_splitting_hot_keys(priced, customer_segments(raw_customers, conformed=True),
-                                     "o_custkey", how="inner",
-                                     hot=hot_keys(raw_orders, "o_custkey"))
+    joined = priced_orders_with_segment(raw_orders, raw_customers)
     summary = joined.groupBy("segment").agg(
         F.count("o_totalprice").alias("n_values"),
         approx_quantiles(F.col("o_totalprice"), list(QUANTILES)).alias("_q"))
@@ -39,3 +34,40 @@ def order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order value per segment."""
     return estimate_order_value_quantiles(read_table(spark, tables_dir, "raw_orders"),
                                           read_table(spark, tables_dir, "raw_customers"))
+
+
+OUTLIER_QUANTILE = 0.999
+
+
+def priced_orders_with_segment(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Distinct orders with a price and a known customer, with the customer's
+    conformed segment; hot customer keys join through a bounded broadcast."""
+    priced = (distinct_orders(raw_orders)
+              .where(F.col("o_custkey").isNotNull() & F.col("o_totalprice").isNotNull()))
+    return join_splitting_hot_keys(priced, customer_segments(raw_customers, conformed=True),
+                                   "o_custkey", how="inner",
+                                   hot=hot_keys(raw_orders, "o_custkey"))
+
+
+def find_order_value_outliers(raw_orders: DataFrame, raw_customers: DataFrame,
+                              quantile: float = OUTLIER_QUANTILE) -> DataFrame:
+    """Distinct orders priced above the approximate ``quantile`` (99.9th
+    percentile by default) of their conformed segment's prices, with that
+    threshold, to review unusually large orders.
+
+    The thresholds come from mergeable quantile summaries per segment (a
+    value of the segment whose rank is within n/10,000 of the requested
+    one); the per-segment table is small and joins back to the orders.
+    """
+    orders = priced_orders_with_segment(raw_orders, raw_customers)
+    thresholds = orders.groupBy(F.col("segment").alias("_threshold_segment")).agg(
+        approx_quantiles(F.col("o_totalprice"), [quantile]).getItem(0).alias("threshold"))
+    flagged = orders.join(thresholds, F.col("segment").eqNullSafe(F.col("_threshold_segment")))
+    return (flagged.where(F.col("o_totalprice") > F.col("threshold"))
+            .select("segment", "o_orderkey", "o_custkey", "o_totalprice", "threshold"))
+
+
+def order_value_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders priced above their segment's 99.9th percentile."""
+    return find_order_value_outliers(read_table(spark, tables_dir, "raw_orders"),
+                                     read_table(spark, tables_dir, "raw_customers"))

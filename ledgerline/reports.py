@@ -67,6 +67,8 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "segment_month_value_trend": (monthly.trend_segment_month_value, ("orders", "customers")),
     "order_value_quantiles": (value_distribution.estimate_order_value_quantiles,
                               ("orders", "customers")),
+    "order_value_outliers": (value_distribution.find_order_value_outliers,
+                             ("orders", "customers")),
     "customer_phone_formats": (dimensions.profile_phone_formats, ("customers",)),
     "customer_nation_integrity": (dimensions.check_customer_nations, ("customers", "nations")),
 }

@@ -65,3 +65,30 @@ def test_order_value_quantiles_rank_bounds(spark, data_root, table_set_name):
 
 def test_order_value_quantiles_handmade(spark, tmp_path):
     _check_quantiles(spark, write_tables(spark, str(tmp_path / "t")))
+
+
+def _check_outliers(spark, folder):
+    from ledgerline.plans import value_distribution
+
+    prices = {}
+    for segment, key, price in duckdb.sql(f"""
+        SELECT NULLIF(upper(trim(c.c_mktsegment)), ''), o.o_orderkey, o.o_totalprice
+        FROM (SELECT DISTINCT * FROM read_parquet('{folder}/raw_orders.parquet')) o
+        JOIN read_parquet('{folder}/raw_customers.parquet') c ON c.c_custkey = o.o_custkey
+        WHERE o.o_totalprice IS NOT NULL""").fetchall():
+        prices.setdefault(segment, []).append((key, price))
+    got = value_distribution.order_value_outliers(spark, folder).collect()
+    thresholds = {r.segment: r.threshold for r in got}
+    for segment, threshold in thresholds.items():
+        values = [p for _, p in prices[segment]]
+        assert _rank_ok(values, threshold, 0.999)
+        want = sorted(p for _, p in prices[segment] if p > threshold)
+        assert sorted(r.o_totalprice for r in got if r.segment == segment) == want
+    # Segments with no row have no price above their threshold, which a
+    # segment of one price (or all prices equal) shows.
+    assert set(thresholds) <= set(prices)
+
+
+@pytest.mark.parametrize("table_set_name", ["sf0.01", "odd"])
+def test_order_value_outliers_against_brute_force(spark, data_root, table_set_name):
+    _check_outliers(spark, table_set(data_root, table_set_name))
