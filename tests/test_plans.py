@@ -31,10 +31,13 @@ def no_broadcast(spark):
 
 
 @pytest.mark.parametrize("job", sorted(set(JOBS) - STORING_JOBS))
-def test_no_cross_products(spark, data_root, job):
+def test_no_cross_products_and_no_python(spark, data_root, job):
     plan = formatted_plan(JOBS[job](spark, table_set(data_root, "sf0.001")))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+    # Everything runs on the JVM: no Python or Arrow-batched Python steps.
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "PythonUDF" not in plan
 
 
 def test_open_filter_reaches_scan_and_columns_are_pruned(spark, data_root):
