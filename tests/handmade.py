@@ -43,6 +43,7 @@ def raw_order_rows() -> list[tuple]:
         (19, 11, "O", 19.0, day(2020, 7, 5), "2-HIGH", "clerk-4", 0, "padded segment"),
         (20, 12, "O", 20.0, day(2020, 7, 6), "3-MEDIUM", "clerk-4", 0, "null segment"),
         (5, 3, "O", 5.0, day(2019, 1, 1), "3-MEDIUM", "clerk-1", 1, "same key, late"),
+        (21, 14, "O", None, day(2020, 8, 1), "4-NOT SPECIFIED", "clerk-4", 0, "only null price"),
     ]
     # A hot customer: many orders, some sharing a date, spread over the year.
     for i in range(120):
@@ -67,6 +68,7 @@ def raw_customer_rows() -> list[tuple]:
         (11, "Eleven", "11 Oak", 3, "10-100-100-1010", 1.0, "BUILDING ", None),
         (12, "Twelve", "12 Oak", 1, "10-100-100-1011", 1.0, None, "null segment"),
         (13, "Thirteen", "13 Oak", 2, "10-100-100-1012", 1.0, "MACHINERY", "no orders"),
+        (14, "Fourteen", "14 Oak", 3, "10-100-100-1013", 1.0, "BUILDING", "open, no price"),
     ]
 
 

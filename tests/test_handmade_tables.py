@@ -87,3 +87,11 @@ def test_open_orders_by_segment_handmade(spark, tmp_path, empty):
         rows = {r.segment: (r.n_orders, r.total_cents) for r in result.collect()}
         # Null prices count as orders and add nothing; an all-null segment totals null.
         assert rows == {"BUILDING": (2, 1000), "building": (1, 13), None: (1, None)}
+
+
+def test_customers_with_only_null_prices_rank_last(spark, handmade):
+    rows = sorted((r for r in open_orders.top_customers_per_segment(spark, handmade).collect()
+                   if r.segment == "BUILDING"), key=lambda r: r.rank)
+    assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+    assert (rows[-1].c_custkey, rows[-1].open_cents) == (14, None)
+    assert all(r.open_cents is not None for r in rows[:-1])
