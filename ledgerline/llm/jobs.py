@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ledgerline.session import scratch_path
 from ledgerline.sources.tables import read_table
 
-from . import byte_bpe, line_quality, quality_rules, simhash, source_mix, token_counts
+from . import (byte_bpe, line_quality, page_text, quality_rules, simhash, source_mix,
+               subword_lattice, token_counts, vector_groups, warc)
 
 MAX_TOKENS = 4096
 
@@ -80,3 +81,33 @@ def document_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and tell what their records hold."""
+    folder = scratch_path(spark, "page-archives")
+    index = warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    records = warc.read_records(index, folder)
+    return records.select("page_id", F.coalesce(F.octet_length("payload").cast("bigint"), "payload_bytes")
+                          .alias("payload_bytes"),
+                          F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+                          "record_type", "refers_to")
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vector_groups.vector_groups(read_table(spark, tables_dir, "embeddings"), threshold=0.98)
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    texts = page_text.extract_text(read_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under the subword lattice model."""
+    held_out = _fold("doc_id", 7) == 2
+    docs = read_table(spark, tables_dir, "documents")
+    scores = subword_lattice.score_documents(docs, ~held_out, tokenizer_file("piece_bpe_32k.model"))
+    return scores.withColumn("held_out", held_out)
