@@ -32,15 +32,19 @@ ROUNDS = 2
 COMMON_SHARE = 1e-6
 _PARTIAL_WORDS = 1 << 19
 _TOGETHER = 1024
+_NO_PIECE = object()
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """Log-probabilities of byte pieces and of a word's end, and the longest piece."""
+    """Log-probabilities of byte pieces and of a word's end.
 
-    logs: dict[bytes, float]
+    Beginnings of pieces that are no pieces themselves are there with None, so that
+    a search can stop where no piece goes on.
+    """
+
+    logs: dict[bytes, float | None]
     end: float
-    longest: int
 
 
 def vocabulary_pieces(model_path: str) -> Pieces:
@@ -62,8 +66,10 @@ def vocabulary_pieces(model_path: str) -> Pieces:
 
 def _normalised(weights: dict[bytes, float], ends: float) -> Pieces:
     total = math.log(sum(weights.values()))
-    return Pieces({piece: math.log(w) - total + math.log1p(-ends) for piece, w in weights.items()},
-                  math.log(ends), max(map(len, weights)))
+    logs: dict[bytes, float | None] = {
+        piece[:size]: None for piece in weights for size in range(1, len(piece))}
+    logs |= {piece: math.log(w) - total + math.log1p(-ends) for piece, w in weights.items()}
+    return Pieces(logs, math.log(ends))
 
 
 def _log_sum(terms: list[float]) -> float:
@@ -74,16 +80,19 @@ def _log_sum(terms: list[float]) -> float:
 def forward(word: bytes, pieces: Pieces) -> tuple[list[float], list[list[tuple[int, bytes, float]]]]:
     """Log-probability of each prefix of ``word`` over all its segmentations, and
     the (start, piece, log) that end there."""
-    reach, arcs = [0.0], [[]]
-    get, longest = pieces.logs.get, pieces.longest
-    for end in range(1, len(word) + 1):
-        here = []
-        for start in range(max(0, end - longest), end):
-            log = get(word[start:end])
+    size, get = len(word), pieces.logs.get
+    reach = [0.0] * (size + 1)
+    arcs: list[list[tuple[int, bytes, float]]] = [[] for _ in reach]
+    for start in range(size + 1):
+        if start:
+            reach[start] = _log_sum([reach[at] + log for at, _, log in arcs[start]])
+        for end in range(start + 1, size + 1):
+            piece = word[start:end]
+            log = get(piece, _NO_PIECE)
+            if log is _NO_PIECE:
+                break
             if log is not None:
-                here.append((start, word[start:end], log))
-        arcs.append(here)
-        reach.append(_log_sum([reach[start] + log for start, _, log in here]))
+                arcs[end].append((start, piece, log))
     return reach, arcs
 
 
@@ -126,7 +135,8 @@ def refined(words: DataFrame, pieces: Pieces) -> Pieces:
     if not n_words:
         return pieces
     total = sum(sums.values())
-    weights = {piece: sums.get(piece, 0.0) + 0.01 for piece in pieces.logs}
+    weights = {piece: sums.get(piece, 0.0) + 0.01
+               for piece, log in pieces.logs.items() if log is not None}
     return _normalised(weights, n_words / (n_words + total))
 
 

@@ -14,7 +14,7 @@ from ledgerline.llm import subword_lattice as lattice
 from .rows import documents, odd_texts
 
 PIECES = lattice.Pieces({b"a": math.log(0.3), b"b": math.log(0.2), b"ab": math.log(0.2),
-                         b"ba": math.log(0.1)}, math.log(0.2), 2)
+                         b"ba": math.log(0.1)}, math.log(0.2))
 
 
 def segmentations(word: bytes):
