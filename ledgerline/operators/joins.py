@@ -34,7 +34,8 @@ def join_splitting_hot_keys(fact: DataFrame, dim: DataFrame, key: str,
     Rows of hot keys meet their dimension rows through a broadcast of at
     most ``limit`` dimension rows, so they never pass through the shuffle;
     the remaining rows take an ordinary shuffled join in which no key holds
-    more than about 1/``limit`` of the rows.  ``hot`` is a result of
+    more than about 1/``limit`` of the rows.  Rows without a key match nothing
+    and are not shuffled either.  ``hot`` is a result of
     ``hot_keys`` (computed from ``fact`` when not given); its size bound is
     what makes the broadcasts safe.  The result is the plain join's,
     whichever keys are called hot.
@@ -43,6 +44,10 @@ def join_splitting_hot_keys(fact: DataFrame, dim: DataFrame, key: str,
         raise ValueError("how must be 'inner' or 'left'")
     hot = F.broadcast(hot if hot is not None else hot_keys(fact, key, limit))
     hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
-    hot_rows = fact.join(hot, key, "left_semi").join(hot_dim, key, how)
-    cold_rows = fact.join(hot, key, "left_anti").join(dim, key, how)
-    return hot_rows.unionByName(cold_rows)
+    named = fact.where(F.col(key).isNotNull())
+    hot_rows = named.join(hot, key, "left_semi").join(hot_dim, key, how)
+    cold_rows = named.join(hot, key, "left_anti").join(dim, key, how)
+    joined = hot_rows.unionByName(cold_rows)
+    if how == "inner":
+        return joined
+    return joined.unionByName(fact.where(F.col(key).isNull()), allowMissingColumns=True)

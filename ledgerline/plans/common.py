@@ -9,11 +9,6 @@ from ..functions import cent_total, conform_segment, is_open
 from ..operators import distinct_rows
 from ..sources import RAW_ORDERS
 
-# Column metadata flag marking an order table whose rows are already distinct
-# (the cleaned order table).  It sits on o_orderkey, is stored with the table
-# by Spark's Parquet writer and survives filters and other row-preserving steps.
-DISTINCT_ROWS_FLAG = "ledgerline.distinct_rows"
-
 # DuckDB spelling of the cent and segment rules, for the SQL statements that
 # state what each job returns.
 SQL_CENTS = "CAST(round(o_totalprice * 100) AS BIGINT)"
@@ -22,34 +17,16 @@ SQL_SEGMENT = r"NULLIF(upper(regexp_replace(c_mktsegment, '^\s+|\s+$', '', 'g'))
 SQL_TRIMMED_NAME = r"regexp_replace(c_name, '^\s+|\s+$', '', 'g')"
 
 
-def mark_distinct(orders: DataFrame) -> DataFrame:
-    """Declare that ``orders`` (all order columns) holds no two equal rows,
-    so the jobs skip their own dedupe shuffle.  Mark only tables that are
-    distinct, such as the cleaned order table; a union with other rows must
-    be deduplicated again."""
-    key = orders.schema["o_orderkey"]
-    return orders.withMetadata("o_orderkey", {**key.metadata, DISTINCT_ROWS_FLAG: True})
-
-
-def is_marked_distinct(orders: DataFrame) -> bool:
-    """True for a full order table carrying the distinct-rows flag."""
-    if set(orders.columns) != set(RAW_ORDERS.fieldNames()):
-        return False
-    return bool(orders.schema["o_orderkey"].metadata.get(DISTINCT_ROWS_FLAG))
-
-
 def distinct_orders(raw_orders: DataFrame) -> DataFrame:
-    """The feed's orders: rows equal in every column are one order.  A table
-    marked distinct (``mark_distinct``) is returned as it is."""
-    if is_marked_distinct(raw_orders):
-        return raw_orders
+    """The feed's orders: rows equal in every column are one order."""
     return distinct_rows(raw_orders)
 
 
 def read_clean_orders(spark: SparkSession, path: str) -> DataFrame:
     """Read a cleaned order table written by ``write_clean_orders``, with the
-    declared order schema and the distinct-rows flag."""
-    return mark_distinct(spark.read.schema(RAW_ORDERS).parquet(path))
+    declared order schema.  It can be united with new deliveries: reports
+    remove copies again, whatever they are given."""
+    return spark.read.schema(RAW_ORDERS).parquet(path)
 
 
 def distinct_open_orders(raw_orders: DataFrame, with_customer: bool = True) -> DataFrame:

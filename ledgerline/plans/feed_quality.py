@@ -15,16 +15,16 @@ from ..operators import (copies_per_row, hot_keys, join_splitting_hot_keys, key_
 from ..session import scratch_path
 from ..sources import (RAW_CUSTOMERS, RAW_NATIONS, RAW_ORDERS, read_table,
                        write_and_reload, write_table)
-from .common import SQL_CENT_TOTAL, SQL_SEGMENT, distinct_orders, mark_distinct
+from .common import SQL_CENT_TOTAL, SQL_SEGMENT, distinct_orders
 
 DEDUPE_RAW_ORDERS_SQL = "SELECT DISTINCT * FROM raw_orders"
 
 
 def write_clean_orders(spark: SparkSession, tables_dir: str, out_path: str) -> str:
     """Job: read the raw order feed with its declared schema and write its
-    distinct rows as the cleaned order table, flagged as distinct so that
-    reports fed from it (see ``read_clean_orders``) skip their dedupe."""
-    clean = mark_distinct(distinct_orders(read_table(spark, tables_dir, "raw_orders")))
+    distinct rows as the cleaned order table (see
+    ``read_clean_orders``)."""
+    clean = distinct_orders(read_table(spark, tables_dir, "raw_orders"))
     return write_table(clean, out_path)
 
 
@@ -61,16 +61,18 @@ SELECT o_orderkey, o_custkey, o_orderstatus, 'negative_price' FROM f
 """
 
 
-def check_order_rules(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+def check_order_rules(raw_orders: DataFrame, raw_customers: DataFrame,
+                      already_distinct: bool = False) -> DataFrame:
     """Distinct orders with ``broken_rules``: the names of every rule each
     one breaks (empty when it breaks none).
 
     Whether a customer key is known needs the customer table per order; the
     join sends the few keys holding a large share of the orders (counted on
     the raw key column) through a bounded broadcast and shuffles only the
-    rest.
+    rest.  ``already_distinct`` says that no two rows are equal, and saves
+    the search for copies.
     """
-    orders = distinct_orders(raw_orders)
+    orders = raw_orders if already_distinct else distinct_orders(raw_orders)
     known = raw_customers.select(F.col("c_custkey").alias("o_custkey"),
                                  F.lit(True).alias("_known"))
     flagged = join_splitting_hot_keys(orders, known, "o_custkey", how="left",

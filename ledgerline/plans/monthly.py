@@ -3,7 +3,7 @@ customers (estimated) and the open and finished value trend per segment."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import cent_total, cents, month_start
@@ -62,17 +62,18 @@ WITH m AS (
   WHERE o.o_orderstatus IN ('O', 'F')
   GROUP BY 1, 2)
 SELECT segment, month, open_cents, finished_cents,
-       open_cents - lag(open_cents) OVER w AS open_change,
-       finished_cents - lag(finished_cents) OVER w AS finished_change
+       open_cents - any_value(open_cents) OVER w AS open_change,
+       finished_cents - any_value(finished_cents) OVER w AS finished_change
 FROM m
-WINDOW w AS (PARTITION BY segment ORDER BY month)
+WINDOW w AS (PARTITION BY segment ORDER BY month
+             RANGE BETWEEN INTERVAL 1 MONTH PRECEDING AND INTERVAL 1 MONTH PRECEDING)
 """
 
 
 def trend_segment_month_value(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Per conformed segment and order month: cents of open and of finished
-    distinct orders, and their change from the segment's previous month with
-    such orders (null for its first month or when either side is null).
+    distinct orders, and their change from the calendar month before (null when
+    the segment has no such orders in that month or when either side is null).
 
     Orders fold per (customer, month) before the customer join; the lag runs
     over the small (segment, month) table.
@@ -89,10 +90,14 @@ def trend_segment_month_value(raw_orders: DataFrame, raw_customers: DataFrame) -
         F.sum("open_cents").cast("bigint").alias("open_cents"),
         F.sum("finished_cents").cast("bigint").alias("finished_cents"))
     previous = Window.partitionBy("segment").orderBy("month")
+    follows = F.add_months(F.lag("month").over(previous), 1) == F.col("month")
+
+    def change(name: str) -> Column:
+        return F.when(follows, F.col(name) - F.lag(name).over(previous)).alias(name.replace("cents", "change"))
+
     return per_month.select(
         "segment", "month", "open_cents", "finished_cents",
-        (F.col("open_cents") - F.lag("open_cents").over(previous)).alias("open_change"),
-        (F.col("finished_cents") - F.lag("finished_cents").over(previous)).alias("finished_change"))
+        change("open_cents"), change("finished_cents"))
 
 
 def segment_month_value_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,7 @@
-"""Write every report for one delivery of the feed, deduplicating once.
+"""Write every report for one delivery of the feed, from one cleaned table.
 
-Removing the feed's copies is the one step that shuffles whole order rows.
-This run does it once: it stores the cleaned order table (flagged as
-distinct), then builds each report from that table, so the reports skip the
-dedupe and read only the columns they use.  Reports about the delivery
+This run stores the order table without copies, then builds each report from
+that table.  Reports about the delivery
 itself (repeated keys, daily volume with copies, rows per month, column
 profiles) read the raw feed as delivered.
 """
@@ -16,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import key_repeats, profile_tables
 from .plans import customers, dimensions, feed_quality, monthly, open_orders, value_distribution
-from .plans.common import distinct_orders, mark_distinct, read_clean_orders
+from .plans.common import distinct_orders, read_clean_orders
 from .sources import read_table, write_table
 
 # Report name -> (builder, names of its inputs).  "orders" is the cleaned
@@ -81,7 +79,7 @@ def write_all_reports(spark: SparkSession, tables_dir: str, out_dir: str,
     return the written paths by name."""
     base = out_dir.rstrip("/")
     raw = read_table(spark, tables_dir, "raw_orders")
-    clean_path = write_table(mark_distinct(distinct_orders(raw)), f"{base}/clean_orders")
+    clean_path = write_table(distinct_orders(raw), f"{base}/clean_orders")
     inputs = {"raw_orders": raw, "orders": read_clean_orders(spark, clean_path),
               "customers": read_table(spark, tables_dir, "raw_customers"),
               "nations": read_table(spark, tables_dir, "raw_nations")}

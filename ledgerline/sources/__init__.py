@@ -3,7 +3,7 @@
 from .schemas import (CUSTOMER, ORDERS, RAW_CUSTOMERS, RAW_NATIONS, RAW_ORDERS,
                       TABLE_SCHEMAS)
 from .sinks import write_and_reload, write_table
-from .streams import read_parquet_stream, stream_source_pattern
+from .streams import read_parquet_stream, stream_source_pattern, with_plain_zero
 from .tables import (read_raw_customers, read_raw_nations, read_raw_orders,
                      read_table, table_path)
 
@@ -11,5 +11,5 @@ __all__ = [
     "CUSTOMER", "ORDERS", "RAW_CUSTOMERS", "RAW_NATIONS", "RAW_ORDERS",
     "TABLE_SCHEMAS", "read_parquet_stream", "read_raw_customers",
     "read_raw_nations", "read_raw_orders", "read_table", "stream_source_pattern",
-    "table_path", "write_and_reload", "write_table",
+    "table_path", "with_plain_zero", "write_and_reload", "write_table",
 ]

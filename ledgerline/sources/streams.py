@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -29,3 +30,9 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_source_pattern(path))
+
+
+def with_plain_zero(orders: DataFrame) -> DataFrame:
+    """``orders`` with -0.0 prices as 0.0.  Grouping treats the two as equal, but
+    ``dropDuplicates`` on a stream would keep both copies of such an order."""
+    return orders.withColumn("o_totalprice", F.col("o_totalprice") + F.lit(0.0))

@@ -35,7 +35,8 @@ from ..functions import is_open
 from ..plans.common import (SQL_CENT_TOTAL, SQL_SEGMENT, customer_segments, fold_totals,
                             order_totals)
 from ..session import scratch_path
-from ..sources import RAW_ORDERS, read_parquet_stream, read_table, table_path
+from ..sources import (RAW_ORDERS, read_parquet_stream, read_table, table_path,
+                       with_plain_zero)
 
 RESULT_SCHEMA = "segment string, n_orders bigint, total_cents bigint"
 _VERSIONED_SCHEMA = RESULT_SCHEMA + ", batch_id bigint"
@@ -54,7 +55,7 @@ GROUP BY 1
 def new_open_orders(orders: DataFrame) -> DataFrame:
     """Open orders naming a customer, each distinct row once.  On a stream
     this is the stateful dedupe; each micro-batch holds only new orders."""
-    return (orders
+    return (with_plain_zero(orders)
             .where(is_open(F.col("o_orderstatus")) & F.col("o_custkey").isNotNull())
             .dropDuplicates())
 

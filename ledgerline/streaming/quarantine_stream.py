@@ -19,11 +19,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.common import mark_distinct
 from ..plans.feed_quality import (QUARANTINE_RAW_ORDERS_SQL, accepted_rows, check_order_rules,
                                   quarantine_rows)
 from ..session import scratch_path
-from ..sources import RAW_ORDERS, read_parquet_stream, read_table, table_path
+from ..sources import (RAW_ORDERS, read_parquet_stream, read_table, table_path,
+                       with_plain_zero)
 
 QUARANTINE_COLUMNS = ("o_orderkey", "o_custkey", "o_orderstatus", "reason")
 
@@ -41,7 +41,7 @@ def check_batch(batch: DataFrame, batch_id: int, customers: DataFrame, out_dir:
     rows and accepted orders as version ``batch_id`` of both tables."""
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checked = check_order_rules(mark_distinct(batch), customers)
+        checked = check_order_rules(batch, customers, already_distinct=True)
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             quarantine_rows(checked).write.mode("overwrite").parquet(
@@ -64,7 +64,7 @@ def start_quarantine_stream(spark: SparkSession, orders_source: str, customers:
     Restarting with the same ``checkpoint_path`` carries on where the
     previous run stopped."""
     orders = read_parquet_stream(spark, orders_source, RAW_ORDERS, max_files_per_trigger)
-    writer = (orders.dropDuplicates().writeStream
+    writer = (with_plain_zero(orders).dropDuplicates().writeStream
               .outputMode("append")
               .option("checkpointLocation", checkpoint_path)
               .foreachBatch(lambda batch, batch_id: check_batch(batch, batch_id, customers,
