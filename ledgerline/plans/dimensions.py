@@ -23,7 +23,7 @@ def profile_phone_formats(raw_customers: DataFrame) -> DataFrame:
     """Customers per phone layout ('standard' NN-NNN-NNN-NNNN, 'other',
     'missing') with the smallest customer key of each as an example."""
     phone = F.col("c_phone")
-    # In Java's patterns "$" also matches before a last line end; "\\z" does not.
+    # In Java's patterns "$" also matches before a last line end; "\z" does not.
     layout = (F.when(phone.isNull(), "missing")
               .when(phone.rlike(STANDARD_PHONE.removesuffix("$") + r"\z"), "standard")
               .otherwise("other"))
