@@ -120,7 +120,8 @@ def _encode_short(text: Column, ranks_path: str) -> Column:
         table = vocabulary(ranks_path)
         return _lists([table.encode(_PRE_TOKEN.findall(text or "")) for text in texts.to_pylist()])
 
-    return ids(text)
+    # Otherwise Spark encodes a text again for every function that takes its ids.
+    return ids.asNondeterministic()(text)
 
 
 def _encode_long(texts: DataFrame, ranks_path: str) -> DataFrame:
