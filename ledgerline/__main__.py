@@ -30,9 +30,6 @@ from .sources import read_table, write_table
 from .streaming import (customer_keys, segment_lookup, start_open_order_stream,
                         start_quarantine_stream)
 
-ROCKSDB_STATE_STORE = ("org.apache.spark.sql.execution.streaming.state."
-                       "RocksDBStateStoreProvider")
-
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerline")
@@ -79,10 +76,6 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {summary}")
         return 0
     conf = dict(item.split("=", 1) for item in args.conf)
-    if args.command in ("stream", "quarantine-stream"):
-        # The dedupe state holds every distinct order the stream has seen;
-        # RocksDB keeps it on local disk instead of the executors' heap.
-        conf.setdefault("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     spark = build_session(master=args.master, conf=conf)
     if args.command == "run":
         result = JOBS[args.job](spark, args.tables)

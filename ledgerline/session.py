@@ -20,6 +20,11 @@ DEFAULT_CONF = {
 }
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = ("org.apache.spark.sql.execution.streaming.state."
+                       "RocksDBStateStoreProvider")
+
+
 def build_session(app_name: str = "ledgerline", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or fetch) a session with the defaults above plus ``conf``."""
@@ -31,6 +36,14 @@ def build_session(app_name: str = "ledgerline", master: str | None = None,
     return builder.getOrCreate()
 
 
+def keep_stream_state_on_disk(spark: SparkSession) -> None:
+    """Let streams started from now on keep their state in RocksDB, on local
+    disk, instead of on the executors' heap.  A state store that the session
+    already names stays."""
+    if not spark.conf.get(STATE_STORE, None):
+        spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -26,6 +26,18 @@ RAW_ORDERS = _schema(
     ("o_comment", StringType()),
 )
 
+# Later deliveries of orders; a higher d_delivery is later.
+RAW_REDELIVERIES = StructType([StructField("d_delivery", LongType(), True), *RAW_ORDERS.fields])
+
+# The lines of the delivered orders.
+RAW_ORDER_LINES = _schema(
+    ("l_orderkey", LongType()),
+    ("l_linenumber", IntegerType()),
+    ("l_item", StringType()),
+    ("l_quantity", IntegerType()),
+    ("l_price", DoubleType()),
+)
+
 # The raw customer feed; c_custkey is unique.
 RAW_CUSTOMERS = _schema(
     ("c_custkey", LongType()),
@@ -65,6 +77,8 @@ CUSTOMER = _schema(
 
 TABLE_SCHEMAS = {
     "raw_orders": RAW_ORDERS,
+    "raw_redeliveries": RAW_REDELIVERIES,
+    "raw_order_lines": RAW_ORDER_LINES,
     "raw_customers": RAW_CUSTOMERS,
     "raw_nations": RAW_NATIONS,
     "orders": ORDERS,

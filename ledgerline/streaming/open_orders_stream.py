@@ -20,13 +20,13 @@ The totals are a small table versioned by batch id
 (``<totals>/batch_id=N``).  A batch that is replayed after a failure reads
 the same previous version and rewrites the same folder, so together with the
 stream's checkpoint (offsets and dedupe state) a restart neither loses nor
-double counts orders.  Readers take the newest version.
+double counts orders.  A batch whose previous version is gone fails instead
+of counting from zero.  Readers take the newest version.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,8 +34,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions import is_open
 from ..plans.common import (SQL_CENT_TOTAL, SQL_SEGMENT, customer_segments, fold_totals,
                             order_totals)
-from ..session import scratch_path
-from ..sources import (RAW_ORDERS, read_parquet_stream, read_table, table_path,
+from ..session import keep_stream_state_on_disk, scratch_path
+from ..sources import (RAW_ORDERS, read_if_exists, read_parquet_stream, read_table, table_path,
                        with_plain_zero)
 
 RESULT_SCHEMA = "segment string, n_orders bigint, total_cents bigint"
@@ -73,22 +73,9 @@ def segment_totals_of(orders: DataFrame, segments: DataFrame) -> DataFrame:
     return fold_totals(per_customer.join(segments, "o_custkey"), ["segment"])
 
 
-def _versions(spark: SparkSession, totals_path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_VERSIONED_SCHEMA).parquet(totals_path)
-    except AnalysisException:
-        return None
-
-
-def read_stream_result(spark: SparkSession, totals_path: str,
-                       before_batch: int | None = None) -> DataFrame:
-    """The newest totals version (older than ``before_batch`` when given);
-    empty before the stream's first batch."""
-    versions = _versions(spark, totals_path)
-    if versions is None:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    if before_batch is not None:
-        versions = versions.where(F.col("batch_id") < before_batch)
+def read_stream_result(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The newest totals version; empty before the stream's first batch."""
+    versions = read_if_exists(spark, totals_path, _VERSIONED_SCHEMA)
     newest = versions.select(F.max("batch_id")).scalar()
     return versions.where(F.col("batch_id") == newest).drop("batch_id")
 
@@ -97,9 +84,11 @@ def fold_batch_into_totals(spark: SparkSession, batch: DataFrame, batch_id: int,
                            segments: DataFrame, totals_path: str) -> None:
     """Add one micro-batch of new distinct open orders to the totals and
     store the sums as version ``batch_id`` (rewritten whole on a replay)."""
-    previous = read_stream_result(spark, totals_path, before_batch=batch_id)
-    combined = fold_totals(previous.unionByName(segment_totals_of(batch, segments)), ["segment"])
-    combined.coalesce(1).write.mode("overwrite").parquet(f"{totals_path}/batch_id={batch_id}")
+    totals = segment_totals_of(batch, segments)
+    if batch_id > 0:
+        previous = spark.read.schema(RESULT_SCHEMA).parquet(f"{totals_path}/batch_id={batch_id - 1}")
+        totals = fold_totals(previous.unionByName(totals), ["segment"])
+    totals.coalesce(1).write.mode("overwrite").parquet(f"{totals_path}/batch_id={batch_id}")
 
 
 def start_open_order_stream(spark: SparkSession, orders_source: str, segments: DataFrame,
@@ -116,6 +105,7 @@ def start_open_order_stream(spark: SparkSession, orders_source: str, segments: D
     ``available_now`` processes what has arrived and stops; otherwise the
     query keeps running, triggering every ``processing_time``.
     """
+    keep_stream_state_on_disk(spark)
     orders = read_parquet_stream(spark, orders_source, RAW_ORDERS, max_files_per_trigger)
 
     def fold(batch: DataFrame, batch_id: int) -> None:

@@ -15,17 +15,16 @@ table folder whole.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.feed_quality import (QUARANTINE_RAW_ORDERS_SQL, accepted_rows, check_order_rules,
                                   quarantine_rows)
-from ..session import scratch_path
-from ..sources import (RAW_ORDERS, read_parquet_stream, read_table, table_path,
+from ..session import keep_stream_state_on_disk, scratch_path
+from ..sources import (RAW_ORDERS, read_if_exists, read_parquet_stream, read_table, table_path,
                        with_plain_zero)
 
-QUARANTINE_COLUMNS = ("o_orderkey", "o_custkey", "o_orderstatus", "reason")
+QUARANTINE_SCHEMA = "o_orderkey bigint, o_custkey bigint, o_orderstatus string, reason string"
 
 # The stream's final result is the batch quarantine of the whole feed.
 QUARANTINE_RAW_ORDERS_STREAM_SQL = QUARANTINE_RAW_ORDERS_SQL
@@ -63,6 +62,7 @@ def start_quarantine_stream(spark: SparkSession, orders_source: str, customers:
     ``customers`` needs only ``c_custkey`` (see ``customer_keys``).
     Restarting with the same ``checkpoint_path`` carries on where the
     previous run stopped."""
+    keep_stream_state_on_disk(spark)
     orders = read_parquet_stream(spark, orders_source, RAW_ORDERS, max_files_per_trigger)
     writer = (with_plain_zero(orders).dropDuplicates().writeStream
               .outputMode("append")
@@ -79,13 +79,8 @@ def start_quarantine_stream(spark: SparkSession, orders_source: str, customers:
 def read_checked_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """All batches of the ``quarantine`` or ``accepted`` table; empty before
     the first batch."""
-    columns = QUARANTINE_COLUMNS if name == "quarantine" else tuple(RAW_ORDERS.fieldNames())
-    try:
-        return spark.read.parquet(f"{out_dir}/{name}").select(*columns)
-    except AnalysisException:
-        schema = ("o_orderkey bigint, o_custkey bigint, o_orderstatus string, reason string"
-                  if name == "quarantine" else RAW_ORDERS)
-        return spark.createDataFrame([], schema)
+    schema = QUARANTINE_SCHEMA if name == "quarantine" else RAW_ORDERS
+    return read_if_exists(spark, f"{out_dir}/{name}", schema).drop("batch_id")
 
 
 def quarantine_raw_orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ledgerline.session import ROCKSDB_STATE_STORE, STATE_STORE
 from ledgerline.sources import RAW_ORDERS, read_table
 from ledgerline.streaming import open_orders_stream as stream
 
@@ -88,3 +91,39 @@ def test_quarantine_stream_restarts_without_loss_or_repeats(spark, data_root, tm
                        checking.QUARANTINE_RAW_ORDERS_STREAM_SQL, tables)
     accepted = checking.read_checked_table(spark, out, "accepted")
     assert accepted.count() == accepted.distinct().count()
+
+
+def test_lost_totals_stop_the_stream(spark, data_root, tmp_path):
+    tables = table_set(data_root, "sf0.001")
+    raw = read_table(spark, tables, "raw_orders")
+    feed, progress = tmp_path / "feed", str(tmp_path / "progress")
+    feed.mkdir()
+    segments = stream.segment_lookup(read_table(spark, tables, "raw_customers"))
+    _land(spark, raw.where("o_orderkey % 2 = 0"), str(feed), "part-0")
+    stream.start_open_order_stream(spark, str(feed), segments, str(tmp_path / "totals"),
+                                   progress).awaitTermination()
+    assert spark.conf.get(STATE_STORE) == ROCKSDB_STATE_STORE
+    _land(spark, raw.where("o_orderkey % 2 = 1"), str(feed), "part-1")
+    with pytest.raises(StreamingQueryException):
+        stream.start_open_order_stream(spark, str(feed), segments, str(tmp_path / "elsewhere"),
+                                       progress).awaitTermination()
+    segments.unpersist()
+
+
+def test_a_replayed_batch_changes_nothing(spark, data_root, tmp_path):
+    from ledgerline.streaming import quarantine_stream as checking
+
+    tables = table_set(data_root, "sf0.001")
+    orders = read_table(spark, tables, "raw_orders").distinct()
+    customers = read_table(spark, tables, "raw_customers")
+    segments = stream.segment_lookup(customers)
+    totals, out = str(tmp_path / "totals"), str(tmp_path / "out")
+    for batch_id in (0, 1, 1):
+        batch = orders.where(f"o_orderkey % 2 = {batch_id}")
+        stream.fold_batch_into_totals(spark, stream.new_open_orders(batch), batch_id, segments, totals)
+        checking.check_batch(batch, batch_id, customers, out)
+    segments.unpersist()
+    assert_matches_sql(stream.read_stream_result(spark, totals),
+                       stream.OPEN_ORDERS_BY_SEGMENT_STREAM_SQL, tables)
+    assert_matches_sql(checking.read_checked_table(spark, out, "quarantine"),
+                       checking.QUARANTINE_RAW_ORDERS_STREAM_SQL, tables)
