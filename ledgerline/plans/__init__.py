@@ -22,6 +22,8 @@ from .open_orders import (clerk_customer_spread, clerk_month_open_backlog, clerk
                           open_order_feed_by_segment,
                           open_orders_by_nation, open_orders_by_segment,
                           segment_priority_rollup, top_customers_per_segment)
+from .redeliveries import (current_orders, order_price_revisions, reconcile_order_totals,
+                           redelivery_contents)
 from .value_distribution import order_value_outliers, order_value_quantiles
 
 __all__ = [
@@ -39,4 +41,5 @@ __all__ = [
     "order_value_outliers", "order_value_quantiles", "orphan_order_counts", "quarantine_raw_orders",
     "repeated_order_keys", "segment_priority_rollup", "segment_value_profile",
     "top_customers_per_segment",
+    "current_orders", "order_price_revisions", "reconcile_order_totals", "redelivery_contents",
 ]

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("raw_orders", "raw_customers", "raw_nations", "orders", "customer")
+TABLES = ("raw_orders", "raw_redeliveries", "raw_order_lines", "raw_customers", "raw_nations", "orders", "customer")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
