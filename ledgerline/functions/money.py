@@ -10,9 +10,10 @@ def cents(price: Column) -> Column:
     ``price * 100`` rounded to the nearest integer with halves going away
     from zero (Spark's ``round`` is HALF_UP on the decimal value), so the
     sums built on it are exact integers whatever the addition order.
-    A null price stays null and therefore adds nothing to a ``sum``.
+    A null price stays null and therefore adds nothing to a ``sum``.  So does a
+    price that is no amount: NaN, infinite or beyond what a bigint holds.
     """
-    return F.round(price * 100).cast("bigint")
+    return F.round(price * 100).try_cast("bigint")
 
 
 def cent_total(price: Column) -> Column:

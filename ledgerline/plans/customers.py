@@ -5,7 +5,7 @@ and value deciles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import (cent_total, cents, conform_segment, is_open, month_start,
@@ -244,15 +244,14 @@ def cohort_customers_by_first_order(raw_orders: DataFrame) -> DataFrame:
 
     Orders shrink to distinct (customer, month) pairs first (copies and
     several orders in a month count once), so the hot customer is at most
-    one row per month; the first month per customer joins back one to one.
+    one row per month in the window that finds each customer's first month.
     """
     active = (raw_orders.where(F.col("o_custkey").isNotNull())
               .select("o_custkey", month_start(F.col("o_orderdate")).alias("month"))
               .distinct())
-    first = active.groupBy("o_custkey").agg(F.min("month").alias("cohort"))
-    joined = active.join(first, "o_custkey")
+    first = F.min("month").over(Window.partitionBy("o_custkey"))
     months_after = F.months_between(F.col("month"), F.col("cohort")).cast("int")
-    return joined.groupBy("cohort", "month", months_after.alias("months_after")).agg(
+    return active.withColumn("cohort", first).groupBy("cohort", "month", months_after.alias("months_after")).agg(
         F.count(F.lit(1)).alias("n_customers"))
 
 
@@ -297,7 +296,7 @@ def split_customers_into_value_deciles(raw_orders: DataFrame, tiles: int = DECIL
                     .withColumn("_all", F.lit(0)))
     ranked = running_count_and_sum(per_customer, ["_all"], ["cents", "o_custkey"], "cents",
                                    "_position", "_running", ranges)
-    n = per_customer.select(F.count(F.lit(1))).scalar()
+    n = ranked.select(F.max("_position")).scalar()
     size = F.floor(n / tiles)
     extra = n - size * tiles
     big = extra * (size + 1)

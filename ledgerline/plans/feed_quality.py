@@ -307,13 +307,16 @@ def diff_order_versions(raw_orders: DataFrame) -> DataFrame:
 
     A column differs when its versions hold two different values or a value
     and a null.  Only min, max and counts per key are kept (partial
-    aggregates), so a key with very many versions never gathers them.
+    aggregates), so a key with very many versions never gathers them.  Rows
+    are partitioned by key first: that one shuffle serves the search for copies
+    and the totals per key.
     """
     aggs = [F.count(F.lit(1)).alias("n_versions")]
     for c in _VERSIONED_COLUMNS:
         aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"),
                  F.count(c).alias(f"_n_{c}")]
-    per_key = distinct_orders(raw_orders).groupBy("o_orderkey").agg(*aggs)
+    by_key = raw_orders.repartition("o_orderkey")
+    per_key = distinct_orders(by_key).groupBy("o_orderkey").agg(*aggs)
     differs = [F.when((F.col(f"_min_{c}") != F.col(f"_max_{c}"))
                       | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("n_versions"))),
                       F.lit(c)) for c in _VERSIONED_COLUMNS]

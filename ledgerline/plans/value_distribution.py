@@ -10,6 +10,10 @@ from ..sources import read_table
 from .common import customer_segments, distinct_orders
 
 QUANTILES = (0.5, 0.9, 0.99)
+# Rank error of a sketch of this size: about n/800.  Prices fewer than it are exact.
+SKETCH_SIZE = 4096
+# Sketches of a segment are first merged by this many tasks, then by one.
+MERGE_TASKS = 64
 
 
 def estimate_order_value_quantiles(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
@@ -18,16 +22,20 @@ def estimate_order_value_quantiles(raw_orders: DataFrame, raw_customers: DataFra
 
     Each distinct priced order needs its customer's segment, so the join is
     per order; hot customer keys go through a bounded broadcast and only
-    the rest is shuffled.  The percentiles come from mergeable quantile
-    summaries (rank error at most n/10,000), built per task and merged.
+    the rest is shuffled.  The percentiles come from KLL sketches, built per
+    task and merged in two levels, so no task receives those of all tasks.
     """
     joined = priced_orders_with_segment(raw_orders, raw_customers)
-    summary = joined.groupBy("segment").agg(
-        F.count("o_totalprice").alias("n_values"),
-        approx_quantiles(F.col("o_totalprice"), list(QUANTILES)).alias("_q"))
+    parts = (joined.withColumn("_part", F.spark_partition_id() % MERGE_TASKS)
+             .groupBy("segment", "_part")
+             .agg(F.count("o_totalprice").alias("_n"),
+                  F.kll_sketch_agg_double("o_totalprice", SKETCH_SIZE).alias("_sketch")))
+    summary = parts.groupBy("segment").agg(
+        F.sum("_n").cast("bigint").alias("n_values"),
+        F.kll_merge_agg_double("_sketch", SKETCH_SIZE).alias("_sketch"))
     return summary.select("segment", "n_values",
-                          *[F.col("_q")[i].alias(name)
-                            for i, name in enumerate(("p50", "p90", "p99"))])
+                          *[F.kll_sketch_get_quantile_double("_sketch", F.lit(q)).alias(name)
+                            for q, name in zip(QUANTILES, ("p50", "p90", "p99"))])
 
 
 def order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

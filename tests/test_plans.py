@@ -14,8 +14,9 @@ from ledgerline.jobs import JOBS
 
 from .conftest import table_set
 
-STORING_JOBS = {"dedupe_raw_orders", "conform_customers", "quarantine_raw_orders",
-                "open_orders_by_segment_stream", "quarantine_raw_orders_stream"}
+STORING_JOBS = {"dedupe_raw_orders", "current_orders", "conform_customers",
+                "quarantine_raw_orders", "open_orders_by_segment_stream",
+                "quarantine_raw_orders_stream"}
 
 
 def formatted_plan(df) -> str:
@@ -81,3 +82,8 @@ def test_column_profile_scans_one_column_at_a_time(spark, data_root):
     assert len(schemas) == 9 + 8 + 3
     assert all("," not in fields for fields in schemas)
     assert "Expand" not in plan
+
+
+def test_comparing_versions_shuffles_the_orders_once(spark, data_root):
+    df = JOBS["order_version_diff"](spark, table_set(data_root, "sf0.001"))
+    assert len(re.findall(r"Exchange \(\d+\)$", formatted_plan(df), re.M)) == 1

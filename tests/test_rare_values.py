@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from ledgerline.functions import cent_total
 from ledgerline.operators.joins import join_splitting_hot_keys
 from ledgerline.plans import dimensions, monthly
 from ledgerline.sources import RAW_CUSTOMERS, RAW_ORDERS
@@ -49,3 +50,9 @@ def test_streams_count_copies_with_a_negative_zero_once(spark, tmp_path):
     customers(spark).write.parquet(f"{folder}/raw_customers.parquet")
     assert [r.n_orders for r in open_orders_by_segment_stream(spark, folder).collect()] == [1]
     assert quarantine_raw_orders_stream(spark, folder).count() == 1
+
+
+def test_a_price_that_is_no_amount_adds_nothing(spark):
+    orders = spark.createDataFrame([order(1, float("nan"), 1), order(2, float("inf"), 1),
+                                    order(3, 2.5, 1)], RAW_ORDERS)
+    assert orders.agg(cent_total(orders.o_totalprice)).first()[0] == 250
