@@ -18,6 +18,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import join_splitting_hot_keys
+
+from .storage import stored
+
 CACHE_SCHEMA = "tokenizer string, digest string, n_tokens bigint"
 SPACE = "▁"
 _CACHED_CHUNKS = 1 << 20
@@ -96,7 +100,8 @@ def count_tokens(docs: DataFrame, model_path: str, cache_path: str) -> DataFrame
     of the text as the tokenizer sees it, which doesn't tell its own sign for a
     space from a space.  Null texts count like empty ones, as 0; repeated rows
     stay; only ``doc_id`` and ``text`` are read.  New counts are appended to
-    ``cache_path``.
+    ``cache_path``.  Rows of a text that much of the table repeats meet their count
+    without a shuffle.
     """
     spark = docs.sparkSession
     version = tokenizer_version(model_path)
@@ -108,6 +113,7 @@ def count_tokens(docs: DataFrame, model_path: str, cache_path: str) -> DataFrame
     (misses.select(F.lit(version).alias("tokenizer"), "digest",
                    _count(F.col("text"), model_path).alias("n_tokens"))
      .write.mode("append").parquet(cache_path))
-    rows = docs.select("doc_id", digest, F.octet_length(text).cast("bigint").alias("n_bytes"))
-    return (rows.join(read_cache(spark, cache_path, version), "digest")
+    rows = stored(docs.select("doc_id", digest, F.octet_length(text).cast("bigint").alias("n_bytes")),
+                  "text-digests")
+    return (join_splitting_hot_keys(rows, read_cache(spark, cache_path, version), "digest")
             .select("doc_id", "n_bytes", "n_tokens"))
