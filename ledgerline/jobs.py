@@ -21,7 +21,7 @@ from .plans import (clerk_open_backlog, clerk_status_mix, column_null_profile,
                     order_value_quantiles, orphan_order_counts, quarantine_raw_orders,
                     repeated_order_keys, segment_priority_rollup, segment_value_profile,
                     top_customers_per_segment,
-                    current_orders, order_price_revisions, reconcile_order_totals,
+                    current_orders, order_facts, order_price_revisions, reconcile_order_totals,
                     redelivery_contents)
 from .streaming import open_orders_by_segment_stream, quarantine_raw_orders_stream
 
@@ -42,6 +42,6 @@ JOBS: dict[str, Job] = {
         late_row_share_by_month, customer_first_order_cohorts,
         clerk_month_open_backlog, customer_value_deciles, quarantine_raw_orders_stream,
         nation_segment_matrix, clerk_customer_spread, customer_reactivations,
-        order_value_outliers, current_orders, order_price_revisions, reconcile_order_totals,
+        order_value_outliers, order_facts, current_orders, order_price_revisions, reconcile_order_totals,
         redelivery_contents)
 }

@@ -10,6 +10,7 @@ from .customers import (conform_customers, customer_first_order_cohorts, custome
                         customer_reactivations, customer_value_deciles,
                         customers_without_orders)
 from .dimensions import customer_nation_integrity, customer_phone_formats
+from .facts import order_facts
 from .feed_quality import (column_null_profile, daily_feed_volume, dedupe_raw_orders,
                            late_order_rows, late_row_share_by_month, order_version_diff,
                            orphan_order_counts,
@@ -41,5 +42,5 @@ __all__ = [
     "order_value_outliers", "order_value_quantiles", "orphan_order_counts", "quarantine_raw_orders",
     "repeated_order_keys", "segment_priority_rollup", "segment_value_profile",
     "top_customers_per_segment",
-    "current_orders", "order_price_revisions", "reconcile_order_totals", "redelivery_contents",
+    "current_orders", "order_facts", "order_price_revisions", "reconcile_order_totals", "redelivery_contents",
 ]
