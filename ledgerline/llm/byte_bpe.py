@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 1 << 10
-_CACHED_PIECES = 1 << 19
+_CACHED_PIECES = 1 << 18
+# Texts of a batch that are in memory as Python objects at a time.
+_TOGETHER = 512
 _PRE_TOKEN = regex.compile(PATTERN)
 
 
@@ -118,7 +120,10 @@ def _encode_short(text: Column, ranks_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         table = vocabulary(ranks_path)
-        return _lists([table.encode(_PRE_TOKEN.findall(text or "")) for text in texts.to_pylist()])
+        return pa.concat_arrays([
+            _lists([table.encode(_PRE_TOKEN.findall(text or ""))
+                    for text in texts[start:start + _TOGETHER].to_pylist()])
+            for start in range(0, max(1, len(texts)), _TOGETHER)])
 
     # Otherwise Spark encodes a text again for every function that takes its ids.
     return ids.asNondeterministic()(text)
