@@ -22,7 +22,7 @@ from .storage import stored
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"""
                     r"""((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
          "track", "wbr"}
@@ -35,10 +35,14 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 _ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "head"}
 _ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog",
                 "alert", "alertdialog", "menu", "menubar", "form"}
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|"
-    r"side-?bar|menu|nav\w*|breadcrumbs?|footer|site-header|page-header|comments?|replies|disqus\w*|"
-    r"share|sharing|social|related|newsletter|subscribe|popup|modal|hidden)(?=$|[\s_-])", re.I)
+# Whole class names and ids that leave no doubt.  Names that layouts or sections of
+# a text also have, such as "menu", "related" or "hidden", are left to the template.
+_ASIDE_NAMES = {
+    "ad", "ads", "advert", "adverts", "advertisement", "advertisements", "adsbygoogle", "sponsored",
+    "breadcrumb", "breadcrumbs", "comments", "comment-list", "disqus_thread", "cookie-banner",
+    "cookie-bar", "cookie-consent", "cookie-notice", "footer", "site-footer", "page-footer",
+    "site-header", "nav", "navbar", "main-menu", "main-nav", "site-nav", "newsletter-signup",
+    "related-articles", "related-posts", "share-buttons", "social-links", "sidebar"}
 # Longer sibling lists are not aligned; all of their text counts as content.
 _MOST_PAIRS = 250_000
 # Pages that must have differed before what they share counts as template.
@@ -57,14 +61,32 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if not attributes:
         return False
     for name, *values in _ATTRIBUTE.findall(attributes):
-        value = "".join(values)
-        if name.lower() == "hidden" or (name.lower() == "role" and value.lower() in _ASIDE_ROLES) \
-                or (name.lower() != "role" and tag not in ("html", "body") and _ASIDE_NAMES.search(value)):
+        name, words = name.lower(), "".join(values).lower().split()
+        if name == "hidden" and words != ["until-found"] \
+                or name == "role" and not _ASIDE_ROLES.isdisjoint(words[:1]) \
+                or name in ("class", "id") and not _ASIDE_NAMES.isdisjoint(words):
             return True
     return False
 
 
-def _tidied(node: Node) -> Node:
+def _holders(texts: list[list[Node]]) -> set[int]:
+    """Ids of the elements that are or hold the page's main text, going by its tags.
+
+    ``texts`` has every article and main element, each behind those around it.
+    Of several articles the longest counts; others may be comments or cards.
+    """
+    articles = [path for path in texts if path[-1][0] == "article"]
+    if len(articles) > 1:
+        articles = [max(articles, key=lambda path: _length(path[-1]))]
+    mains = [path for path in texts if path[-1][0] == "main"]
+    return {id(node) for path in articles + mains for node in path}
+
+
+def _length(node: Node) -> int:
+    return sum(len(child) if isinstance(child, str) else _length(child) for child in node[1])
+
+
+def _tidied(node: Node, asides: set[int]) -> Node:
     children: list = []
     line: list[str] = []
 
@@ -78,11 +100,13 @@ def _tidied(node: Node) -> Node:
         child = todo.pop()
         if isinstance(child, str):
             line.append(child)
+        elif id(child) in asides:
+            continue
         elif child[0] in _INLINE:
             todo.extend(reversed(child[1]))
         else:
             end()
-            children.append(_tidied(child))
+            children.append(_tidied(child, asides))
     end()
     return [node[0], children]
 
@@ -91,17 +115,20 @@ def parse(page: str) -> Node:
     """The tree of a page, without scripts, styles and asides.
 
     Inline elements are dissolved: each text child is the tidied text of a whole
-    block, or of the part of it between two block elements.
+    block, or of the part of it between two block elements.  An aside that holds
+    the page's article or main element is none.
     """
     root: Node = ["", []]
     stack, at, articles = [root], 0, 0
+    asides: set[int] = set()
+    texts: list[list[Node]] = []
     while True:
         token = _TOKEN.search(page, at)
         text = page[at:token.start() if token else len(page)]
         if text:
             stack[-1][1].append(html.unescape(text))
         if token is None:
-            return _tidied(root)
+            return _tidied(root, asides - _holders(texts) if asides else asides)
         at = token.end()
         if not token[2]:
             continue
@@ -129,8 +156,11 @@ def parse(page: str) -> Node:
                 if stack[depth][0] not in _INLINE and stack[depth][0] != "p":
                     break
         node: Node = [tag, []]
-        if not _is_aside(tag, token[3], articles > 0):
-            stack[-1][1].append(node)
+        stack[-1][1].append(node)
+        if _is_aside(tag, token[3], articles > 0):
+            asides.add(id(node))
+        if tag in ("article", "main"):
+            texts.append([*stack, node])
         if tag not in _VOID and len(stack) < _DEPTH:
             stack.append(node)
             articles += tag == "article"

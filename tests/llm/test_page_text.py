@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ledgerline.llm import page_text
 
 ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body>
@@ -18,6 +20,24 @@ def test_article():
         "Title & more", "First line goes on", "Second inline <p> 3 < 4", "one", "two", "a", "b"]
 
 
+@pytest.mark.parametrize("attributes", [
+    'class="layout right-sidebar"', 'class="no-sidebar overflow-hidden"', 'class="post comments-open"',
+    'id="related-work"', 'id="naval-history"', 'style="overflow:hidden"', 'aria-hidden="false"',
+    'data-from="/the-hidden-valley"', "title='class=\"ad\"'", 'class="sidebar"', "hidden"])
+def test_names_of_layouts_and_sections_keep_their_text(attributes):
+    page = f"<body {attributes}><div {attributes}><article {attributes}><p>Long text</p></article></div>"
+    assert page_text.main_text(page) == "Long text"
+    if attributes not in ('class="sidebar"', "hidden"):
+        section = f"<article><p>One</p><section {attributes}><p>Two</p></section></article>"
+        assert page_text.main_text(section) == "One\n\nTwo"
+
+
+def test_asides_around_other_articles_go():
+    page = ("<form><main><article><p>A long enough text</p></article></main></form>"
+            "<div class='box Comments'><article>Nice!</article></div><p hidden>No</p>")
+    assert page_text.main_text(page) == "A long enough text"
+
+
 def page(i: int) -> str:
     return (f"<body><div>Daily News</div><div><p>Story {i}</p><p>Text <b>shared</b> {i * 7}</p></div>"
             "<div><p>All rights reserved</p></div></body>")
