@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -48,7 +49,7 @@ _MOST_PAIRS = 250_000
 # Pages that must have differed before what they share counts as template.
 _LEAST_PAGES = 3
 _SALTS = 64
-# Deeper elements count as children of the element at this depth.
+# The text of deeper elements counts as text of the element at this depth.
 _DEPTH = 200
 
 # A node is [name, children]; children are nodes and texts (str).
@@ -119,9 +120,18 @@ def parse(page: str) -> Node:
     the page's article or main element is none.
     """
     root: Node = ["", []]
-    stack, at, articles = [root], 0, 0
+    stack, at = [root], 0
+    opened: Counter[str] = Counter()
     asides: set[int] = set()
     texts: list[list[Node]] = []
+
+    def close(depth: int) -> None:
+        opened.subtract(node[0] for node in stack[depth:])
+        split = len(stack) > _DEPTH and any(node[0] not in _INLINE for node in stack[depth:])
+        del stack[depth:]
+        if split:
+            stack[-1][1].append(["", []])
+
     while True:
         token = _TOKEN.search(page, at)
         text = page[at:token.start() if token else len(page)]
@@ -134,11 +144,8 @@ def parse(page: str) -> Node:
             continue
         tag = token[2].lower()
         if token[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    articles -= sum(node[0] == "article" for node in stack[depth:])
-                    del stack[depth:]
-                    break
+            if opened[tag]:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth][0] == tag))
             continue
         if tag in _RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
@@ -151,19 +158,25 @@ def parse(page: str) -> Node:
             ended = _ENDS.get(tag, set()) | {"p"}
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] in ended:
-                    del stack[depth:]
+                    close(depth)
                     break
                 if stack[depth][0] not in _INLINE and stack[depth][0] != "p":
                     break
         node: Node = [tag, []]
-        stack[-1][1].append(node)
-        if _is_aside(tag, token[3], articles > 0):
-            asides.add(id(node))
+        aside = _is_aside(tag, token[3], opened["article"] > 0)
+        if len(stack) < _DEPTH or aside and stack[-1][1] is stack[_DEPTH - 1][1]:
+            stack[-1][1].append(node)
+            if aside:
+                asides.add(id(node))
+        else:
+            if tag not in _INLINE:
+                stack[-1][1].append(["", []])
+            node[1] = stack[-1][1]
         if tag in ("article", "main"):
-            texts.append([*stack, node])
-        if tag not in _VOID and len(stack) < _DEPTH:
+            texts.append([*stack[:_DEPTH], node])
+        if tag not in _VOID:
             stack.append(node)
-            articles += tag == "article"
+            opened[tag] += 1
 
 
 def _find(node: Node, tag: str) -> list[Node]:

@@ -38,6 +38,13 @@ def test_asides_around_other_articles_go():
     assert page_text.main_text(page) == "A long enough text"
 
 
+def test_text_in_and_after_a_deep_nest():
+    deep = ("<div>" * 250 + "in <b>the</b> nest<p>two</p>" + "<nav><div>menu</div></nav><div>three</div>four"
+            + "</div>" * 250)
+    page = f"<div><article><p>before</p>{deep}<p>after</p></article></div><footer>no</footer>"
+    assert page_text.main_text(page) == "before\n\nin the nest\n\ntwo\n\nthree\n\nfour\n\nafter"
+
+
 def page(i: int) -> str:
     return (f"<body><div>Daily News</div><div><p>Story {i}</p><p>Text <b>shared</b> {i * 7}</p></div>"
             "<div><p>All rights reserved</p></div></body>")
