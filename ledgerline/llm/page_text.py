@@ -14,7 +14,9 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +46,6 @@ _ASIDE_NAMES = {
     "cookie-bar", "cookie-consent", "cookie-notice", "footer", "site-footer", "page-footer",
     "site-header", "nav", "navbar", "main-menu", "main-nav", "site-nav", "newsletter-signup",
     "related-articles", "related-posts", "share-buttons", "social-links", "sidebar"}
-# Longer sibling lists are not aligned; all of their text counts as content.
-_MOST_PAIRS = 250_000
 # Pages that must have differed before what they share counts as template.
 _LEAST_PAGES = 3
 _SALTS = 64
@@ -206,33 +206,95 @@ def skeleton(node: Node) -> Node:
         child if isinstance(child, str) else skeleton(child) for child in node[1]]]
 
 
+def _with_texts(node: Node, texts: set[str]) -> Node:
+    """``node`` with these texts alone, and without elements that then hold none."""
+    children: list = []
+    for child in node[1]:
+        if isinstance(child, list):
+            child = _with_texts(child, texts)
+            if child[1]:
+                children.append(child)
+        elif child in texts:
+            children.append(child)
+    return [node[0], children]
+
+
 def matched(a: Node, b: Node) -> tuple[int, Node]:
     """Simple tree matching: the largest tree common to both, and its size.
 
-    Elements match by name and texts by being equal, in order, level by level.
+    Elements match by name if they have texts in common, and texts by being equal,
+    in order, level by level.  Texts that only one tree has go first, then equal
+    siblings at both ends are matched, which leaves little to align.
     """
+    a, b = _with_texts(a, set(blocks(b))), _with_texts(b, set(blocks(a)))
     x, y = a[1], b[1]
-    if len(x) * len(y) > _MOST_PAIRS:
-        return 1, [a[0], []]
-    best = [[(0, None)] * (len(y) + 1) for _ in range(len(x) + 1)]
-    for i, left in enumerate(x):
-        for j, right in enumerate(y):
-            size, common = 0, None
-            if isinstance(left, str) or isinstance(right, str):
-                if left == right:
-                    size, common = 1, left
-            elif left[0] == right[0]:
-                size, common = matched(left, right)
-            options = [best[i][j + 1], best[i + 1][j]]
-            if size:
-                options.append((best[i][j][0] + size, (best[i][j][1], common)))
-            best[i + 1][j + 1] = max(options, key=lambda option: option[0])
-    size, chain = best[-1][-1]
-    children = []
-    while chain:
-        chain, common = chain
-        children.append(common)
-    return size + 1, [a[0], children[::-1]]
+    least = min(len(x), len(y))
+    start = next((i for i in range(least) if x[i] != y[i]), least)
+    end = next((i for i in range(least - start) if x[-1 - i] != y[-1 - i]), least - start)
+    common = [a[0], [*x[:start], *_aligned(x[start:len(x) - end], y[start:len(y) - end]),
+                     *x[len(x) - end:]]]
+    return _size(common), common
+
+
+def _signs(child: Node | str) -> set[tuple[str, str]]:
+    return {(child[0], text) for text in blocks(child)} if isinstance(child, list) else {("", child)}
+
+
+def _aligned(x: list, y: list) -> list:
+    """What two lists of siblings have in common, in order, of the largest total size.
+
+    Hirschberg's method: the memory grows with the length of the lists, not with
+    their product.  Equal siblings are compared once.
+    """
+    if not x or not y:
+        return []
+    names = [repr(child) for child in y]
+    places: dict[str, list[int]] = {}
+    holders: dict[tuple[str, str], set[str]] = {}
+    for j, name in enumerate(names):
+        if name not in places:
+            for sign in _signs(y[j]):
+                holders.setdefault(sign, set()).add(name)
+        places.setdefault(name, []).append(j)
+    shared: dict[str, dict[str, tuple[int, Node | str]]] = {}
+    for child in x:
+        if (own := repr(child)) not in shared:
+            shared[own] = {}
+            for name in set().union(*(holders.get(sign, ()) for sign in _signs(child))):
+                size, common = matched(child, y[places[name][0]]) if isinstance(child, list) else (1, child)
+                if common[1:] != [[]]:
+                    shared[own][name] = size, common
+    rows = [own for own in map(repr, x) if shared[own]]
+    spots = {name: np.array(at) for name, at in places.items()}
+
+    @lru_cache(maxsize=128)
+    def sizes(own: str) -> np.ndarray:
+        found = np.zeros(len(y), np.int64)
+        for name, (size, _) in shared[own].items():
+            found[spots[name]] = size
+        return found
+
+    def totals(rows: list[str], part: slice) -> np.ndarray:
+        best = np.zeros(len(names[part]) + 1, np.int64)
+        for row in rows:
+            best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + sizes(row)[part]))
+        return best
+
+    chain, todo = [], [(0, len(rows), 0, len(y))]
+    while todo:
+        first, last, low, high = todo.pop()
+        if first == last or low == high:
+            continue
+        if last - first == 1:
+            found = sizes(rows[first])[low:high]
+            if found.any():
+                chain.append(shared[rows[first]][names[low + int(found.argmax())]][1])
+            continue
+        middle = (first + last) // 2
+        behind = totals(rows[middle:last][::-1], slice(high - 1, low - 1 if low else None, -1))
+        cut = low + int((totals(rows[first:middle], slice(low, high)) + behind[::-1]).argmax())
+        todo += [(middle, last, cut, high), (first, middle, low, cut)]
+    return chain
 
 
 def merged(a: list | None, b: list) -> list:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import random
+
 import pytest
 
 from ledgerline.llm import page_text
@@ -70,3 +73,41 @@ def test_matching_finds_the_largest_common_tree():
     a = ["r", ["x", ["p", ["1"]], "y", ["p", ["2", "3"]]]]
     b = ["r", [["p", ["2", "3"]], "x", "y", ["p", ["2", "3"]]]]
     assert page_text.matched(a, b) == (6, ["r", ["x", "y", ["p", ["2", "3"]]]])
+
+
+def test_matching_is_the_best_of_all_alignments():
+    rng = random.Random(5)
+
+    def best(a, b):
+        if isinstance(a, str) or isinstance(b, str):
+            return int(a == b)
+        x, y = a[1], b[1]
+        most = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
+        for i, left in enumerate(x):
+            for j, right in enumerate(y):
+                size = best(left, right)
+                most[i + 1][j + 1] = max(most[i][j + 1], most[i + 1][j], most[i][j] + size)
+        return (1 + most[-1][-1]) * (a[0] == b[0] and most[-1][-1] > 0)
+
+    def tree(depth):
+        return [rng.choice("pq") if depth < 3 else "r", [
+            rng.choice("abcde") if not depth or rng.random() < 0.5 else tree(depth - 1)
+            for _ in range(rng.randrange(1, 7))]]
+
+    for _ in range(300):
+        a, b = tree(3), tree(3)
+        size, common = page_text.matched(a, b)
+        assert size == max(best(a, b), 1)
+        assert not common[1] or best(common, a) == best(common, b) == size
+
+
+def test_template_of_long_pages_goes():
+    def long_page(i: int) -> str:
+        own = "".join(f"<p>Story {i} part {k}</p><p>Reply</p>" for k in range(400 + 900 * (i == 2)))
+        return f"<body><p>Daily News</p><p>Sections</p>{own}<p>All rights reserved</p>"
+
+    wrapper = None
+    for i in range(4):
+        wrapper = page_text.merged(wrapper, [1, page_text.skeleton(page_text.parse(long_page(i)))])
+    text = page_text.main_text(long_page(1), json.dumps(wrapper)).split("\n\n")
+    assert [line for line in text if line != "Reply"] == [f"Story 1 part {k}" for k in range(400)]
