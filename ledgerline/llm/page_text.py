@@ -2,9 +2,10 @@
 
 Pages of one host are filled into one template.  Their DOM trees are aligned by
 simple tree matching; what stays the same on all of them is the host's template,
-what varies is content.  Elements whose role is plain from their name, such as
-menus and adverts, go even though their text varies, and inside an article the
-template is not applied, so that passages which articles share stay.
+what varies is content, in articles as elsewhere.  Elements whose role is plain
+from their name, such as menus and adverts, go even though their text varies.
+Article and main elements are hints: one that has as much of the varying text as
+all that stands around them shows where the main text is.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -200,10 +202,10 @@ def blocks(node: Node) -> Iterator[str]:
             yield from blocks(child)
 
 
-def skeleton(node: Node) -> Node:
-    """The tree with its articles as empty slots, for alignment."""
-    return [node[0], [] if node[0] == "article" else [
-        child if isinstance(child, str) else skeleton(child) for child in node[1]]]
+def outline(node: Node) -> Node:
+    """The tree with a 64-bit hash in place of every text, for alignment."""
+    return [node[0], [outline(child) if isinstance(child, list) else xxhash.xxh3_64_hexdigest(child)
+                      for child in node[1]]]
 
 
 def _with_texts(node: Node, texts: set[str]) -> Node:
@@ -304,20 +306,21 @@ def merged(a: list | None, b: list) -> list:
     return [a[0] + b[0], matched(a[1], b[1])[1]]
 
 
-def without_template(node: Node, fixed: Node) -> Node:
-    """``node`` without the texts of ``fixed``, a tree that is part of it."""
+def without_template(node: Node, shape: Node, fixed: Node, in_articles: bool = True) -> Node:
+    """``node`` without the texts of ``fixed``, a tree that is part of its outline ``shape``."""
     rest, at = [], 0
-    for child in node[1]:
+    for child, outlined in zip(node[1], shape[1]):
         known = fixed[1][at] if at < len(fixed[1]) else None
         if isinstance(child, str):
-            if child == known:
+            if outlined == known:
                 at += 1
             else:
                 rest.append(child)
         elif isinstance(known, list) and known[0] == child[0] \
-                and matched(child, known)[0] == _size(known):
+                and matched(outlined, known)[0] == _size(known):
             at += 1
-            rest.append(without_template(child, known))
+            rest.append(without_template(child, outlined, known, in_articles)
+                        if in_articles or child[0] != "article" else child)
         else:
             rest.append(child)
     return [node[0], rest]
@@ -330,13 +333,22 @@ def _size(node: Node) -> int:
 def main_text(page: str | None, wrapper: str | None = None) -> str:
     """The main text of a page, given its host's wrapper (JSON) if there is one."""
     tree = parse(page or "")
-    found = _find(tree, "article") or _find(tree, "main")
-    if not found:
-        varied, template = json.loads(wrapper) if wrapper else (0, None)
-        if varied >= _LEAST_PAGES:
-            tree = without_template(tree, matched(tree, template)[1])
-        found = [tree]
-    return "\n\n".join(text for node in found for text in blocks(node))
+    varied, template = json.loads(wrapper) if wrapper else (0, None)
+    if varied >= _LEAST_PAGES:
+        shape = outline(tree)
+        fixed = matched(shape, template)[1]
+        varying = without_template(tree, shape, fixed)
+        # An article that loses most of its text is the same one on all pages of the
+        # host, in several versions, and no template.
+        longest = max(map(_length, _find(tree, "article")), default=0)
+        tree = varying if longest <= 2 * _length(varying) else without_template(tree, shape, fixed, False)
+    for tag in ("main", "article"):
+        found = _find(tree, tag)
+        lengths = [_length(node) for node in found]
+        # Many short articles beside a longer text are cards that lead to other pages.
+        if found and max(lengths) >= _length(tree) - sum(lengths):
+            tree = ["", found]
+    return "\n\n".join(blocks(tree))
 
 
 def _hosts(pages: DataFrame) -> DataFrame:
@@ -361,7 +373,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
             wrappers: dict[str, list] = {}
             for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
                 if page:
-                    wrappers[host] = merged(wrappers.get(host), [1, skeleton(parse(page))])
+                    wrappers[host] = merged(wrappers.get(host), [1, outline(parse(page))])
             yield rows(wrappers)
 
     def merge(table: pa.Table) -> pa.Table:

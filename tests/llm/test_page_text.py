@@ -108,6 +108,31 @@ def test_template_of_long_pages_goes():
 
     wrapper = None
     for i in range(4):
-        wrapper = page_text.merged(wrapper, [1, page_text.skeleton(page_text.parse(long_page(i)))])
+        wrapper = page_text.merged(wrapper, [1, page_text.outline(page_text.parse(long_page(i)))])
     text = page_text.main_text(long_page(1), json.dumps(wrapper)).split("\n\n")
     assert [line for line in text if line != "Reply"] == [f"Story 1 part {k}" for k in range(400)]
+
+
+def texts_of_host(pages: list[str]) -> list[str]:
+    wrapper = None
+    for html in pages:
+        wrapper = page_text.merged(wrapper, [1, page_text.outline(page_text.parse(html))])
+    return [page_text.main_text(html, json.dumps(wrapper)) for html in pages]
+
+
+def test_template_inside_articles_goes():
+    pages = [f"<div>News</div><article><p>Story {i} of a day</p><p>Read our app</p><p>Its end {i}</p></article>"
+             f"<div>Seen {i}</div>" for i in range(5)]
+    assert texts_of_host(pages) == [f"Story {i} of a day\n\nIts end {i}" for i in range(5)]
+
+
+def test_text_beside_cards_stays():
+    cards = "<article>Win a trip</article><article>Weather</article>"
+    pages = [f"<div><p>Story {i}, told at length</p><p>and its end {i}</p></div>{cards}" for i in range(5)]
+    assert texts_of_host(pages) == [f"Story {i}, told at length\n\nand its end {i}" for i in range(5)]
+    assert page_text.main_text(pages[0]).startswith("Story 0, told at length\n\nand its end 0")
+
+
+def test_versions_of_one_article_stay():
+    pages = [f"<div>News</div><article><p>The one story of this host</p><p>v{i}</p></article>" for i in range(5)]
+    assert texts_of_host(pages) == [f"The one story of this host\n\nv{i}" for i in range(5)]
