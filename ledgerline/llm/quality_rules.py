@@ -32,7 +32,8 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "few_words": lambda m: m.n_words < 10,
     "repeated_windows": lambda m: 100 * m.n_repeat_words > 20 * m.n_words,
     "symbols": lambda m: _ratio(m.n_symbols, m.n_words) > 0.25,
-    "repeated_lines": lambda m: _ratio(m.n_dup_lines, m.n_lines) > 0.3,
+    # By words: one line that comes twice is a third of a short text's lines.
+    "repeated_lines": lambda m: _ratio(m.n_dup_line_words, m.n_words) > 0.3,
     "word_length": lambda m: (m.n_words > 0) & ~_ratio(m.word_chars, m.n_words).between(2, 20),
 }
 BASE_RULES = ("few_words", "repeated_windows")
@@ -57,7 +58,7 @@ def rule_mask(names: tuple[str, ...]) -> int:
 
 
 BASE_POLICY = Policy("base", BASE_RULES)
-CURRENT_POLICY = Policy("2", tuple(RULES))
+CURRENT_POLICY = Policy("3", tuple(RULES))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -108,13 +109,16 @@ def _ledger_line(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
     def measured(words: Column, lines: Column) -> Column:
+        distinct = F.array_distinct(lines)
         measurements = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.length(F.regexp_replace(text, NOT_SYMBOLS, "")),
             "n_lines": F.size(lines),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_dup_lines": F.size(lines) - F.size(distinct),
             "n_repeat_words": _repeat_words(words),
+            "n_dup_line_words": F.when(F.size(distinct) == F.size(lines), 0).otherwise(
+                F.size(words) - F.regexp_count(F.array_join(distinct, "\n"), F.lit(f"{WORD}+"))),
         }
         return F.struct(*(x.cast("bigint").alias(name) for name, x in measurements.items()))
 

@@ -61,6 +61,18 @@ def test_kept_rows_are_unchanged(spark):
     assert rules.keep_passing(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_count_by_their_words(spark):
+    def prose(start: int, n: int) -> str:
+        return " ".join(f"word{i}" for i in range(start, start + n))
+
+    short = f"{prose(0, 6)}\n{prose(10, 100)}\n{prose(0, 6)}"
+    filled = "\n".join(f"{prose(10 * i, 3)}\nread more here" for i in range(20))
+    docs = documents(spark, [short, filled])
+    ledger = {r.doc_id: r for r in rules.rule_ledger(docs).collect()}
+    assert [ledger[i].n_dup_line_words for i in (0, 3)] == [6, 57]
+    assert [r.doc_id for r in rules.keep_passing(docs).collect()] == [0]
+
+
 def test_texts_are_split_once(spark):
     plan = rules.rule_ledger(documents(spark, ["x"]))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("split(") <= 2 and "Python" not in plan
