@@ -2,13 +2,15 @@
 
 The cache is a Parquet table of (tokenizer, digest, n_tokens).  A run encodes
 only texts that the cache doesn't hold yet for this version of the tokenizer,
-each distinct text once, and appends their counts.
+each distinct text once, and adds their counts in a folder of its own, so that runs
+side by side don't disturb each other.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from functools import lru_cache
 from pathlib import Path
 
@@ -83,7 +85,7 @@ def read_cache(spark: SparkSession, cache_path: str, version: str) -> DataFrame:
     """``digest`` and ``n_tokens`` stored for one tokenizer version; a cache that
     doesn't exist yet is empty.  Runs side by side may store a count twice."""
     try:
-        cache = spark.read.schema(CACHE_SCHEMA).parquet(cache_path)
+        cache = spark.read.schema(CACHE_SCHEMA).option("recursiveFileLookup", "true").parquet(cache_path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -112,7 +114,7 @@ def count_tokens(docs: DataFrame, model_path: str, cache_path: str) -> DataFrame
     misses = texts.join(read_cache(spark, cache_path, version), "digest", "left_anti")
     (misses.select(F.lit(version).alias("tokenizer"), "digest",
                    _count(F.col("text"), model_path).alias("n_tokens"))
-     .write.mode("append").parquet(cache_path))
+     .write.parquet(f"{cache_path}/run={uuid.uuid4().hex}"))
     rows = stored(docs.select("doc_id", digest, F.octet_length(text).cast("bigint").alias("n_bytes")),
                   "text-digests")
     return (join_splitting_hot_keys(rows, read_cache(spark, cache_path, version), "digest")

@@ -10,7 +10,8 @@ import regex
 import sentencepiece
 import tiktoken
 
-from ledgerline.llm import byte_bpe, token_counts
+from ledgerline.llm import byte_bpe, jobs, token_counts
+from ledgerline.session import lasting_path
 
 from .rows import documents, odd_texts, random_text
 
@@ -80,6 +81,16 @@ def test_only_misses_are_encoded(spark, tmp_path):
     assert [r.n_tokens for r in rows] == [77, 77]
 
 
+def test_later_runs_find_the_counts(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(path("piece_bpe_32k.model")))
+    documents(spark, [f"text {tmp_path} {i}" for i in range(5)]).write.parquet(f"{tmp_path}/documents.parquet")
+    stored = []
+    for _ in range(2):
+        assert jobs.document_token_counts(spark, str(tmp_path)).count() == 5
+        stored.append(spark.read.parquet(lasting_path(spark, "token-count-cache")).count())
+    assert stored[0] == stored[1] >= 5
+
+
 def test_empty_tables(spark, tmp_path):
     none = documents(spark, ["x"]).limit(0)
     assert byte_bpe.encode_texts(none, path("byte_bpe_50k.tiktoken")).count() == 0
