@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ledgerline.session import lasting_path, scratch_path
 from ledgerline.sources.tables import read_table
 
-from . import (byte_bpe, line_quality, page_text, quality_rules, simhash, source_mix,
-               subword_lattice, token_counts, vector_groups, warc)
+from . import (byte_bpe, line_quality, page_text, quality_rules, ranked_search, repeated_lines,
+               simhash, source_mix, subword_lattice, token_counts, vector_groups, warc)
 
 MAX_TOKENS = 4096
 
@@ -111,3 +111,17 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     scores = subword_lattice.score_documents(docs, ~held_out, tokenizer_file("piece_bpe_32k.model"))
     return scores.withColumn("held_out", held_out)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that every document loses because ten documents share them, and a digest
+    of what it keeps."""
+    docs = repeated_lines.drop_repeated_lines(read_table(spark, tables_dir, "documents"),
+                                              min_docs=10, min_chars=1)
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match every benchmark item best."""
+    return ranked_search.search_documents(read_table(spark, tables_dir, "documents"),
+                                          read_table(spark, tables_dir, "benchmark"), k=10)
