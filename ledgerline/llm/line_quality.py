@@ -24,6 +24,8 @@ CHAIN_LINES = 64
 _STEPS = 150
 _RATE = 0.1
 _PULL = 1e-3
+# Lines scored together, those counted that only fill up shorter texts.
+_GRID_CELLS = 1 << 16
 
 
 def line_features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -33,22 +35,24 @@ def line_features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """
     lines = (text or b"").split(b"\n")
     seen: set[bytes] = set()
-    rows = []
-    for line in lines:
+
+    def features(line: bytes) -> tuple[float, ...]:
         words = line.split()
         n_bytes, n_words = len(line) or 1, len(words) or 1
 
         def share(kind: bytes) -> float:
             return (len(line) - len(line.translate(None, kind))) / n_bytes
 
-        rows.append((
-            np.log1p(len(words)), len(b"".join(words)) / n_words, len(set(words)) / n_words,
-            sum(map(bytes.__eq__, words, words[1:])) / n_words,
-            share(SYMBOLS), share(MARKS), share(DIGITS), share(CAPITALS),
-            float(bool(words) and line in seen), float(not words)))
+        repeated = bool(words) and line in seen
         seen.add(line)
-    lengths = np.fromiter((len(line) for line in lines), float, len(lines))
-    return np.array(rows), lengths + (lengths.sum() == 0)
+        return (np.log1p(len(words)), len(b"".join(words)) / n_words, len(set(words)) / n_words,
+                sum(map(bytes.__eq__, words, words[1:])) / n_words,
+                share(SYMBOLS), share(MARKS), share(DIGITS), share(CAPITALS),
+                float(repeated), float(not words))
+
+    rows = np.fromiter(map(features, lines), np.dtype((float, N_FEATURES)), len(lines))
+    lengths = np.fromiter(map(len, lines), float, len(lines))
+    return rows, lengths + (lengths.sum() == 0)
 
 
 @dataclass(frozen=True)
@@ -60,9 +64,21 @@ class LineModel:
     weights: np.ndarray
     moves: np.ndarray
 
+    def scaled(self, features: np.ndarray) -> np.ndarray:
+        return np.clip((features - self.centre) / self.scale, -5, 5)
+
+    def emissions(self, features: np.ndarray) -> np.ndarray:
+        """Each line's log-odds to be good by itself: ``inputs`` times the weights,
+        without ever holding the inputs."""
+        own, before, after = (self.scaled(features) @ self.weights[:-1].reshape(3, -1).T).T
+        own = own + self.weights[-1]
+        own[1:] += before[:-1]
+        own[:-1] += after[1:]
+        return own
+
     def inputs(self, features: np.ndarray) -> np.ndarray:
         """Scaled features of each line, the line before, the line after, and 1."""
-        x = np.clip((features - self.centre) / self.scale, -5, 5)
+        x = self.scaled(features)
         none = np.zeros((1, x.shape[1]))
         return np.hstack([x, np.vstack([none, x[:-1]]), np.vstack([x[1:], none]),
                           np.ones((len(x), 1))])
@@ -138,32 +154,43 @@ def fit_line_model(texts: list[bytes | None], good: list[int]) -> LineModel:
 
 
 def score_texts(texts: list[bytes | None], model: LineModel) -> np.ndarray:
-    """The quality of each text, from 0 to 1."""
-    if not texts:
-        return np.zeros(0)
-    lines = [line_features(text) for text in texts]
-    order = sorted(range(len(texts)), key=lambda i: -len(lines[i][1]))
-    n = np.array([len(lines[i][1]) for i in order])
-    emissions, _ = _grid(np.concatenate(
-        [model.inputs(lines[i][0]) @ model.weights for i in order]), n)
-    weights, _ = _grid(np.concatenate([lines[i][1] for i in order]), n)
-    good, _ = marginals(emissions, n, model.moves)
-    scores = np.zeros(len(texts))
-    scores[order] = (good * weights).sum(axis=1) / weights.sum(axis=1)
-    return np.clip(scores, 0, 1)
+    """The quality of each text, from 0 to 1.
+
+    Texts of similar length are scored together, so that memory follows the number
+    of their lines, whatever the longest text.
+    """
+    lines = []
+    for text in texts:
+        features, lengths = line_features(text)
+        lines.append((model.emissions(features), lengths))
+    order = np.argsort([-len(lengths) for _, lengths in lines], kind="stable")
+    scores, start = np.zeros(len(texts)), 0
+    while start < len(texts):
+        longest = len(lines[order[start]][1])
+        group = order[start:start + max(1, _GRID_CELLS // longest)]
+        n = np.array([len(lines[i][1]) for i in group])
+        emissions, _ = _grid(np.concatenate([lines[i][0] for i in group]), n)
+        weights, _ = _grid(np.concatenate([lines[i][1] for i in group]), n)
+        good, _ = marginals(emissions, n, model.moves)
+        scores[group] = (good * weights).sum(axis=1) / weights.sum(axis=1)
+        start += len(group)
+    # Rounded, so that a text without evidence scores exactly one half.
+    return np.clip(scores.round(12), 0, 1)
 
 
 def train_line_model(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCS) -> LineModel:
     """Fit on at most ``sample`` labelled documents, picked by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); rows without either
-    are left out.  The sample is all that reaches the driver.
+    are left out.  The sample is all that reaches the driver.  Without any labelled
+    document nothing is learnt, and the model gives every text 0.5.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").collect()
     if not rows:
-        raise ValueError("no labelled document to learn from")
+        return LineModel(np.zeros(N_FEATURES), np.ones(N_FEATURES),
+                         np.zeros(3 * N_FEATURES + 1), np.zeros((2, 2)))
     rows.sort(key=lambda row: (row.doc_id, row.quality))
     return fit_line_model([(row.text or "").encode() for row in rows], [row.quality for row in rows])
 

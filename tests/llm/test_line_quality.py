@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -57,7 +58,38 @@ def test_odd_texts_get_a_score(spark):
     assert lines.keep_good(docs.limit(0), model).count() == 0
 
 
-def test_learning_needs_labels(spark):
+def test_without_labels_every_text_scores_one_half(spark):
     none = spark.createDataFrame([(0, None), (None, 1)], "doc_id long, quality int")
-    with pytest.raises(ValueError):
-        lines.train_line_model(documents(spark, ["x"]), none)
+    docs = documents(spark, odd_texts())
+    for table in (docs, docs.limit(0)):
+        model = lines.train_line_model(table, none)
+        scores = docs.select(lines.quality_score(F.col("text"), model).alias("s")).collect()
+        assert all(row.s == 0.5 for row in scores)
+        assert lines.keep_good(docs, model).count() == len(odd_texts())
+
+
+def score_of(text, model):
+    """The document score from the definition: every labelling of its lines."""
+    features, lengths = lines.line_features(text)
+    own = model.inputs(features) @ model.weights
+    total, good = 0.0, np.zeros(len(own))
+    for labels in product((0, 1), repeat=len(own)):
+        weight = np.exp(np.dot(own, labels) + sum(model.moves[a, b] for a, b in zip(labels, labels[1:])))
+        total, good = total + weight, good + weight * np.array(labels)
+    return float(good / total @ lengths / lengths.sum())
+
+
+def test_document_score_matches_all_labelings():
+    model = lines.fit_line_model([b"a fine line of text\nand more", b"### ### $$$\n###", None], [1, 0, 0])
+    texts = [b"one", b"", b"a b c\n\n### 7\na b c", b"x\ny\nz z z z\n#\nThe end.\n"]
+    assert lines.score_texts(texts, model) == pytest.approx([score_of(text, model) for text in texts])
+
+
+def test_one_long_text_among_short_ones_stays_small():
+    model = lines.fit_line_model([b"fine words here", b"###"], [1, 0])
+    texts = [b"short text\nof two lines"] * 255 + [b"many lines\n" * 50_000]
+    tracemalloc.start()
+    scores = lines.score_texts(texts, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scores) == 256 and peak < 60_000_000
