@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import lasting_path, scratch_path
+from ledgerline.session import scratch_path
 from ledgerline.sources.tables import read_table
 
 from . import (byte_bpe, line_quality, page_text, quality_rules, ranked_search, repeated_lines,
@@ -56,10 +56,14 @@ def source_mix_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of every document and whether they exceed a context of 4096."""
+    """Tokens of every document and whether they exceed a context of 4096.
+
+    The cache starts empty, so every distinct text is encoded.  Call ``count_tokens``
+    with a lasting folder to encode only what is new since the last run.
+    """
     counts = token_counts.count_tokens(
         read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"),
-        lasting_path(spark, "token-count-cache"))
+        scratch_path(spark, "token-count-cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
 
 

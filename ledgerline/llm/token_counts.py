@@ -25,14 +25,18 @@ from ledgerline.operators.joins import join_splitting_hot_keys
 from .storage import stored
 
 CACHE_SCHEMA = "tokenizer string, digest string, n_tokens bigint"
+# To be raised with every change of what ``TokenCounter`` counts.
+COUNTING_RULES = 1
 SPACE = "▁"
 _CACHED_CHUNKS = 1 << 20
 _CHUNK = re.compile(" +[^ ]*")
 
 
 def tokenizer_version(model_path: str) -> str:
-    """Digest of the tokenizer's file; another file never shares its counts."""
-    return hashlib.sha256(Path(model_path).read_bytes()).hexdigest()
+    """What a count depends on besides its text: the tokenizer's file, the library's
+    version and ``COUNTING_RULES``.  Where one of them differs, no count is shared."""
+    content = hashlib.sha256(Path(model_path).read_bytes()).hexdigest()
+    return f"{content}-{sentencepiece.__version__}-{COUNTING_RULES}"
 
 
 class TokenCounter(dict):

@@ -10,8 +10,7 @@ import regex
 import sentencepiece
 import tiktoken
 
-from ledgerline.llm import byte_bpe, jobs, token_counts
-from ledgerline.session import lasting_path
+from ledgerline.llm import byte_bpe, token_counts
 
 from .rows import documents, odd_texts, random_text
 
@@ -81,14 +80,21 @@ def test_only_misses_are_encoded(spark, tmp_path):
     assert [r.n_tokens for r in rows] == [77, 77]
 
 
-def test_later_runs_find_the_counts(spark, tmp_path, monkeypatch):
-    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(path("piece_bpe_32k.model")))
-    documents(spark, [f"text {tmp_path} {i}" for i in range(5)]).write.parquet(f"{tmp_path}/documents.parquet")
-    stored = []
-    for _ in range(2):
-        assert jobs.document_token_counts(spark, str(tmp_path)).count() == 5
-        stored.append(spark.read.parquet(lasting_path(spark, "token-count-cache")).count())
-    assert stored[0] == stored[1] >= 5
+def test_later_runs_encode_only_new_texts(spark, tmp_path):
+    model, cache = path("piece_bpe_32k.model"), str(tmp_path / "counts")
+    for stored, n in ((5, 5), (5, 5), (8, 8)):
+        docs = documents(spark, [f"text {i}" for i in range(n)])
+        assert token_counts.count_tokens(docs, model, cache).count() == n
+        assert spark.read.parquet(cache).count() == stored
+
+
+def test_other_rules_or_library_share_no_counts(monkeypatch):
+    model = path("piece_bpe_32k.model")
+    versions = {token_counts.tokenizer_version(model)}
+    monkeypatch.setattr(token_counts, "COUNTING_RULES", 0)
+    versions.add(token_counts.tokenizer_version(model))
+    monkeypatch.setattr(sentencepiece, "__version__", "0")
+    assert len(versions | {token_counts.tokenizer_version(model)}) == 3
 
 
 def test_empty_tables(spark, tmp_path):
