@@ -12,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.scans import default_ranges
+
 from .storage import stored, unused_name
 
 WORDS = r"[^\x20\x09-\x0D]+"
 # Each source's shuffled order is cut into so many stretches, summed apart.
 STRETCHES = 1 << 12
 _SHUFFLE_SEED = 17
+# A stretch of the mix that one task sorts holds about so many words at most.
+WORDS_PER_TASK = 1 << 24
 
 
 def _numbered(df: DataFrame, *order: Column) -> DataFrame:
@@ -59,14 +63,22 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeats: in
                           F.least(F.col("most"), F.col("weight") * share).alias("target"))
 
 
+def _words(text: str) -> Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORDS)).cast("bigint")
+
+
+def _place() -> Column:
+    """Where a row stands in its source's shuffled queue, but for rows of one id."""
+    return F.xxhash64(F.lit(_SHUFFLE_SEED), "doc_id")
+
+
 def _queued(sizes: DataFrame) -> DataFrame:
     """``sizes`` with ``ahead``, its source's tokens up to and including the row.
 
     Sums of fixed stretches of the shuffled order come first, so that a source
     with a large share of all rows is spread over many tasks.
     """
-    place = F.xxhash64(F.lit(_SHUFFLE_SEED), "doc_id")
-    placed = sizes.withColumn("place", place).withColumn(
+    placed = sizes.withColumn("place", _place()).withColumn(
         "stretch", F.shiftright("place", 52))
     stretches = placed.groupBy("source", "stretch").agg(F.sum("size").alias("sum"))
     before = (Window.partitionBy("source").orderBy("stretch")
@@ -81,7 +93,7 @@ def _queued(sizes: DataFrame) -> DataFrame:
             .drop("k", "s", "start", "in_stretch", "place", "stretch"))
 
 
-def _finish(repeat: int) -> Column:
+def _finish(repeat: int | Column) -> Column:
     """When the fair queue has served the row for the ``repeat``-th time."""
     return (F.col("source_size") * (repeat - 1) + F.col("ahead")) / F.col("target")
 
@@ -108,6 +120,18 @@ def _closing_time(queue: DataFrame, budget: int, max_repeats: int) -> float:
     return full.reached if fits is None else fits
 
 
+def _fair_queue(docs: DataFrame, weights: tuple[float, ...],
+                max_repeats: int) -> tuple[DataFrame, int, float]:
+    """Every row of ``docs`` with its place in its source's queue, the words to take,
+    and the finish time at which they are taken."""
+    sizes = stored(docs.select("doc_id", "source", _words("text").alias("size")), "document-sizes")
+    targets = source_targets(sizes, weights, max_repeats).withColumnRenamed("source", "of_source")
+    queue = stored(_queued(sizes).join(targets, F.col("source").eqNullSafe(F.col("of_source"))),
+                   "source-queues")
+    budget = sizes.agg(F.sum("size")).first()[0] or 0
+    return queue, budget, _closing_time(queue, budget, max_repeats)
+
+
 def mixed_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3),
                   max_repeats: int = 3) -> DataFrame:
     """How often the mix takes each row of ``docs``.
@@ -119,13 +143,7 @@ def mixed_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3),
     and wordless texts have size 0 and are never taken; rows without a source
     are a source of their own; only ``doc_id``, ``text`` and ``source`` are read.
     """
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORDS)).cast("bigint")
-    sizes = stored(docs.select("doc_id", "source", words.alias("size")), "document-sizes")
-    targets = source_targets(sizes, weights, max_repeats).withColumnRenamed("source", "of_source")
-    queue = stored(_queued(sizes).join(targets, F.col("source").eqNullSafe(F.col("of_source"))),
-                   "source-queues")
-    budget = sizes.agg(F.sum("size")).first()[0] or 0
-    closing = _closing_time(queue, budget, max_repeats)
+    queue, _, closing = _fair_queue(docs, weights, max_repeats)
     taken = [F.when(_finish(r) <= closing, 1).otherwise(0) for r in range(1, max_repeats + 1)]
     served = F.col("size") > 0
     return queue.select("doc_id", "source", "size", "source_size", "target",
@@ -133,18 +151,56 @@ def mixed_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3),
                         F.when(served, _finish(1)).alias("finish"))
 
 
+def _marks(queue: DataFrame, closing: float, max_repeats: int, tasks: int) -> DataFrame:
+    """Where each source's queue passes from one stretch of the mix to the next.
+
+    The mix takes as many words in any two equal spans of time, so ``tasks`` equal
+    spans cut it evenly.  Per source and turn through its queue, ``marks`` lists the
+    spans with the last row in each and the words queued ahead of the first.
+    """
+    turn = F.explode(F.sequence(F.lit(1), F.lit(max_repeats)))
+    times = (queue.where("size > 0").withColumn("turn", turn)
+             .withColumn("finish", _finish(F.col("turn"))).where(F.col("finish") <= closing))
+    span = F.least(F.lit(tasks - 1), F.floor(F.col("finish") * tasks)).cast("int")
+    ends = times.groupBy("source", "turn", "source_size", "target", span.alias("span")).agg(
+        F.max(F.struct(_place().alias("place"), "doc_id", "size")).alias("last"),
+        F.min(F.col("ahead") - F.col("size")).alias("start"))
+    return ends.groupBy(F.col("source").alias("of_source"), "turn", "source_size", "target").agg(
+        F.array_sort(F.collect_list(F.struct("last", "span", "start"))).alias("marks"))
+
+
+def _first_reached(marks: Column, row: Column, most: int) -> Column:
+    """The first of up to ``most`` ordered ``marks`` whose last row isn't before ``row``
+    (null if all are), by halving steps."""
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(most.bit_length()))))
+    before = F.aggregate(steps, F.lit(0), lambda passed, step: passed + F.when(
+        F.get(marks, passed + step - 1)["last"] < row, step).otherwise(0))
+    return F.get(marks, before)
+
+
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3),
              max_repeats: int = 3) -> DataFrame:
     """The rows of ``docs`` as the mix takes them, repeats included, in the order
-    of their finish times."""
-    names = {name: unused_name(docs, name) for name in ("id", "from", "times", "first", "at")}
-    key = [F.coalesce("doc_id", F.lit(-(1 << 63))), F.coalesce("source", F.lit(""))]
-    plan = (mixed_sources(docs, weights, max_repeats).where("repeats > 0")
-            .groupBy(key[0].alias(names["id"]), key[1].alias(names["from"]))
-            .agg(F.max("repeats").alias(names["times"]), F.min("finish").alias(names["first"])))
-    repeat = F.explode(F.sequence(F.lit(1), F.col(names["times"])))
+    of their finish times.
+
+    A row's source and id tell the stretch of the mix that it belongs to, so every
+    text moves once, straight to the task that sorts this stretch.
+    """
+    queue, budget, closing = _fair_queue(docs, weights, max_repeats)
+    tasks = max(default_ranges(docs.sparkSession), -(-budget // WORDS_PER_TASK))
+    marks = stored(_marks(queue, closing, max_repeats, tasks), "mix-stretches")
+    own = {name: unused_name(docs, f"mix_{name}") for name in ("row", "mark", "at")}
+    row, mark = F.col(own["row"]), F.col(own["mark"])
     has_words = F.regexp_like(F.coalesce("text", F.lit("")), F.lit(WORDS))
-    return (docs.where(has_words).withColumn(names["id"], key[0]).withColumn(names["from"], key[1])
-            .join(plan, [names["id"], names["from"]])
-            .withColumn(names["at"], repeat)
-            .orderBy(names["at"], names["first"]).select(*docs.columns))
+    key = F.struct(_place().alias("place"), "doc_id", _words("text").alias("size"))
+    found = (docs.where(has_words).withColumn(own["row"], key).alias("d")
+             .join(marks.alias("m"), F.col("d.source").eqNullSafe(F.col("m.of_source")))
+             .select("d.*", F.struct("m.turn", "m.source_size", "m.target",
+                                     _first_reached(F.col("m.marks"), row, tasks).alias("of")).alias(own["mark"]))
+             .where(mark["of"].isNotNull()))
+    queued = (Window.partitionBy(mark["of"]["span"], "source", mark["turn"]).orderBy(row)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    ahead = mark["of"]["start"] + F.sum(row["size"]).over(queued)
+    finish = (mark["source_size"] * (mark["turn"] - 1) + ahead) / mark["target"]
+    return (found.repartitionById(tasks, mark["of"]["span"]).withColumn(own["at"], finish)
+            .sortWithinPartitions(own["at"]).select(*docs.columns))

@@ -69,6 +69,20 @@ def test_taken_rows_repeat(docs):
     assert dict(got) == {doc: n for doc, n in plan.items() if n}
 
 
+@pytest.mark.parametrize("words_per_task", [1 << 24, 500])
+def test_taken_rows_come_in_finish_order(spark, docs, monkeypatch, words_per_task):
+    monkeypatch.setattr(source_mix, "WORDS_PER_TASK", words_per_task)
+    times = []
+    for r in source_mix.mixed_sources(docs).where("repeats > 0").collect():
+        queued = round(r.finish * r.target)
+        times += [((queued + r.source_size * turn) / r.target, r.doc_id) for turn in range(r.repeats)]
+    finish_of = defaultdict(list)
+    for finish, doc_id in sorted(times):
+        finish_of[doc_id].append(finish)
+    mixed = [finish_of[r.doc_id].pop(0) for r in source_mix.take_mix(docs).collect()]
+    assert mixed == sorted(finish for finish, _ in times)
+
+
 def test_odd_tables(spark, docs):
     assert source_mix.mixed_sources(docs.limit(0)).count() == 0
     assert source_mix.take_mix(docs.limit(0)).count() == 0
