@@ -22,8 +22,10 @@ from .plans import (clerk_open_backlog, clerk_status_mix, column_null_profile,
                     repeated_order_keys, segment_priority_rollup, segment_value_profile,
                     top_customers_per_segment,
                     current_orders, order_facts, order_price_revisions, reconcile_order_totals,
-                    redelivery_contents)
-from .streaming import open_orders_by_segment_stream, quarantine_raw_orders_stream
+                    redelivery_contents, customer_duplicates, daily_volume_anomalies,
+                    dormant_customers_per_day, item_demand_forecast, items_bought_together,
+                    order_book_by_delivery, order_history)
+from .streaming import item_backlog_stream, open_orders_by_segment_stream, quarantine_raw_orders_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -43,5 +45,7 @@ JOBS: dict[str, Job] = {
         clerk_month_open_backlog, customer_value_deciles, quarantine_raw_orders_stream,
         nation_segment_matrix, clerk_customer_spread, customer_reactivations,
         order_value_outliers, order_facts, current_orders, order_price_revisions, reconcile_order_totals,
-        redelivery_contents)
+        redelivery_contents, customer_duplicates, daily_volume_anomalies,
+        dormant_customers_per_day, item_backlog_stream, item_demand_forecast,
+        items_bought_together, order_book_by_delivery, order_history)
 }

@@ -9,12 +9,16 @@ from .customers import (conform_customers, customer_first_order_cohorts, custome
                         customer_order_share, customer_order_summary, customer_running_totals,
                         customer_reactivations, customer_value_deciles,
                         customers_without_orders)
+from .daily import daily_volume_anomalies, dormant_customers_per_day
 from .dimensions import customer_nation_integrity, customer_phone_formats
+from .duplicates import customer_duplicates
 from .facts import order_facts
 from .feed_quality import (column_null_profile, daily_feed_volume, dedupe_raw_orders,
                            late_order_rows, late_row_share_by_month, order_version_diff,
                            orphan_order_counts,
                            quarantine_raw_orders, repeated_order_keys, segment_value_profile)
+from .history import order_book_by_delivery, order_history
+from .items import item_demand_forecast, items_bought_together
 from .monthly import (monthly_active_customers_approx, monthly_orders_by_status,
                       segment_month_value_trend)
 from .open_orders import (clerk_customer_spread, clerk_month_open_backlog, clerk_open_backlog,
@@ -43,4 +47,6 @@ __all__ = [
     "repeated_order_keys", "segment_priority_rollup", "segment_value_profile",
     "top_customers_per_segment",
     "current_orders", "order_facts", "order_price_revisions", "reconcile_order_totals", "redelivery_contents",
+    "customer_duplicates", "daily_volume_anomalies", "dormant_customers_per_day", "item_demand_forecast",
+    "items_bought_together", "order_book_by_delivery", "order_history",
 ]

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import customers, dimensions, feed_quality, monthly, open_orders
+from ledgerline.plans import (customers, daily, dimensions, duplicates, feed_quality, monthly,
+                              open_orders)
 from ledgerline.streaming import open_orders_stream, quarantine_stream
 
 from .conftest import table_set
@@ -74,6 +75,10 @@ JOBS = {
                                customers.CUSTOMER_REACTIVATIONS_SQL),
     "clerk_customer_spread": (open_orders.clerk_customer_spread,
                               open_orders.CLERK_CUSTOMER_SPREAD_SQL),
+    "daily_volume_anomalies": (daily.daily_volume_anomalies, daily.DAILY_VOLUME_ANOMALIES_SQL),
+    "dormant_customers_per_day": (daily.dormant_customers_per_day,
+                                  daily.DORMANT_CUSTOMERS_PER_DAY_SQL),
+    "customer_duplicates": (duplicates.customer_duplicates, duplicates.CUSTOMER_DUPLICATES_SQL),
 }
 
 

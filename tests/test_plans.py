@@ -16,7 +16,7 @@ from .conftest import table_set
 
 STORING_JOBS = {"dedupe_raw_orders", "current_orders", "conform_customers",
                 "quarantine_raw_orders", "open_orders_by_segment_stream",
-                "quarantine_raw_orders_stream"}
+                "quarantine_raw_orders_stream", "item_backlog_stream", "order_history"}
 
 
 def formatted_plan(df) -> str:
