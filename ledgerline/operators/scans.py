@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 _PART = "_range_id"
+# Quantiles that the driver computes at most; finer ranges divide them evenly.
+MAX_QUANTILE_CUTS = 64
 
 
 def default_ranges(spark: SparkSession) -> int:
@@ -47,10 +49,11 @@ def split_into_ranges(df: DataFrame, order_cols: list[str],
 
 def key_range_splits(keys: DataFrame, key: str, ranges: int | None = None) -> list[float]:
     """Boundaries cutting the values of the numeric column ``key`` into about
-    ``ranges`` slices of similar row counts, from approximate quantiles (one
-    scan of the column; the summary is a partial aggregate).  The list starts
-    at minus and ends at plus infinity, ready for ``Bucketizer``."""
-    ranges = ranges or default_ranges(keys.sparkSession)
+    ``ranges`` slices of similar row counts, at most ``MAX_QUANTILE_CUTS``, from
+    approximate quantiles (one scan of the column; the summary is a partial
+    aggregate).  The list starts at minus and ends at plus infinity, ready for
+    ``Bucketizer``."""
+    ranges = min(ranges or default_ranges(keys.sparkSession), MAX_QUANTILE_CUTS)
     cuts: list[float] = []
     if ranges > 1:
         probabilities = [i / ranges for i in range(1, ranges)]
@@ -59,6 +62,18 @@ def key_range_splits(keys: DataFrame, key: str, ranges: int | None = None) -> li
     return [float("-inf"), *cuts, float("inf")]
 
 
+def divide_slices(df: DataFrame, key: str, slice_col: str, parts: int) -> DataFrame:
+    """``df`` with every slice of ``slice_col`` cut into ``parts`` equally wide spans of
+    ``key``, numbered so that they still ascend with the key.  The ends of the slices
+    are one small broadcast row each."""
+    if parts == 1:
+        return df
+    ends = df.groupBy(slice_col).agg(F.min(key).alias("_low"), F.max(key).alias("_high"))
+    span = F.floor((F.col(key) - F.col("_low")) / (F.col("_high") - F.col("_low") + 1) * parts)
+    return (df.join(F.broadcast(ends), slice_col)
+            .withColumn(slice_col, F.col(slice_col) * parts + span).drop("_low", "_high"))
+
+
 def bucket_by_splits(df: DataFrame, key: str, splits: list[float], out_col: str) -> DataFrame:
     """Add ``out_col``: the slice of ``key`` between consecutive ``splits``
     (binary search on the JVM).  The slice never decreases as the key grows
@@ -79,7 +94,7 @@ def max_over_smaller_keys(df: DataFrame, key: str, value: str, out_col: str,
     integral column.
 
     Rows are cut into contiguous key ranges by quantile boundaries of the
-    key, read from ``key_source`` (any table holding the key column, such as
+    key, divided further where many ranges are asked for.  The quantiles are read from ``key_source`` (any table holding the key column, such as
     the raw table the rows derive from: one cheap scan) or else from
     ``df``.  Within a range a window with a RANGE frame ending one key below
     the current one gives the local maximum; the maximum of all earlier
@@ -89,7 +104,9 @@ def max_over_smaller_keys(df: DataFrame, key: str, value: str, out_col: str,
     gives the same ranges.
     """
     splits = key_range_splits(key_source if key_source is not None else df, key, ranges)
-    sliced = bucket_by_splits(df, key, splits, _PART)
+    ranges = ranges or default_ranges(df.sparkSession)
+    sliced = divide_slices(bucket_by_splits(df, key, splits, _PART), key, _PART,
+                           -(-ranges // MAX_QUANTILE_CUTS))
     per_range = sliced.groupBy(_PART).agg(F.max(value).alias("_range_max"))
     earlier_ranges = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_range.select(

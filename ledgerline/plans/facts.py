@@ -30,11 +30,11 @@ def build_order_facts(orders: DataFrame, lines: DataFrame, customers: DataFrame,
     """One row per row of ``orders`` with its cents, its customer's conformed
     segment and nation, and how many distinct lines and pieces it has.
 
-    Lines fold per order before they meet the orders.  Customers with a large
+    Lines are shuffled by order once, to drop copies, fold and meet the orders.  Customers with a large
     share of the orders (``hot_customers``, a ``hot_keys`` result, counted here
     when not given) are joined by a bounded broadcast.
     """
-    per_order = distinct_rows(lines).groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(
+    per_order = distinct_rows(lines.repartition("l_orderkey")).groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("l_quantity").cast("bigint").alias("n_pieces"))
     customer = (customers.join(nations, F.col("c_nationkey") == F.col("n_nationkey"), "left")
                 .select(F.col("c_custkey").alias("o_custkey"), F.lit(True).alias("_known"),

@@ -170,8 +170,9 @@ SELECT * FROM j WHERE reason IS NOT NULL
 def find_unreconciled_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders of the current order table whose cents differ from the sum of
     their distinct lines, with the first reason that applies, and line keys
-    that no order has.  Lines fold per order before they meet the orders."""
-    per_order = distinct_rows(lines).groupBy(F.col("l_orderkey").alias("_key")).agg(
+    that no order has.  Lines are shuffled by order once, to drop copies, fold and
+    meet the orders."""
+    per_order = distinct_rows(lines.repartition("l_orderkey")).groupBy(F.col("l_orderkey").alias("_key")).agg(
         F.count(F.lit(1)).alias("_lines"), F.count("l_price").alias("_prices"),
         F.sum(cents(F.col("l_price"))).alias("_cents"))
     joined = (orders.select("o_orderkey", cents(F.col("o_totalprice")).alias("order_cents"))

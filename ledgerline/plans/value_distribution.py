@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx_quantiles, hot_keys, join_splitting_hot_keys
+from ..operators import hot_keys, join_splitting_hot_keys
 from ..sources import read_table
 from .common import customer_segments, distinct_orders
 
@@ -16,6 +16,17 @@ SKETCH_SIZE = 4096
 MERGE_TASKS = 64
 
 
+def _price_sketches(orders: DataFrame, size: int) -> DataFrame:
+    """Per segment: how many prices there are, and a KLL sketch of them."""
+    parts = (orders.withColumn("_part", F.spark_partition_id() % MERGE_TASKS)
+             .groupBy("segment", "_part")
+             .agg(F.count("o_totalprice").alias("_n"),
+                  F.kll_sketch_agg_double("o_totalprice", size).alias("_sketch")))
+    return parts.groupBy("segment").agg(
+        F.sum("_n").cast("bigint").alias("n_values"),
+        F.kll_merge_agg_double("_sketch", size).alias("_sketch"))
+
+
 def estimate_order_value_quantiles(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Per conformed segment: how many prices were used and their
     approximate 50th, 90th and 99th percentiles.
@@ -25,14 +36,7 @@ def estimate_order_value_quantiles(raw_orders: DataFrame, raw_customers: DataFra
     the rest is shuffled.  The percentiles come from KLL sketches, built per
     task and merged in two levels, so no task receives those of all tasks.
     """
-    joined = priced_orders_with_segment(raw_orders, raw_customers)
-    parts = (joined.withColumn("_part", F.spark_partition_id() % MERGE_TASKS)
-             .groupBy("segment", "_part")
-             .agg(F.count("o_totalprice").alias("_n"),
-                  F.kll_sketch_agg_double("o_totalprice", SKETCH_SIZE).alias("_sketch")))
-    summary = parts.groupBy("segment").agg(
-        F.sum("_n").cast("bigint").alias("n_values"),
-        F.kll_merge_agg_double("_sketch", SKETCH_SIZE).alias("_sketch"))
+    summary = _price_sketches(priced_orders_with_segment(raw_orders, raw_customers), SKETCH_SIZE)
     return summary.select("segment", "n_values",
                           *[F.kll_sketch_get_quantile_double("_sketch", F.lit(q)).alias(name)
                             for q, name in zip(QUANTILES, ("p50", "p90", "p99"))])
@@ -45,6 +49,8 @@ def order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 OUTLIER_QUANTILE = 0.999
+# The largest sketch there is, as the threshold lies near the end: rank error about n/9,600.
+OUTLIER_SKETCH_SIZE = 65535
 
 
 def priced_orders_with_segment(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
@@ -63,13 +69,14 @@ def find_order_value_outliers(raw_orders: DataFrame, raw_customers: DataFrame,
     percentile by default) of their conformed segment's prices, with that
     threshold, to review unusually large orders.
 
-    The thresholds come from mergeable quantile summaries per segment (a
-    value of the segment whose rank is within n/10,000 of the requested
-    one); the per-segment table is small and joins back to the orders.
+    The thresholds come from quantile sketches, merged in two levels: a price of the
+    segment whose rank is within about n/9,600 of the requested one.  The per-segment
+    table is small and joins back to the orders.
     """
     orders = priced_orders_with_segment(raw_orders, raw_customers)
-    thresholds = orders.groupBy(F.col("segment").alias("_threshold_segment")).agg(
-        approx_quantiles(F.col("o_totalprice"), [quantile]).getItem(0).alias("threshold"))
+    thresholds = _price_sketches(orders, OUTLIER_SKETCH_SIZE).select(
+        F.col("segment").alias("_threshold_segment"),
+        F.kll_sketch_get_quantile_double("_sketch", F.lit(quantile)).alias("threshold"))
     flagged = orders.join(thresholds, F.col("segment").eqNullSafe(F.col("_threshold_segment")))
     return (flagged.where(F.col("o_totalprice") > F.col("threshold"))
             .select("segment", "o_orderkey", "o_custkey", "o_totalprice", "threshold"))

@@ -74,10 +74,3 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder below the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/ledgerline/{purpose}/{uuid.uuid4().hex}"
-
-
-def lasting_path(spark: SparkSession, purpose: str) -> str:
-    """A folder for what later runs reuse, the same in every session that has the
-    same ``spark.checkpoint.dir``.  Spark's own checkpoint folder is new each time."""
-    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
-    return f"{root}/ledgerline/{purpose}"

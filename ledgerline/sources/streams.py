@@ -32,7 +32,18 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(stream_source_pattern(path))
 
 
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` of a stream without those seen before, equal in every column.
+
+    The stream's state keeps a 128-bit digest of every row instead of the row.  Hashes
+    skip nulls, so the digest also covers which columns are null.
+    """
+    nulls = F.concat(*(F.when(F.col(name).isNull(), "1").otherwise("0") for name in rows.columns))
+    digest = {f"_digest_{seed}": F.xxhash64(F.lit(seed), nulls, *rows.columns) for seed in (1, 2)}
+    return rows.withColumns(digest).dropDuplicates(list(digest)).drop(*digest)
+
+
 def with_plain_zero(orders: DataFrame) -> DataFrame:
-    """``orders`` with -0.0 prices as 0.0.  Grouping treats the two as equal, but
-    ``dropDuplicates`` on a stream would keep both copies of such an order."""
+    """``orders`` with -0.0 prices as 0.0.  Grouping treats the two as equal, but a
+    stream that drops copies would keep both copies of such an order."""
     return orders.withColumn("o_totalprice", F.col("o_totalprice") + F.lit(0.0))

@@ -3,7 +3,7 @@ raw order files keep arriving.
 
 The stream reads the order folder with the declared schema, keeps only open
 orders that name a customer and drops exact copies: the dedupe state holds
-each distinct open order once, spread over the state-store partitions by a
+a digest of each distinct open order, spread over the state-store partitions by a
 hash of the whole row, and each micro-batch emits only orders never seen
 before.  ``foreachBatch`` then folds those new orders per customer, looks up
 the customers' conformed segments and adds the per-segment counts and cents
@@ -35,7 +35,7 @@ from ..functions import is_open
 from ..plans.common import (SQL_CENT_TOTAL, SQL_SEGMENT, customer_segments, fold_totals,
                             order_totals)
 from ..session import keep_stream_state_on_disk, scratch_path
-from ..sources import (RAW_ORDERS, read_if_exists, read_parquet_stream, read_table, table_path,
+from ..sources import (RAW_ORDERS, drop_copies, read_if_exists, read_parquet_stream, read_table, table_path,
                        with_plain_zero)
 
 RESULT_SCHEMA = "segment string, n_orders bigint, total_cents bigint"
@@ -55,9 +55,8 @@ GROUP BY 1
 def new_open_orders(orders: DataFrame) -> DataFrame:
     """Open orders naming a customer, each distinct row once.  On a stream
     this is the stateful dedupe; each micro-batch holds only new orders."""
-    return (with_plain_zero(orders)
-            .where(is_open(F.col("o_orderstatus")) & F.col("o_custkey").isNotNull())
-            .dropDuplicates())
+    return drop_copies(with_plain_zero(orders).where(
+        is_open(F.col("o_orderstatus")) & F.col("o_custkey").isNotNull()))
 
 
 def segment_lookup(customers: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ..plans.feed_quality import (QUARANTINE_RAW_ORDERS_SQL, accepted_rows, check_order_rules,
                                   quarantine_rows)
 from ..session import keep_stream_state_on_disk, scratch_path
-from ..sources import (RAW_ORDERS, read_if_exists, read_parquet_stream, read_table, table_path,
-                       with_plain_zero)
+from ..sources import (RAW_ORDERS, drop_copies, read_if_exists, read_parquet_stream, read_table,
+                       table_path, with_plain_zero)
 
 QUARANTINE_SCHEMA = "o_orderkey bigint, o_custkey bigint, o_orderstatus string, reason string"
 
@@ -64,7 +64,7 @@ def start_quarantine_stream(spark: SparkSession, orders_source: str, customers:
     previous run stopped."""
     keep_stream_state_on_disk(spark)
     orders = read_parquet_stream(spark, orders_source, RAW_ORDERS, max_files_per_trigger)
-    writer = (with_plain_zero(orders).dropDuplicates().writeStream
+    writer = (drop_copies(with_plain_zero(orders)).writeStream
               .outputMode("append")
               .option("checkpointLocation", checkpoint_path)
               .foreachBatch(lambda batch, batch_id: check_batch(batch, batch_id, customers,

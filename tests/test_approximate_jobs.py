@@ -84,9 +84,8 @@ def _check_outliers(spark, folder):
         assert _rank_ok(values, threshold, 0.999)
         want = sorted(p for _, p in prices[segment] if p > threshold)
         assert sorted(r.o_totalprice for r in got if r.segment == segment) == want
-    # Segments with no row have no price above their threshold, which a
-    # segment of one price (or all prices equal) shows.
-    assert set(thresholds) <= set(prices)
+    # The top thousandth of a segment with thousands of prices is never empty.
+    assert thresholds and {segment for segment, rows in prices.items() if len(rows) > 2000} <= set(thresholds)
 
 
 @pytest.mark.parametrize("table_set_name", ["sf0.01", "odd"])
