@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 from .storage import stored
 
+# A tag that a page breaks off in ends with the page; where a quote never closes, the
+# next ">" ends the tag.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"""
-                    r"""((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+                    r"""((?:[^>"']|"[^"]*"|'[^']*')*+(?=>|\Z)|[^>]*)(?:>|\Z)""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",

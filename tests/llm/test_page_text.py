@@ -35,6 +35,15 @@ def test_names_of_layouts_and_sections_keep_their_text(attributes):
         assert page_text.main_text(section) == "One\n\nTwo"
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<p>Hello world text <a href="http://x.y/z', "Hello world text"), ("<p>Hello</p><", "Hello\n\n<"),
+    ('<p>Hello <a title="foo>bar</a> end', "Hello bar end"), ("<p>Hello <b", "Hello"),
+    ("<p>Hello <a title='it>bar</a> end</p><p>3 < 4", "Hello bar end\n\n3 < 4"),
+    ('<p>Hello</p><a title="a > b">more</a>', "Hello\n\nmore"), ("<p>Hello</p><!-- no end <p>x", "Hello")])
+def test_broken_tags_leave_no_markup(html, text):
+    assert page_text.main_text(html) == text
+
+
 def test_asides_around_other_articles_go():
     page = ("<form><main><article><p>A long enough text</p></article></main></form>"
             "<div class='box Comments'><article>Nice!</article></div><p hidden>No</p>")
@@ -65,7 +74,7 @@ def test_template_of_a_host_goes(spark):
     for i in range(9):
         assert text[i] == f"Story {i}\n\nText shared {i * 7}"
     assert "Text shared 7" in text[20]
-    assert text[30] == text[31] == "" and text[33] == "deep" and text[32].endswith("a")
+    assert text[30] == text[31] == "" and text[33] == "deep" and text[32] == "<" * 499
     assert page_text.extract_text(df.limit(0)).count() == 0
 
 
