@@ -16,9 +16,11 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import HOT_KEY_LIMIT, join_splitting_hot_keys
+
 from .components import connected_components
 from .storage import stored, unused_name
 
@@ -97,11 +99,15 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame
     Keys under which many fingerprints meet would cost the square of their
     number.  Fingerprints under such a key are indexed anew with every choice
     of ``max_bits`` blanked bits, where at most ``2 ** max_bits`` can meet, so
-    no pair is lost and the work stays in proportion to their number.
+    no pair is lost and the work stays in proportion to their number.  Keys are
+    counted in parts, and one that very many fingerprints share is looked up by a
+    bounded broadcast, so it is never gathered on one task.
     """
-    sharing = F.count("*").over(Window.partitionBy("key"))
-    met = stored(_one_blanked(fingerprints, max_bits // 2 + 1).withColumn("n", sharing)
-                 .where("n > 1"), "fingerprint-keys")
+    indexed = _one_blanked(fingerprints, max_bits // 2 + 1)
+    sharing = stored(indexed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-keys")
+    n_keys = fingerprints.count() * BITS
+    hot = sharing.where(F.col("n") * HOT_KEY_LIMIT >= n_keys).select("key")
+    met = stored(join_splitting_hot_keys(indexed, sharing, "key", hot=hot), "fingerprint-keys")
     crowded = met.where(F.col("n") > CROWDED).select("fp").distinct()
     return (_pairs(met.where(F.col("n") <= CROWDED), max_bits)
             .unionByName(_pairs(_all_blanked(crowded, max_bits), max_bits)))
