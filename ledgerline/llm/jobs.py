@@ -16,6 +16,7 @@ from ledgerline.sources.tables import read_table
 
 from . import (byte_bpe, line_quality, page_text, quality_rules, ranked_search, repeated_lines,
                simhash, source_mix, subword_lattice, token_counts, vector_groups, warc)
+from .storage import stored
 
 MAX_TOKENS = 4096
 
@@ -39,8 +40,9 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measurements, failed rules and verdict of every document."""
-    ledger = quality_rules.rule_ledger(read_table(spark, tables_dir, "documents"))
+    """Measurements, failed rules and verdict of every document.  The ledger is stored
+    once; the verdicts of both policies are read from it."""
+    ledger = stored(quality_rules.rule_ledger(read_table(spark, tables_dir, "documents")), "rule-ledger")
     failed = [quality_rules.rejecting_bits(F.col("failures"), policy) != 0
               for policy in (quality_rules.BASE_POLICY, quality_rules.CURRENT_POLICY)]
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
@@ -48,6 +50,12 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (~(failed[0] | failed[1])).alias("kept"), "failures")
 
 
+def quality_rule_ablations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per quality rule, how many documents fail it and how many it alone rejects."""
+    ledger = stored(quality_rules.rule_ledger(read_table(spark, tables_dir, "documents")), "rule-ledger")
+    return quality_rules.ablations(ledger, quality_rules.CURRENT_POLICY)
+
+
 def source_mix_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix of all sources takes of every document."""
     mix = source_mix.mixed_sources(read_table(spark, tables_dir, "documents"))
