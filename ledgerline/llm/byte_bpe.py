@@ -13,10 +13,8 @@ import base64
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -27,14 +25,14 @@ from pyspark.sql import functions as F
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 1 << 10
-_CACHED_PIECES = 1 << 18
+_CACHED_PIECES = 1 << 17
 # Texts of a batch that are in memory as Python objects at a time.
 _TOGETHER = 512
 _PRE_TOKEN = regex.compile(PATTERN)
 
 
 class Vocabulary(dict):
-    """Pre-token -> its token ids; also ``token_bytes`` by id.
+    """Pre-token -> its token ids, packed as 32-bit numbers; also ``token_bytes`` by id.
 
     Ids are worked out on first use.  The table is emptied when it gets large.
     """
@@ -51,14 +49,14 @@ class Vocabulary(dict):
         self._merge = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks,
                                         special_tokens={}).encode_ordinary
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= _CACHED_PIECES:
             self.clear()
-        ids = self[piece] = self._merge(piece)
+        ids = self[piece] = array("i", self._merge(piece)).tobytes()
         return ids
 
-    def encode(self, pieces: Iterable[str]) -> array:
-        return array("i", chain.from_iterable(map(self.__getitem__, pieces)))
+    def encode(self, pieces: Iterable[str]) -> bytes:
+        return b"".join(map(self.__getitem__, pieces))
 
 
 @lru_cache(maxsize=4)
@@ -110,20 +108,23 @@ def stitched(parts: list[tuple[int, str, list[int]]]) -> Iterator[str]:
             parts[k + 1] = (at, joined, boundaries(at, joined))
 
 
-def _lists(rows: list[array]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(
-        [np.zeros(0, np.int32), *(np.frombuffer(row, np.int32) for row in rows)])))
+def _lists(rows: Iterable[bytes]) -> pa.Array:
+    """Packed ids as an Arrow array of lists that shares their memory."""
+    ids, ends = bytearray(), [0]
+    for row in rows:
+        ids += row
+        ends.append(len(ids) // 4)
+    values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
 
 def _encode_short(text: Column, ranks_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         table = vocabulary(ranks_path)
-        return pa.concat_arrays([
-            _lists([table.encode(_PRE_TOKEN.findall(text or ""))
-                    for text in texts[start:start + _TOGETHER].to_pylist()])
-            for start in range(0, max(1, len(texts)), _TOGETHER)])
+        return _lists(table.encode(_PRE_TOKEN.findall(text or ""))
+                      for start in range(0, len(texts), _TOGETHER)
+                      for text in texts[start:start + _TOGETHER].to_pylist())
 
     # Otherwise Spark encodes a text again for every function that takes its ids.
     return ids.asNondeterministic()(text)
