@@ -21,7 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour, then does the same for its smaller ones.  Both steps keep the
     components and shrink their height, so a few rounds leave one star per
     component.  A round is two aggregations and two joins; nothing is gathered
-    on one task or on the driver, and each round is checkpointed.
+    on one task or on the driver, and each round is checkpointed.  Stored links
+    are packed so well that Spark takes them for few; the joins name their
+    method so that links are never broadcast.
     """
     a, b = (F.col(name) for name in links.columns)
     edges = (links.where(a != b).select(*_edges(F.greatest(a, b), F.least(a, b)))
@@ -32,13 +34,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         smallest = both.groupBy("hi").agg(F.min("lo").alias("least"))
         smallest = smallest.select(F.col("hi").alias("node"),
                                    F.least("hi", "least").alias("least"))
-        tied = (edges.join(smallest, edges.lo == smallest.node)
+        tied = (edges.join(smallest.hint("merge"), edges.lo == smallest.node)
                 .select(*_edges(F.col("hi"), F.col("least")))
                 .unionByName(smallest.where("node != least")
                              .select(*_edges(F.col("node"), F.col("least"))))
                 .distinct())
         smallest = tied.groupBy("hi").agg(F.min("lo").alias("least"))
-        moved = (tied.join(smallest.withColumnRenamed("hi", "node"), F.col("hi") == F.col("node"))
+        moved = (tied.join(smallest.withColumnRenamed("hi", "node").hint("merge"), F.col("hi") == F.col("node"))
                  .where("lo != least").select(*_edges(F.col("lo"), F.col("least"))))
         edges = (moved.unionByName(smallest.select(*_edges(F.col("hi"), F.col("least"))))
                  .distinct().checkpoint())

@@ -134,21 +134,25 @@ def cosine(a: Column, b: Column) -> Column:
 
 def linked_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``a < b`` of ``rep`` whose ``vector`` has a cosine of at least
-    ``threshold``, within one ``label`` and dimension."""
+    ``threshold``, within one ``label`` and dimension.
+
+    Spark counts an array as one number when it guesses a table's size, so it would
+    broadcast vectors through the driver.  The joins therefore name their method.
+    """
     bits, keys = key_layout(vectors.count(), threshold)
     met = vectors.select("rep", "label", F.size("vector").alias("size"), F.posexplode(
         meeting_keys(F.col("vector"), bits, keys)).alias("place", "key"))
     other = met.withColumnRenamed("rep", "b")
-    pairs = (met.withColumnRenamed("rep", "a").join(other, ["label", "size", "place", "key"])
+    pairs = (met.withColumnRenamed("rep", "a").join(other.hint("merge"), ["label", "size", "place", "key"])
              .where("a < b").select("a", "b").distinct())
     coded = stored(vectors.select("rep", "vector", binary_code(F.col("vector")).alias("code")),
                    "vector-codes")
     left = coded.select(F.col("rep").alias("a"), F.col("vector").alias("vector_a"))
     code = coded.select(F.col("rep").alias("b"), "code")
     right = coded.select(F.col("rep").alias("b"), F.col("vector").alias("vector_b"))
-    likely = (pairs.join(left, "a").join(code, "b")
+    likely = (pairs.join(left.hint("merge"), "a").join(code.hint("merge"), "b")
               .where(highest_cosine(F.col("vector_a"), F.col("code")) >= threshold))
-    return (likely.join(right, "b")
+    return (likely.join(right.hint("merge"), "b")
             .where(cosine(F.col("vector_a"), F.col("vector_b")) >= threshold).select("a", "b"))
 
 
@@ -170,15 +174,15 @@ def vector_groups(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame:
         .withColumn("rep", F.monotonically_increasing_id()), "distinct-vectors")
     links = stored(linked_vectors(distinct.select("rep", "label", "vector"), threshold), "vector-links")
     both = links.union(links.select("b", "a"))
-    others = (both.join(distinct.select(F.col("rep").alias("b"), "copies"), "b")
+    others = (both.join(distinct.select(F.col("rep").alias("b"), "copies").hint("merge"), "b")
               .groupBy(F.col("a").alias("rep")).agg(F.sum("copies").alias("others")))
     tops = connected_components(links).withColumnRenamed("node", "rep")
-    grouped = distinct.join(others, "rep", "left").join(tops, "rep", "left") \
+    grouped = distinct.join(others.hint("merge"), "rep", "left").join(tops.hint("merge"), "rep", "left") \
         .withColumn("top", F.coalesce("component", "rep"))
     named = grouped.groupBy("top").agg(F.min("first_id").alias("component_id"))
-    found = grouped.join(named, "top").select(
+    found = grouped.join(named.hint("merge"), "top").select(
         "label", "vector", "component_id", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n"))
-    linked = rows.where(usable).join(found, ["label", "vector"]).select("vec_id", "n", "component_id")
+    linked = rows.where(usable).join(found.hint("merge"), ["label", "vector"]).select("vec_id", "n", "component_id")
     alone = rows.where(~usable).select("vec_id", F.lit(0).cast("bigint"), "vec_id")
     return linked.union(alone).toDF("vec_id", "n_links", "component_id").withColumn(
         "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

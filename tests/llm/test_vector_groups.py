@@ -53,3 +53,13 @@ def test_estimates_hold_the_true_cosine(spark):
 
 def test_empty_table(spark):
     assert groups.vector_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_no_vector_or_link_is_broadcast(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=8).tolist(), 1, 1, "r") for i in range(20)]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    links = groups.linked_vectors(vectors.selectExpr("vec_id AS rep", "label", "embedding AS vector"), 0.98)
+    for df in (links, groups.vector_groups(vectors)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
