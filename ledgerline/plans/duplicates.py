@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import trim_edges
@@ -30,20 +30,32 @@ def alike_names(names: DataFrame) -> DataFrame:
     ``name``, of which one becomes the other by changing, adding or leaving out one
     character.  Both orders of a pair come.
 
-    Every name is listed without each of its characters in turn.  Two names that differ
-    in one character are equal without it; a name with one character more, once that is
-    left out, equals the other name.  Both are equal joins.  In a run of equal characters
-    only the first is left out for the second kind, so no pair comes twice.
+    Every name is listed whole and without each of its characters in turn.  Two names
+    that differ in one character are equal without it; a name with one character more,
+    once that is left out, equals the other name.  Both are equal joins.  In a run of
+    equal characters only the first is left out for the second kind, so no pair comes twice.
+
+    The long list is shuffled once, by a hash of what is left of the name.  Only entries
+    that share their hash with another name are stored and joined.
     """
     name, at = F.col("name"), F.col("at")
     letter = F.substring(name, at, F.lit(1))
-    short = names.select("name", F.explode(F.sequence(F.lit(1), F.char_length("name"))).alias("at")).select(
-        "name", "at", F.concat(F.substring(name, F.lit(1), at - 1), F.substring(name, at + 1, F.char_length("name")))
-        .alias("rest"), ((at == 1) | (letter != F.substring(name, at - 1, F.lit(1)))).alias("first_of_run"))
+    rest = F.concat(F.substring(name, F.lit(1), at - 1), F.substring(name, at + 1, F.char_length("name")))
+    listed = names.select("name", F.explode(F.sequence(F.lit(0), F.char_length("name"))).alias("at")).select(
+        "name", "at", F.xxhash64(F.when(at == 0, name).otherwise(rest)).alias("hash"))
+    same_hash = Window.partitionBy("hash")
+    shared = write_and_reload(
+        names.sparkSession, listed.select("name", "at", F.min("name").over(same_hash).alias("least"),
+                                          F.max("name").over(same_hash).alias("most"))
+        .where("least != most").select("name", "at"), scratch_path(names.sparkSession, "shared_names"))
+
+    short = shared.where("at > 0").select(
+        "name", "at", rest.alias("rest"),
+        ((at == 1) | (letter != F.substring(name, at - 1, F.lit(1)))).alias("first_of_run"))
     other = short.select("at", "rest", F.col("name").alias("other"))
-    changed = short.join(other, ["at", "rest"]).where("name != other").select("name", "other")
+    changed = short.join(other.hint("merge"), ["at", "rest"]).where("name != other").select("name", "other")
     longer = (short.where("first_of_run").select(F.col("name").alias("other"), F.col("rest").alias("name"))
-              .join(names.select("name"), "name").select("name", "other"))
+              .join(shared.where("at = 0").select("name").hint("merge"), "name").select("name", "other"))
     return changed.unionByName(longer).unionByName(
         longer.select(F.col("other").alias("name"), F.col("name").alias("other")))
 

@@ -82,3 +82,10 @@ def test_every_pair_of_names_comes_once(spark):
     names = spark.createDataFrame([("aab",), ("ab",), ("aabb",), ("b",), ("bb",), ("xy",)], "name string")
     pairs = sorted(map(tuple, duplicates.alike_names(names).collect()))
     assert pairs == sorted(set(pairs)) and len(pairs) == 10
+
+
+def test_only_names_with_a_possible_partner_are_joined(spark):
+    names = [(chr(200 + i) * 3,) for i in range(100)] + [("mara",), ("mira",), ("mar",)]
+    pairs = duplicates.alike_names(spark.createDataFrame(names, "name string"))
+    assert {row.name for row in spark.read.parquet(*pairs.inputFiles()).collect()} == {"mara", "mira", "mar"}
+    assert pairs.count() == 4
