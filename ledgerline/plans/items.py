@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import distinct_rows, top_n_per_group
+from ..operators import distinct_rows, tasks_for, top_n_per_group
 from ..session import scratch_path
 from ..sources import read_table, write_and_reload
 
@@ -111,12 +111,14 @@ def forecast_demand(months: DataFrame, lines: DataFrame) -> DataFrame:
     most a year, months without demand included.  One more month is forecast.
 
     Lines meet their orders' months before copies are removed, so they are shuffled
-    once.  Every month's demand then counts towards the forecasts that look back on it.
+    once, into as many parts as keep a task's share small.  Every month's demand then counts towards the forecasts that look back on it.
     """
     first, last = months.agg(F.min("month_no"), F.max("month_no")).first()
     if last is None:
         first = last = 0
-    known = distinct_rows(lines.where(F.col("l_item").isNotNull()).join(months, "l_orderkey"))
+    tasks = tasks_for(lines)
+    known = distinct_rows(lines.where(F.col("l_item").isNotNull()).repartition(tasks, "l_orderkey")
+                          .join(months.repartition(tasks, "l_orderkey").hint("merge"), "l_orderkey"))
     demand = known.groupBy(F.col("l_item").alias("item"), "month_no").agg(
         F.sum(F.coalesce("l_quantity", F.lit(0))).cast("bigint").alias("pieces"))
     reported = F.sequence(F.lit(last - REPORT_MONTHS + 1), F.lit(last + 1))

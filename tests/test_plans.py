@@ -11,6 +11,9 @@ import re
 import pytest
 
 from ledgerline.jobs import JOBS
+from ledgerline.operators import partitions
+from ledgerline.plans import items
+from ledgerline.sources import RAW_ORDER_LINES
 
 from .conftest import table_set
 
@@ -87,3 +90,16 @@ def test_column_profile_scans_one_column_at_a_time(spark, data_root):
 def test_comparing_versions_shuffles_the_orders_once(spark, data_root):
     df = JOBS["order_version_diff"](spark, table_set(data_root, "sf0.001"))
     assert len(re.findall(r"Exchange \(\d+\)$", formatted_plan(df), re.M)) == 1
+
+
+def shuffles(df) -> list[str]:
+    """Keys and number of partitions of each hash exchange."""
+    return re.findall(r"hashpartitioning\((.*?)\)", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_order_lines_are_cut_into_more_parts_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 2)
+    lines = spark.createDataFrame([(key, 1, "a", 1, 1.0) for key in range(74)], RAW_ORDER_LINES)
+    months = spark.createDataFrame([(key, 24000) for key in range(74)], "l_orderkey long, month_no int")
+    found = items.forecast_demand(months, lines)
+    assert any(re.fullmatch(r"l_orderkey#\d+L, 37", keys) for keys in shuffles(found))
