@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import cents
-from ..operators import distinct_rows
+from ..operators import distinct_rows, tasks_for
 from ..session import scratch_path
 from ..sources import RAW_ORDERS, read_table, write_and_reload
 
@@ -39,11 +39,16 @@ def latest_orders(raw_orders: DataFrame, redeliveries: DataFrame) -> DataFrame:
     delivery all stay.
 
     Only the redelivered keys with their latest delivery meet the feeds, so
-    each feed is shuffled once, by key, and loses its copies on the way.
+    each feed is shuffled once, by key, and loses its copies on the way.  The
+    feeds are cut into as many parts as keep a task's share small.
     """
-    latest = redeliveries.groupBy("o_orderkey").agg(F.max("d_delivery").alias("d_delivery"))
-    untouched = distinct_rows(raw_orders.join(latest, "o_orderkey", "left_anti"))
-    replaced = distinct_rows(redeliveries.join(latest, ["o_orderkey", "d_delivery"], "left_semi"))
+    tasks = max(tasks_for(raw_orders), tasks_for(redeliveries))
+    raw_orders = raw_orders.repartition(tasks, "o_orderkey")
+    redeliveries = redeliveries.repartition(tasks, "o_orderkey")
+    latest = redeliveries.groupBy("o_orderkey").agg(F.max("d_delivery").alias("_latest"))
+    untouched = distinct_rows(raw_orders.join(latest.hint("merge"), "o_orderkey", "left_anti"))
+    replaced = distinct_rows(redeliveries.join(latest.hint("merge"), "o_orderkey")
+                             .where("d_delivery = _latest").drop("_latest"))
     return (_all_deliveries(untouched, replaced)
             .select(*RAW_ORDERS.fieldNames(), "d_delivery"))
 

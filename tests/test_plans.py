@@ -12,8 +12,8 @@ import pytest
 
 from ledgerline.jobs import JOBS
 from ledgerline.operators import partitions
-from ledgerline.plans import items
-from ledgerline.sources import RAW_ORDER_LINES
+from ledgerline.plans import items, redeliveries
+from ledgerline.sources import RAW_ORDER_LINES, RAW_ORDERS, RAW_REDELIVERIES
 
 from .conftest import table_set
 
@@ -103,3 +103,11 @@ def test_order_lines_are_cut_into_more_parts_as_they_grow(spark, monkeypatch):
     months = spark.createDataFrame([(key, 24000) for key in range(74)], "l_orderkey long, month_no int")
     found = items.forecast_demand(months, lines)
     assert any(re.fullmatch(r"l_orderkey#\d+L, 37", keys) for keys in shuffles(found))
+
+
+def test_order_feeds_are_cut_into_more_parts_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 2)
+    orders = spark.createDataFrame([(key, *[None] * 8) for key in range(74)], RAW_ORDERS)
+    found = redeliveries.latest_orders(orders, spark.createDataFrame([], RAW_REDELIVERIES))
+    assert found.count() == 74
+    assert any(re.fullmatch(r"o_orderkey#\d+L, 37", keys) for keys in shuffles(found))
