@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import hot_keys, join_splitting_hot_keys
+from ..functions import row_digest
+from ..operators import distinct_rows, hot_keys, join_splitting_hot_keys
 from ..sources import read_table
-from .common import customer_segments, distinct_orders
+from .common import customer_segments
 
 QUANTILES = (0.5, 0.9, 0.99)
 # Rank error of a sketch of this size: about n/800.  Prices fewer than it are exact.
@@ -54,10 +55,15 @@ OUTLIER_SKETCH_SIZE = 65535
 
 
 def priced_orders_with_segment(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
-    """Distinct orders with a price and a known customer, with the customer's
-    conformed segment; hot customer keys join through a bounded broadcast."""
-    priced = (distinct_orders(raw_orders)
-              .where(F.col("o_custkey").isNotNull() & F.col("o_totalprice").isNotNull()))
+    """Key, customer and price of the distinct orders with a price and a known
+    customer, with the customer's conformed segment; hot customer keys join through
+    a bounded broadcast.  A digest stands for the other columns when copies are
+    removed, so tasks hold short rows."""
+    kept = ["o_orderkey", "o_custkey", "o_totalprice"]
+    digest = row_digest([name for name in raw_orders.columns if name not in kept])
+    priced = distinct_rows(
+        raw_orders.where(F.col("o_custkey").isNotNull() & F.col("o_totalprice").isNotNull())
+        .withColumns(digest).select(*kept, *digest)).select(*kept)
     return join_splitting_hot_keys(priced, customer_segments(raw_customers, conformed=True),
                                    "o_custkey", how="inner",
                                    hot=hot_keys(raw_orders, "o_custkey"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..functions import row_digest
+
 
 def stream_source_pattern(path: str) -> str:
     """Turn a table path into a pattern Spark's file stream can watch.
@@ -35,11 +37,9 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: StructType,
 def drop_copies(rows: DataFrame) -> DataFrame:
     """``rows`` of a stream without those seen before, equal in every column.
 
-    The stream's state keeps a 128-bit digest of every row instead of the row.  Hashes
-    skip nulls, so the digest also covers which columns are null.
+    The stream's state keeps a 128-bit digest of every row instead of the row.
     """
-    nulls = F.concat(*(F.when(F.col(name).isNull(), "1").otherwise("0") for name in rows.columns))
-    digest = {f"_digest_{seed}": F.xxhash64(F.lit(seed), nulls, *rows.columns) for seed in (1, 2)}
+    digest = row_digest(rows.columns)
     return rows.withColumns(digest).dropDuplicates(list(digest)).drop(*digest)
 
 

@@ -12,8 +12,8 @@ import pytest
 
 from ledgerline.jobs import JOBS
 from ledgerline.operators import partitions
-from ledgerline.plans import items, redeliveries
-from ledgerline.sources import RAW_ORDER_LINES, RAW_ORDERS, RAW_REDELIVERIES
+from ledgerline.plans import items, redeliveries, value_distribution
+from ledgerline.sources import RAW_CUSTOMERS, RAW_ORDER_LINES, RAW_ORDERS, RAW_REDELIVERIES
 
 from .conftest import table_set
 
@@ -111,3 +111,11 @@ def test_order_feeds_are_cut_into_more_parts_as_they_grow(spark, monkeypatch):
     found = redeliveries.latest_orders(orders, spark.createDataFrame([], RAW_REDELIVERIES))
     assert found.count() == 74
     assert any(re.fullmatch(r"o_orderkey#\d+L, 37", keys) for keys in shuffles(found))
+
+
+def test_priced_orders_lose_copies_without_carrying_their_texts(spark):
+    rows = [(1, 1, "O", 5.0, None, None, "a", None, None), (1, 1, "O", 5.0, None, None, None, None, "a")]
+    customers = spark.createDataFrame([(1, *[None] * 5, "x", None)], RAW_CUSTOMERS)
+    found = value_distribution.priced_orders_with_segment(spark.createDataFrame(rows * 2, RAW_ORDERS), customers)
+    assert found.count() == 2
+    assert not any("o_comment" in keys for keys in shuffles(found))
