item_backlog_stream: write stream state without looking keys up first

Symptom: item_backlog_stream spent most of its CPU time (45 of 58 seconds over 0.13 GB) in the stage that updates the stream's state.
Evidence: RocksDB read each key once more before writing it, only to report the number of state rows: 25,128 reads for 25,128 writes in a first batch.
Fix: Streams no longer count their state rows unless the session sets trackTotalNumberOfRows itself; numRowsTotal is then 0 in progress reports.
Effect: at 1 GB of input CPU 1302 -> 1010 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5967 -> 3644 s, shuffle 9.86 -> 9.86 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.07 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -23,6 +23,7 @@ DEFAULT_CONF = {
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = ("org.apache.spark.sql.execution.streaming.state."
                        "RocksDBStateStoreProvider")
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def build_session(app_name: str = "ledgerline", master: str | None = None,
@@ -39,9 +40,16 @@ def build_session(app_name: str = "ledgerline", master: str | None = None,
 def keep_stream_state_on_disk(spark: SparkSession) -> None:
     """Let streams started from now on keep their state in RocksDB, on local
     disk, instead of on the executors' heap.  A state store that the session
-    already names stays."""
+    already names stays.
+
+    RocksDB looks up every key before it writes it, only to report how many
+    rows the state has (``numRowsTotal``).  That is left out unless the session
+    sets ``COUNT_STATE_ROWS``.
+    """
     if not spark.conf.get(STATE_STORE, None):
         spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
+    if not spark.conf.get(COUNT_STATE_ROWS, None):
+        spark.conf.set(COUNT_STATE_ROWS, "false")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

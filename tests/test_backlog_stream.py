@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.sources import read_table
+from ledgerline.session import COUNT_STATE_ROWS, keep_stream_state_on_disk
+from ledgerline.sources import read_table, table_path
 from ledgerline.streaming import backlog_stream as backlog
 
 from .conftest import table_set
@@ -63,3 +64,24 @@ def test_a_replayed_batch_changes_nothing(spark, data_root, tmp_path):
     for batch_id, states in ((0, before), (1, backlog.order_states(*tables)), (1, backlog.order_states(*tables))):
         backlog.fold_batch_into_backlog(spark, states, batch_id, str(tmp_path))
     assert_matches_sql(backlog.read_item_backlog(spark, str(tmp_path)), backlog.ITEM_BACKLOG_STREAM_SQL, folder)
+
+
+def test_keys_are_not_looked_up_to_count_the_state(spark, data_root, tmp_path):
+    """The first batch has no earlier state, so nothing needs to be read from the store."""
+    folder = table_set(data_root, "sf0.001")
+    query = backlog.start_item_backlog_stream(spark, *(table_path(folder, name) for name in TABLES),
+                                              str(tmp_path / "result"), str(tmp_path / "progress"))
+    query.awaitTermination()
+    store = query.recentProgress[0].stateOperators[0]
+    assert store.numRowsUpdated > 0
+    assert store.customMetrics["rocksdbPutCount"] == store.numRowsUpdated
+    assert store.customMetrics["rocksdbGetCount"] == 0
+
+
+def test_a_session_can_ask_for_the_count_of_state_rows(spark):
+    spark.conf.set(COUNT_STATE_ROWS, "true")
+    keep_stream_state_on_disk(spark)
+    assert spark.conf.get(COUNT_STATE_ROWS) == "true"
+    spark.conf.unset(COUNT_STATE_ROWS)
+    keep_stream_state_on_disk(spark)
+    assert spark.conf.get(COUNT_STATE_ROWS) == "false"
