order_history: shuffle orders once when parting them by key

Symptom: order_history shuffled every order six times, 1171 MB over 0.08 GB of input.
Evidence: The executed plans read and shuffled the same table apart for the keys that a delivery holds and for all others, because only one of the two joins dropped rows without a key first.
Fix: Both joins now start from the rows with a key, so Spark uses one shuffle for the two; orders without a key are added as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 734 -> 750 s, shuffle 2.83 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 6.59 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 3984 -> 3411 s, shuffle 70.80 -> 49.13 GB, spill 0.00 -> 0.00 GB, read 39.47 -> 28.70 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 746 -> 726 s, shuffle 2.83 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 6.58 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 956 -> 956 MB.

@@ -44,6 +44,17 @@ GROUP BY {", ".join(f"s.{name}" for name in ORDER_COLUMNS)}, s.d_delivery
 """
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``rows`` whose ``o_orderkey`` is among ``keys``, those with another one and those
+    with none.
+
+    The first two read the same rows, so a plan that needs both shuffles them once.
+    """
+    keyed = rows.where(F.col("o_orderkey").isNotNull())
+    return (keyed.join(keys, "o_orderkey", "left_semi"), keyed.join(keys, "o_orderkey", "left_anti"),
+            rows.where(F.col("o_orderkey").isNull()))
+
+
 def build_history(raw_orders: DataFrame, redeliveries: DataFrame) -> DataFrame:
     """One row per version of an order and unbroken stretch of deliveries in which it
     stood: the order columns, ``valid_from`` (null: the first delivery) and
@@ -54,10 +65,10 @@ def build_history(raw_orders: DataFrame, redeliveries: DataFrame) -> DataFrame:
     """
     again = redeliveries.select("o_orderkey").distinct()
     none = F.lit(None).cast("bigint")
-    untouched = (distinct_rows(raw_orders.join(again, "o_orderkey", "left_anti"))
+    replaced, others, keyless = split_by_keys(raw_orders, again)
+    untouched = (distinct_rows(others).unionByName(distinct_rows(keyless))
                  .withColumns({"valid_from": none, "valid_to": none}))
-    delivered = distinct_rows(raw_orders.join(again, "o_orderkey", "left_semi")
-                              .withColumn("d_delivery", none).unionByName(redeliveries))
+    delivered = distinct_rows(replaced.withColumn("d_delivery", none).unionByName(redeliveries))
     # ``step`` counts the deliveries of the row's key; unbroken stretches of one version
     # have a constant distance between it and the number of the version's own row.
     by_key = Window.partitionBy("o_orderkey")
@@ -103,9 +114,9 @@ def take_delivery(spark: SparkSession, path: str, orders: DataFrame, delivery: i
     standing, newest = _newest(spark, path)
     if newest is None or delivery <= newest:
         raise ValueError(f"delivery {delivery} doesn't come after what {path} holds: {newest}")
-    standing = standing.where(F.col("up_to") == newest).select(HISTORY_COLUMNS)
-    keys = orders.select("o_orderkey").distinct()
-    met = (standing.join(keys, "o_orderkey", "left_semi").withColumn("old", F.lit(True))
+    standing = standing.where(F.col("up_to") == newest).select(*ORDER_COLUMNS, "valid_from")
+    replaced, others, keyless = split_by_keys(standing, orders.select("o_orderkey").distinct())
+    met = (replaced.withColumn("old", F.lit(True))
            .unionByName(distinct_rows(orders.select(ORDER_COLUMNS)).withColumn("old", F.lit(False)),
                         allowMissingColumns=True)
            .groupBy(*ORDER_COLUMNS).agg(
@@ -117,7 +128,7 @@ def take_delivery(spark: SparkSession, path: str, orders: DataFrame, delivery: i
                         F.when(F.col("ends"), number).alias("valid_to"))
     ended = F.col("valid_to").isNotNull()
     write_table(merged.where(ended), f"{path}/ended/up_to={delivery}", mode="overwrite")
-    write_table(standing.join(keys, "o_orderkey", "left_anti").select(HISTORY_COLUMNS)
+    write_table(others.unionByName(keyless).withColumn("valid_to", F.lit(None).cast("bigint"))
                 .unionByName(merged.where(~ended)), f"{path}/standing/up_to={delivery}", mode="overwrite")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import history as plans
 from ledgerline.plans.redeliveries import current_orders
-from ledgerline.sources import RAW_ORDERS, RAW_REDELIVERIES
+from ledgerline.sources import RAW_ORDERS, RAW_REDELIVERIES, read_table
 
 from .conftest import table_set
 from .duckdb_check import assert_matches_sql, normalized
@@ -102,3 +102,34 @@ def test_unfinished_delivery_is_not_read_and_can_be_repeated(spark, tmp_path):
     plans.take_delivery(spark, path, later, 2)
     assert sorted((r.o_totalprice, r.valid_from, r.valid_to) for r in plans.read_history(spark, path).collect()) == [
         (1.0, None, 2), (2.0, 2, None)]
+
+
+def test_first_orders_are_shuffled_once(spark, data_root):
+    """Orders delivered again and all others are two parts of one table."""
+    folder = table_set(data_root, "sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = plans.build_history(*(read_table(spark, folder, name)
+                                        for name in ("raw_orders", "raw_redeliveries")))
+        history.collect()
+        plan = history._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "LeftSemi" in plan and "LeftAnti" in plan
+    reused = [line for line in plan.splitlines() if "ReusedExchange" in line]
+    assert any("o_comment" in line for line in reused)
+
+
+def test_orders_without_a_key_replace_nothing_of_the_first_delivery(spark, tmp_path):
+    first = spark.createDataFrame([order(None, 1.0), order(None, 1.0), order(1, 1.0)], RAW_ORDERS)
+    later = spark.createDataFrame([(3, *order(None, 2.0)), (3, *order(1, 2.0))], RAW_REDELIVERIES)
+
+    def found(history):
+        return normalized((r.o_orderkey, r.o_totalprice, r.valid_from, r.valid_to) for r in history.collect())
+
+    expected = normalized([(None, 1.0, None, None), (None, 2.0, 3, None), (1, 1.0, None, 3), (1, 2.0, 3, None)])
+    assert found(plans.build_history(first, later)) == expected
+    path = str(tmp_path / "history")
+    plans.write_history(plans.build_history(first, later.limit(0)), path)
+    plans.take_delivery(spark, path, later, 3)
+    assert found(plans.read_history(spark, path)) == expected
