@@ -35,7 +35,8 @@ def join_splitting_hot_keys(fact: DataFrame, dim: DataFrame, key: str,
     most ``limit`` dimension rows, so they never pass through the shuffle;
     the remaining rows take an ordinary shuffled join in which no key holds
     more than about 1/``limit`` of the rows.  Rows without a key match nothing
-    and are not shuffled either.  ``hot`` is a result of
+    and are not shuffled either; a left join picks them together with those of
+    hot keys, in one pass over ``fact``.  ``hot`` is a result of
     ``hot_keys`` (computed from ``fact`` when not given); its size bound is
     what makes the broadcasts safe.  The result is the plain join's,
     whichever keys are called hot.
@@ -45,9 +46,7 @@ def join_splitting_hot_keys(fact: DataFrame, dim: DataFrame, key: str,
     hot = F.broadcast(hot if hot is not None else hot_keys(fact, key, limit))
     hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
     named = fact.where(F.col(key).isNotNull())
-    hot_rows = named.join(hot, key, "left_semi").join(hot_dim, key, how)
+    apart = (named.join(hot, key, "left_semi") if how == "inner"
+             else fact.where(F.col(key).isNull() | F.col(key).isin(hot)))
     cold_rows = named.join(hot, key, "left_anti").join(dim, key, how)
-    joined = hot_rows.unionByName(cold_rows)
-    if how == "inner":
-        return joined
-    return joined.unionByName(fact.where(F.col(key).isNull()), allowMissingColumns=True)
+    return apart.join(hot_dim, key, how).unionByName(cold_rows)
